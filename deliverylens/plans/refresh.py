@@ -18,7 +18,6 @@ import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 from pyspark.errors import AnalysisException
 
 from ..operators.quality import staging_key_checks
@@ -26,8 +25,8 @@ from ..sources import Sources, TableStore
 from ..sources.tables import new_version
 from .models import MODEL_BY_NAME, MODELS, STAGING, build_model
 
-STATUS_SCHEMA = StructType.fromDDL("table_name STRING, layer STRING, status STRING, row_count BIGINT")
-RUN_SCHEMA = StructType.fromDDL("run_id STRING, phase STRING, gate BOOLEAN, at_ms BIGINT")
+STATUS_SCHEMA = "table_name STRING, layer STRING, status STRING, row_count BIGINT"
+RUN_SCHEMA = "run_id STRING, phase STRING, gate BOOLEAN, at_ms BIGINT"
 CHECKS_TABLE = "staging_key_checks"
 
 

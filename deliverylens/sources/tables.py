@@ -21,12 +21,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 from pyspark.errors import AnalysisException
 
-COMMIT_SCHEMA = StructType.fromDDL(
-    "table_name STRING, version STRING, row_count BIGINT, run_id STRING, committed_at_ms BIGINT"
-)
+COMMIT_SCHEMA = "table_name STRING, version STRING, row_count BIGINT, run_id STRING, committed_at_ms BIGINT"
 
 WAREHOUSE_CONF = "spark.deliverylens.warehouse"
 
