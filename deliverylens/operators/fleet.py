@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import (
@@ -11,6 +11,7 @@ from ..functions import (
     mean_of_ratio,
     mean_of_rounded,
     minutes_between,
+    month_start,
     per,
     r2,
     r4,
@@ -253,3 +254,210 @@ def report_driver_incentive_impact(
         )
         .orderBy(*sort_asc("incentive_program", "region"))
     )
+
+
+def driver_segment_rollup(stg_drivers: DataFrame, stg_orders: DataFrame) -> DataFrame:
+    """Driver performance across vehicle types and regions with subtotals and a total.
+
+    Orders are aggregated per driver first and only the per-driver rows are
+    expanded by the cube, so the expansion never touches the order rows.  Only
+    orders whose driver is registered count.
+    """
+    o = stg_orders.where(F.col("driver_id").isNotNull())
+    completed = o.order_status == COMPLETED
+    per_driver = o.groupBy("driver_id").agg(
+        F.count(F.lit(1)).alias("orders"),
+        count_where(completed).alias("completed_orders"),
+        F.sum(F.when(completed, o.delivery_time_min)).alias("delivery_min_sum"),
+        F.count(F.when(completed, o.delivery_time_min)).alias("delivery_min_n"),
+        count_where(o.is_late_delivery).alias("late_deliveries"),
+    )
+    drivers = stg_drivers.select("driver_id", "vehicle_type", "region")
+    joined = drivers.join(per_driver, "driver_id")
+    level = (
+        F.when(F.grouping_id() == 0, "vehicle_region")
+        .when(F.grouping_id() == 1, "vehicle")
+        .when(F.grouping_id() == 2, "region")
+        .otherwise("all")
+    )
+    cubed = joined.cube("vehicle_type", "region").agg(
+        level.alias("level"),
+        F.count_distinct("driver_id").alias("drivers"),
+        F.sum("orders").alias("orders"),
+        F.sum("completed_orders").alias("completed_orders"),
+        F.sum("delivery_min_sum").alias("_min_sum"),
+        F.sum("delivery_min_n").alias("_min_n"),
+        F.sum("late_deliveries").alias("late_deliveries"),
+    )
+    return cubed.select(
+        "level",
+        "vehicle_type",
+        "region",
+        "drivers",
+        "orders",
+        "completed_orders",
+        (F.col("completed_orders") / F.col("orders")).alias("completion_rate"),
+        F.try_divide(F.col("_min_sum").cast("double"), F.col("_min_n").cast("double")).alias("avg_delivery_time_min"),
+        "late_deliveries",
+    )
+
+
+def zone_unassigned_cancellations(order_transactions: DataFrame, order_status_logs: DataFrame) -> DataFrame:
+    """Canceled orders no driver ever accepted, per zone and month.
+
+    A proxy for cancellations caused by missing drivers: the canceled orders
+    are left-joined to the distinct IDs of orders with an ``accepted`` log.
+    """
+    canceled = (
+        order_transactions.where(F.col("order_status") == CANCELED)
+        .groupBy("order_id")
+        .agg(F.any_value("delivery_zone").alias("delivery_zone"), F.any_value("order_datetime").alias("order_datetime"))
+    )
+    accepted = (
+        order_status_logs.where(F.col("status") == "accepted")
+        .select("order_id")
+        .distinct()
+        .withColumn("_accepted", F.lit(True))
+    )
+    j = canceled.join(accepted, "order_id", "left")
+    return j.groupBy("delivery_zone", month_start(F.col("order_datetime")).alias("order_month")).agg(
+        F.count(F.lit(1)).alias("canceled_orders"),
+        count_where(F.col("_accepted").isNull()).alias("unassigned_cancellations"),
+    ).withColumn("unassigned_share", F.col("unassigned_cancellations") / F.col("canceled_orders"))
+
+
+def incentive_period_performance(driver_incentive_logs: DataFrame, order_transactions: DataFrame) -> DataFrame:
+    """Each incentive record with its driver's completed deliveries in the record's month.
+
+    Completed orders are reduced to one row per (driver, month) before they
+    meet the records, and the driver's other months come from the driver's
+    total minus the period.
+    """
+    o = (
+        order_transactions.where((F.col("order_status") == COMPLETED) & F.col("driver_id").isNotNull())
+        .groupBy("order_id")
+        .agg(
+            F.any_value("driver_id").alias("driver_id"),
+            F.any_value("order_datetime").alias("order_datetime"),
+            F.any_value(minutes_between(F.col("pickup_datetime"), F.col("delivery_datetime"))).alias("minutes"),
+        )
+    )
+    per_month = o.groupBy("driver_id", month_start(F.col("order_datetime")).alias("period")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("minutes").alias("min_sum"),
+        F.count("minutes").alias("min_n"),
+    )
+    per_driver = per_month.groupBy("driver_id").agg(F.sum("n").alias("n_total"))
+    logs = (
+        driver_incentive_logs.groupBy("log_id")
+        .agg(
+            F.any_value("driver_id").alias("driver_id"),
+            F.any_value("incentive_program").alias("incentive_program"),
+            F.any_value("applied_date").alias("applied_date"),
+            F.any_value("delivery_target").alias("delivery_target"),
+        )
+        .withColumn("period", F.trunc("applied_date", "MM").cast("timestamp_ntz"))
+    )
+    j = logs.join(per_month, ["driver_id", "period"], "left").join(per_driver, "driver_id", "left")
+    in_period = F.coalesce(F.col("n"), F.lit(0)).cast("long")
+    return j.select(
+        "log_id",
+        "driver_id",
+        "incentive_program",
+        "applied_date",
+        "delivery_target",
+        in_period.alias("completed_in_period"),
+        F.try_divide(F.col("min_sum").cast("double"), F.col("min_n").cast("double")).alias("avg_delivery_min_in_period"),
+        ((F.coalesce(F.col("n_total"), F.lit(0)) - in_period) / F.lit(11.0)).alias("completed_per_other_month"),
+        (in_period >= F.col("delivery_target")).alias("meets_target"),
+    )
+
+
+def driver_bonus_paid(driver_incentive_logs: DataFrame) -> DataFrame:
+    """Incentive bonus offered and paid per driver and program."""
+    di = driver_incentive_logs
+    qualified = F.coalesce(di.bonus_qualified, F.lit(False))
+    return di.groupBy("driver_id", "incentive_program").agg(
+        F.count(F.lit(1)).alias("records"),
+        count_where(qualified).alias("qualified_records"),
+        F.coalesce(F.sum(F.when(qualified, di.bonus_amount)), F.lit(0)).cast("decimal(28,2)").alias("bonus_paid"),
+        F.sum("bonus_amount").cast("decimal(28,2)").alias("bonus_offered"),
+    )
+
+
+FINAL_STATUSES = ("canceled", "completed", "failed")
+
+
+def order_status_milestones(order_status_logs: DataFrame, order_transactions: DataFrame) -> DataFrame:
+    """Per order: time of each status milestone and the minutes between them.
+
+    The final status is the latest among completed, canceled and failed; on a
+    time tie the alphabetically first name wins.  Statuses match exactly, so
+    upper-case rows match nothing.
+    """
+    logs = order_status_logs
+    ts, st = logs.status_datetime, logs.status
+    # Higher key wins a tie, so the alphabetically first final status gets the highest key.
+    tie_key = F.when(st == FINAL_STATUSES[0], 3).when(st == FINAL_STATUSES[1], 2).when(st == FINAL_STATUSES[2], 1)
+    final = F.max(F.when(st.isin(*FINAL_STATUSES), F.struct(ts.alias("at"), tie_key.alias("k"), st.alias("s"))))
+    per_order = logs.groupBy("order_id").agg(
+        F.min(F.when(st == "created", ts)).alias("created_at"),
+        F.min(F.when(st == "accepted", ts)).alias("accepted_at"),
+        F.min(F.when(st == "picked_up", ts)).alias("picked_up_at"),
+        final.alias("_final"),
+        F.count_distinct(F.when(st == "accepted", ts)).alias("_accept_times"),
+    )
+    known = order_transactions.select("order_id").distinct().withColumn("has_order", F.lit(True))
+    j = per_order.join(known, "order_id", "left")
+    return j.select(
+        "order_id",
+        "created_at",
+        "accepted_at",
+        "picked_up_at",
+        F.col("_final.s").alias("final_status"),
+        F.col("_final.at").alias("final_at"),
+        minutes_between(F.col("created_at"), F.col("accepted_at")).alias("accept_min"),
+        minutes_between(F.col("accepted_at"), F.col("picked_up_at")).alias("pickup_min"),
+        minutes_between(F.col("picked_up_at"), F.col("_final.at")).alias("finish_min"),
+        (F.col("_accept_times") > 1).alias("reassigned"),
+        F.coalesce(F.col("has_order"), F.lit(False)).alias("has_order"),
+    )
+
+
+def delivery_time_percentiles_by_zone(order_transactions: DataFrame) -> DataFrame:
+    """Exact nearest-rank median, 90th and 99th percentile of total minutes per zone.
+
+    Orders are first counted per (zone, minute value).  The cumulative count
+    then runs over distinct minute values only, which are bounded by the
+    range of delivery times, so a zone with most of the orders still ranks a
+    small number of rows; nothing holds a zone's orders in memory.
+    """
+    o = (
+        order_transactions.where(F.col("order_status") == COMPLETED)
+        .groupBy("order_id")
+        .agg(
+            F.any_value("delivery_zone").alias("delivery_zone"),
+            F.any_value(minutes_between(F.col("order_datetime"), F.col("delivery_datetime"))).alias("v"),
+        )
+        .where(F.col("v").isNotNull())
+    )
+    counts = o.groupBy("delivery_zone", "v").agg(F.count(F.lit(1)).alias("n"))
+    w = Window.partitionBy("delivery_zone")
+    running = counts.select(
+        "delivery_zone",
+        "v",
+        "n",
+        F.sum("n").over(w.orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("cum"),
+        F.sum("n").over(w).alias("total"),
+    )
+
+    def nearest_rank(p: int):
+        return F.min(F.when(F.col("cum") * 100 >= F.col("total") * p, F.col("v")))
+
+    return running.groupBy("delivery_zone").agg(
+        F.sum("n").alias("orders"),
+        nearest_rank(50).alias("p50"),
+        nearest_rank(90).alias("p90"),
+        nearest_rank(99).alias("p99"),
+        (F.sum(F.col("v") * F.col("n")).cast("double") / F.sum("n")).alias("mean_minutes"),
+    )

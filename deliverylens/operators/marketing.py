@@ -11,6 +11,7 @@ from ..functions import (
     exact_mean,
     hours_between,
     mean_of_rounded,
+    month_index,
     per,
     r2,
     r4,
@@ -18,6 +19,7 @@ from ..functions import (
     sort_asc,
     sum_where,
 )
+from .temporal import nearest_events
 
 IMPRESSION, CLICK, CONVERSION = "impression", "click", "conversion"
 CAMPAIGN_ATTRIBUTES = [
@@ -256,3 +258,108 @@ def report_retargeting_performance(
         )
         .orderBy(*sort_asc("campaign_id"))
     )
+
+
+def retargeting_targets(stg_campaigns: DataFrame, stg_campaign_interactions: DataFrame) -> DataFrame:
+    """Distinct (campaign, customer) pairs of retargeting campaigns with their first touch."""
+    retargeting = stg_campaigns.where(F.col("campaign_type") == "retargeting").select("campaign_id")
+    return (
+        stg_campaign_interactions.join(retargeting, "campaign_id", "left_semi")
+        .groupBy("campaign_id", "customer_id")
+        .agg(F.min("interaction_datetime").alias("first_touch"))
+    )
+
+
+def retarget_return_gap(
+    stg_campaigns: DataFrame, stg_campaign_interactions: DataFrame, stg_orders: DataFrame
+) -> DataFrame:
+    """Gap between each retargeted customer's last order before first touch and first order after.
+
+    The two neighbouring orders are found with the as-of lookup of
+    :mod:`deliverylens.operators.temporal`, never by pairing a customer's
+    targets with all of their orders.
+    """
+    targets = retargeting_targets(stg_campaigns, stg_campaign_interactions)
+    found = nearest_events(
+        targets, stg_orders, "customer_id", "first_touch", "order_datetime", ["campaign_id", "customer_id"]
+    )
+    return found.select(
+        "campaign_id",
+        "customer_id",
+        "first_touch",
+        F.col("last_before").alias("last_order_before"),
+        F.col("first_at_or_after").alias("first_order_after"),
+        days_between(F.col("last_before"), F.col("first_at_or_after")).alias("gap_days"),
+        F.col("first_at_or_after").isNotNull().alias("returned"),
+    )
+
+
+def retarget_retention_by_month(
+    stg_campaigns: DataFrame, stg_campaign_interactions: DataFrame, stg_orders: DataFrame
+) -> DataFrame:
+    """Retargeted customers still ordering in each month after their first touch.
+
+    Orders are reduced to distinct (customer, month) first, so a customer
+    contributes at most one row per calendar month however many orders they
+    place; only then do they meet the customer's handful of targets.
+    """
+    targets = retargeting_targets(stg_campaigns, stg_campaign_interactions).withColumn(
+        "touch_month", month_index(F.col("first_touch"))
+    )
+    months = (
+        stg_orders.where(F.col("customer_id").isNotNull() & F.col("order_datetime").isNotNull())
+        .select("customer_id", month_index(F.col("order_datetime")).alias("order_month"))
+        .distinct()
+    )
+    cohort = targets.groupBy("campaign_id").agg(F.count(F.lit(1)).alias("cohort_customers"))
+    active = (
+        targets.join(months, "customer_id")
+        .select("campaign_id", "customer_id", (F.col("order_month") - F.col("touch_month")).cast("int").alias("m"))
+        .where(F.col("m") >= 0)
+        .groupBy("campaign_id", F.col("m").alias("months_since_touch"))
+        .agg(F.count_distinct("customer_id").alias("active_customers"))
+    )
+    return active.join(cohort, "campaign_id").select(
+        "campaign_id",
+        "months_since_touch",
+        "cohort_customers",
+        "active_customers",
+        (F.col("active_customers") / F.col("cohort_customers")).alias("retention_rate"),
+    )
+
+
+def campaign_segment_comparison(stg_campaign_interactions: DataFrame, stg_campaigns: DataFrame) -> DataFrame:
+    """Funnel and return across campaign types and targeting strategies, with subtotals.
+
+    Interactions are reduced to one row per (type, strategy, customer) before
+    the rollup, so the rollup's expansion and its distinct counts run over
+    customer-level rows rather than raw events.  Unknown campaigns are dropped.
+    """
+    campaigns = stg_campaigns.select("campaign_id", "campaign_type", "targeting_strategy")
+    i = stg_campaign_interactions.join(campaigns, "campaign_id")
+    is_conv = i.event_type == CONVERSION
+    per_customer = i.groupBy("campaign_type", "targeting_strategy", "customer_id").agg(
+        count_where(is_conv).alias("conversions"),
+        F.sum("ad_cost").alias("cost"),
+        F.sum(F.when(is_conv, i.revenue)).alias("revenue"),
+    )
+    level = F.when(F.grouping_id() == 0, "type_strategy").when(F.grouping_id() == 1, "type").otherwise("all")
+    rolled = per_customer.rollup("campaign_type", "targeting_strategy").agg(
+        level.alias("level"),
+        F.count_distinct("customer_id").alias("reached_customers"),
+        F.count_distinct(F.when(F.col("conversions") > 0, F.col("customer_id"))).alias("converting_customers"),
+        F.sum("conversions").alias("conversions"),
+        F.sum("cost").cast("decimal(28,2)").alias("total_ad_cost"),
+        F.sum("revenue").cast("decimal(28,2)").alias("total_revenue"),
+    )
+    return rolled.select(
+        "level",
+        "campaign_type",
+        "targeting_strategy",
+        "reached_customers",
+        "converting_customers",
+        "conversions",
+        "total_ad_cost",
+        "total_revenue",
+        F.when(F.col("total_ad_cost") > 0, F.col("total_revenue").cast("double") / F.col("total_ad_cost").cast("double")).alias("roas"),
+    )

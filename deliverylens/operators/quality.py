@@ -180,17 +180,32 @@ def rows_passing_time_rules(source: str, df: DataFrame) -> DataFrame:
     return df.where(~bad)
 
 
+COPY_CHUNK = 100_000
+
+
 def split_copies(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """Split a source whose rows sharing ``key`` are exact copies.
 
     Returns ``(kept, copies)``: one row per key value (NULL counting as one
-    value) and every extra copy.  Each row gets a unique row ID; the kept row
-    of a key is the one with the smallest ID, found by a partially aggregated
-    ``min``.  Rows are then split by a semi- and an anti-join on the unique row
-    ID, so even a key with a huge number of copies never lands in one task.
+    value) and every extra copy.  Rows are grouped once by key, partially
+    aggregated map-side, keeping one row and the copy count.  The extra copies
+    are regenerated from that row in chunks of at most ``COPY_CHUNK`` rows,
+    and the chunks are spread over tasks, so a key with a huge number of
+    copies neither builds a large array nor lands in one task.
     """
-    tagged = df.withColumn("_rid", F.monotonically_increasing_id())
-    first = tagged.groupBy(key).agg(F.min("_rid").alias("_rid"))
-    kept = tagged.join(first.select("_rid"), "_rid", "left_semi").drop("_rid")
-    copies = tagged.join(first.select("_rid"), "_rid", "left_anti").drop("_rid")
+    columns = df.columns
+    grouped = df.groupBy(key).agg(F.any_value(F.struct(*columns)).alias("_row"), F.count(F.lit(1)).alias("_n"))
+    kept = grouped.select("_row.*")
+    extra = F.col("_n") - 1
+    chunks = grouped.where(F.col("_n") > 1).select(
+        "_row",
+        extra.alias("_extra"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.floor((extra - 1) / COPY_CHUNK).cast("long"))).alias("_chunk"),
+    )
+    size = F.least(F.lit(COPY_CHUNK).cast("long"), F.col("_extra") - F.col("_chunk") * COPY_CHUNK)
+    copies = (
+        chunks.repartition("_chunk", "_row")
+        .select("_row", F.explode(F.sequence(F.lit(1).cast("long"), size)).alias("_i"))
+        .select("_row.*")
+    )
     return kept, copies

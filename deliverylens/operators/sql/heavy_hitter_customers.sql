@@ -1,0 +1,9 @@
+-- Customers holding at least 1% of a month's interactions, with exact counts.
+WITH pc AS (
+  SELECT date_trunc('month', interaction_datetime) AS month, customer_id, count(*) AS approx_interactions
+  FROM campaign_interactions GROUP BY ALL
+),
+t AS (SELECT date_trunc('month', interaction_datetime) AS month, count(*) AS month_rows FROM campaign_interactions GROUP BY ALL)
+SELECT pc.month, pc.customer_id, pc.approx_interactions, t.month_rows
+FROM pc JOIN t ON pc.month = t.month
+WHERE pc.approx_interactions >= t.month_rows * 0.01

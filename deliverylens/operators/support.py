@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions import count_where, exact_mean, r2, rate, sort_asc
+from ..functions import count_where, exact_mean, minutes_between, month_start, r2, rate, sort_asc
 
 
 def int_ticket_enriched(
@@ -211,3 +211,64 @@ def report_restaurant_quality(
         )
         .orderBy(F.col("total_complaints").desc(), *sort_asc("restaurant_id"))
     )
+
+
+def complaint_category_rank(support_tickets: DataFrame) -> DataFrame:
+    """Complaint categories ranked within each opened month, most frequent first.
+
+    Tickets are counted per (month, type, sub-type) first; the ranking window
+    then holds one row per category of a month.
+    """
+    t = support_tickets
+    counts = t.groupBy(
+        month_start(t.opened_datetime).alias("report_month"), "issue_type", "issue_sub_type"
+    ).agg(F.count(F.lit(1)).alias("tickets"))
+    month = Window.partitionBy("report_month")
+    return counts.select(
+        "report_month",
+        "issue_type",
+        "issue_sub_type",
+        "tickets",
+        (F.col("tickets") / F.sum("tickets").over(month)).alias("share"),
+        F.dense_rank().over(month.orderBy(F.col("tickets").desc())).alias("category_rank"),
+    )
+
+
+def ticket_status_milestones(support_ticket_status_logs: DataFrame, support_tickets: DataFrame) -> DataFrame:
+    """Per ticket: when it opened, escalated and resolved, and how long each step took."""
+    logs = support_ticket_status_logs
+    ts, st = logs.status_datetime, logs.status
+    per_ticket = logs.groupBy("ticket_id").agg(
+        F.min(F.when(st == "open", ts)).alias("opened_at"),
+        F.min(F.when(st == "escalated", ts)).alias("escalated_at"),
+        F.max(F.when(st == "resolved", ts)).alias("resolved_at"),
+        count_where(st == "resolved").alias("_resolved_rows"),
+        F.count_distinct("agent_id").alias("agents"),
+    )
+    known = support_tickets.select("ticket_id").distinct().withColumn("in_tickets", F.lit(True))
+    return per_ticket.join(known, "ticket_id", "left").select(
+        "ticket_id",
+        "opened_at",
+        "escalated_at",
+        "resolved_at",
+        F.col("escalated_at").isNotNull().alias("escalated"),
+        minutes_between(F.col("opened_at"), F.col("escalated_at")).alias("minutes_to_escalate"),
+        minutes_between(F.col("opened_at"), F.col("resolved_at")).alias("minutes_to_resolve"),
+        (F.col("_resolved_rows") == 0).alias("still_open"),
+        "agents",
+        F.coalesce(F.col("in_tickets"), F.lit(False)).alias("in_tickets"),
+    )
+
+
+def agent_workload(support_tickets: DataFrame) -> DataFrame:
+    """Tickets resolved, resolution speed and compensation per agent and resolved month."""
+    t = support_tickets.where(F.col("resolved_by_agent_id").isNotNull())
+    return t.groupBy(
+        F.col("resolved_by_agent_id").alias("agent_id"),
+        month_start(t.resolved_datetime).alias("resolved_month"),
+    ).agg(
+        F.count(F.lit(1)).alias("tickets_resolved"),
+        exact_mean(minutes_between(t.opened_datetime, t.resolved_datetime)).alias("avg_resolution_min"),
+        F.sum("compensation_amount").cast("decimal(28,2)").alias("total_compensation"),
+        exact_mean(t.csat_score).alias("avg_csat"),
+    )

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import quality
+from ..operators import customers, fleet, marketing, quality, sketches, support
 from ..sources import EVENT_SOURCE_KEYS, SOURCE_NAMES, Sources, TableStore, warehouse_for_sources
 from ..sources.tables import new_version
 from . import refresh
@@ -275,3 +275,94 @@ def time_order_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     for name, df in sorted(frames.items()):
         store.write(quality.rows_passing_time_rules(name, df), f"time_checked_{name}")
     return store.replace(quality.time_order_violations(frames), "quarantine_time_order")
+
+
+# Further analytics ------------------------------------------------------
+
+def customer_360(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = Sources(spark, source_dir)
+    return customers.customer_360(
+        s.customers_master, s.order_transactions, s.support_tickets, s.customer_app_sessions, s.campaign_interactions
+    )
+
+
+def customer_monthly_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.customer_monthly_cohorts(Sources(spark, source_dir).order_transactions)
+
+
+def top_restaurants_per_city(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = Sources(spark, source_dir)
+    return customers.top_restaurants_per_city(s.restaurants_master, s.order_transactions)
+
+
+def restaurant_reorder_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = Sources(spark, source_dir)
+    return customers.restaurant_reorder_rate(s.order_transactions, s.restaurants_master)
+
+
+def delivery_time_percentiles_by_zone(spark: SparkSession, source_dir: str) -> DataFrame:
+    return fleet.delivery_time_percentiles_by_zone(Sources(spark, source_dir).order_transactions)
+
+
+def approx_campaign_reach(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sketches.approx_campaign_reach(Sources(spark, source_dir).campaign_interactions)
+
+
+def approx_delivery_time_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sketches.approx_delivery_time_quantiles(Sources(spark, source_dir).order_transactions)
+
+
+def heavy_hitter_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sketches.heavy_hitter_customers(Sources(spark, source_dir).campaign_interactions)
+
+
+def driver_segment_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = models(spark, source_dir)
+    return fleet.driver_segment_rollup(m["stg_drivers"], m["stg_orders"])
+
+
+def zone_unassigned_cancellations(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = Sources(spark, source_dir)
+    return fleet.zone_unassigned_cancellations(s.order_transactions, s.order_status_logs)
+
+
+def incentive_period_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = Sources(spark, source_dir)
+    return fleet.incentive_period_performance(s.driver_incentive_logs, s.order_transactions)
+
+
+def driver_bonus_paid(spark: SparkSession, source_dir: str) -> DataFrame:
+    return fleet.driver_bonus_paid(Sources(spark, source_dir).driver_incentive_logs)
+
+
+def order_status_milestones(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = Sources(spark, source_dir)
+    return fleet.order_status_milestones(s.order_status_logs, s.order_transactions)
+
+
+def retarget_return_gap(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = models(spark, source_dir)
+    return marketing.retarget_return_gap(m["stg_campaigns"], m["stg_campaign_interactions"], m["stg_orders"])
+
+
+def retarget_retention_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = models(spark, source_dir)
+    return marketing.retarget_retention_by_month(m["stg_campaigns"], m["stg_campaign_interactions"], m["stg_orders"])
+
+
+def campaign_segment_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = models(spark, source_dir)
+    return marketing.campaign_segment_comparison(m["stg_campaign_interactions"], m["stg_campaigns"])
+
+
+def complaint_category_rank(spark: SparkSession, source_dir: str) -> DataFrame:
+    return support.complaint_category_rank(Sources(spark, source_dir).support_tickets)
+
+
+def ticket_status_milestones(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = Sources(spark, source_dir)
+    return support.ticket_status_milestones(s.support_ticket_status_logs, s.support_tickets)
+
+
+def agent_workload(spark: SparkSession, source_dir: str) -> DataFrame:
+    return support.agent_workload(Sources(spark, source_dir).support_tickets)
