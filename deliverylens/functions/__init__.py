@@ -152,3 +152,24 @@ def mean_of_ratio(num: Column, den: Column) -> Column:
 def sort_asc(*cols: str) -> list[Column]:
     """Ascending sort keys with NULLs last."""
     return [F.col(c).asc_nulls_last() for c in cols]
+
+
+def micros_of(ts: Column) -> Column:
+    """Microseconds since 1970 on the zone-less clock of a ``timestamp_ntz``."""
+    whole = (day_index(ts) * 86400 + F.hour(ts) * 3600 + F.minute(ts) * 60) * 1_000_000
+    return whole + (F.extract(F.lit("SECOND"), ts) * 1_000_000).cast("long")
+
+
+def event_instant(ts: Column) -> Column:
+    """The zone-less clock reading as an instant (``timestamp``), for watermarks and windows.
+
+    Streaming watermarks need a ``timestamp`` column.  The reading is mapped
+    as if it were UTC, which keeps window boundaries on the zone-less clock's
+    hours and midnights in every session time zone.
+    """
+    return F.timestamp_micros(micros_of(ts))
+
+
+def clock_of_instant(ts: Column) -> Column:
+    """Inverse of :func:`event_instant`: the zone-less clock reading of an instant."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ..operators import customers, fleet, marketing, quality, sketches, support
 from ..sources import EVENT_SOURCE_KEYS, SOURCE_NAMES, Sources, TableStore, warehouse_for_sources
 from ..sources.tables import new_version
+from ..streaming.live import LiveJobs
 from . import refresh
 from .models import MODEL_BY_NAME, LazyModels
 
@@ -366,3 +367,45 @@ def ticket_status_milestones(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def agent_workload(spark: SparkSession, source_dir: str) -> DataFrame:
     return support.agent_workload(Sources(spark, source_dir).support_tickets)
+
+
+# Live views ---------------------------------------------------------------
+
+def stream_files(source_dir: str, source: str) -> str:
+    """Glob of a source's files in a source folder: ``<source>*.parquet``.
+
+    New files appended under that name pattern are picked up by the stream.
+    """
+    return f"{source_dir.rstrip('/')}/{source}*.parquet"
+
+
+def live(spark: SparkSession, source_dir: str) -> LiveJobs:
+    return LiveJobs(spark, store_for(spark, source_dir))
+
+
+def live_order_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    return live(spark, source_dir).order_status(stream_files(source_dir, "order_status_logs"))
+
+
+def live_zone_demand(spark: SparkSession, source_dir: str) -> DataFrame:
+    return live(spark, source_dir).zone_demand(stream_files(source_dir, "order_transactions"))
+
+
+def live_campaign_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    return live(spark, source_dir).campaign_funnel(stream_files(source_dir, "campaign_interactions"))
+
+
+def live_interaction_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
+    return live(spark, source_dir).interaction_dedup(stream_files(source_dir, "campaign_interactions"))
+
+
+def live_ticket_flow(spark: SparkSession, source_dir: str) -> DataFrame:
+    return live(spark, source_dir).ticket_flow(stream_files(source_dir, "support_ticket_status_logs"))
+
+
+def live_stuck_order_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return live(spark, source_dir).stuck_orders(stream_files(source_dir, "order_status_logs"))
+
+
+def live_app_usage(spark: SparkSession, source_dir: str) -> DataFrame:
+    return live(spark, source_dir).app_usage(stream_files(source_dir, "customer_app_sessions"))
