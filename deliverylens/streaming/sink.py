@@ -8,26 +8,13 @@ the sink idempotent and the stream exactly-once end to end.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ..operators.merge import merge_rows
 from ..sources import TableStore
 
 
-def merge_rows(current: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows of ``current`` whose key is not updated, plus all ``updates``.
-
-    Keys match NULL-safely, so a NULL zone or program is a key like any other.
-    """
-    u = updates.select(*[F.col(k).alias(f"_u_{k}") for k in keys]).distinct()
-    cond = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_u_{k}")) for k in keys])
-    kept = current.join(u, cond, "left_anti")
-    return kept.unionByName(updates.select(*current.columns))
-
-
 def upsert(store: TableStore, name: str, updates: DataFrame, keys: list[str]) -> None:
     """Apply ``updates`` to table ``name`` (created from them if it does not exist)."""
     current = store.current(name)
