@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..operators import customers, fleet, marketing, quality, sketches, support
 from ..sources import EVENT_SOURCE_KEYS, SOURCE_NAMES, Sources, TableStore, warehouse_for_sources
+from ..sources.reader import check_source_schema
 from ..sources.tables import new_version
 from ..streaming.live import LiveJobs
 from . import refresh
@@ -203,7 +204,9 @@ def source_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     mistyped column fails the job without landing any table.  Row counts are
     observed during the writes.
     """
-    sources = Sources(spark, source_dir, validate=True)
+    for name in SOURCE_NAMES:
+        check_source_schema(spark, source_dir, name)
+    sources = Sources(spark, source_dir, validate=False)
     frames = {name: sources.table(name) for name in SOURCE_NAMES}
     store = store_for(spark, source_dir)
     rows = []

@@ -17,30 +17,44 @@ def source_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
+# Paths whose file schema already passed validation in this process.
+_validated: set[tuple[str, str]] = set()
+
+
+def check_source_schema(spark: SparkSession, source_dir: str, name: str) -> None:
+    """Raise :class:`SourceSchemaError` unless the source file holds every declared column and type.
+
+    Only the Parquet footers are read; no data is scanned.  Extra columns are
+    allowed.
+    """
+    declared = source_schema(name)
+    path = source_path(source_dir, name)
+    found = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
+    problems = []
+    for field in declared.fields:
+        if field.name not in found:
+            problems.append(f"missing column {field.name}")
+        elif found[field.name] != field.dataType:
+            problems.append(
+                f"column {field.name} is {found[field.name].simpleString()}, "
+                f"declared {field.dataType.simpleString()}"
+            )
+    if problems:
+        raise SourceSchemaError(f"{name}: " + "; ".join(problems))
+    _validated.add((path, name))
+
+
 def read_source(spark: SparkSession, source_dir: str, name: str, validate: bool = True) -> DataFrame:
     """Read one raw source with its declared schema.
 
-    With ``validate`` the file's own schema (taken from the Parquet footers,
-    no data is scanned) must contain every declared column with the declared
-    type; otherwise :class:`SourceSchemaError` is raised before any job runs.
-    Extra columns in the file are ignored.
+    With ``validate`` the file's schema is checked first (see
+    :func:`check_source_schema`); a path that passed once is not re-checked by
+    the same process.
     """
-    declared = source_schema(name)
     path = source_path(source_dir, name)
-    if validate:
-        found = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
-        problems = []
-        for field in declared.fields:
-            if field.name not in found:
-                problems.append(f"missing column {field.name}")
-            elif found[field.name] != field.dataType:
-                problems.append(
-                    f"column {field.name} is {found[field.name].simpleString()}, "
-                    f"declared {field.dataType.simpleString()}"
-                )
-        if problems:
-            raise SourceSchemaError(f"{name}: " + "; ".join(problems))
-    return spark.read.schema(declared).parquet(path)
+    if validate and (path, name) not in _validated:
+        check_source_schema(spark, source_dir, name)
+    return spark.read.schema(source_schema(name)).parquet(path)
 
 
 class Sources:
