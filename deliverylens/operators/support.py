@@ -272,3 +272,47 @@ def agent_workload(support_tickets: DataFrame) -> DataFrame:
         F.sum("compensation_amount").cast("decimal(28,2)").alias("total_compensation"),
         exact_mean(t.csat_score).alias("avg_csat"),
     )
+
+
+def escalated_ticket_backlog(support_ticket_status_logs: DataFrame) -> DataFrame:
+    """Escalated tickets still unresolved at the end of each day.
+
+    A ticket joins the backlog on the day of its first ``escalated`` log and
+    leaves it on the day of its last ``resolved`` log after that escalation.
+    Tickets are turned into +1/-1 events per day, summed per day (one row per
+    calendar day, however many tickets), and accumulated over the days in
+    order; days without events carry the backlog forward.
+    """
+    logs = support_ticket_status_logs
+    ts, st = logs.status_datetime, logs.status
+    per_ticket = logs.groupBy("ticket_id").agg(
+        F.min(F.when(st == "escalated", ts)).alias("escalated_at"),
+        F.max(F.when(st == "resolved", ts)).alias("resolved_at"),
+    ).where(F.col("escalated_at").isNotNull())
+    left = F.when(F.col("resolved_at") >= F.col("escalated_at"), F.col("resolved_at").cast("date"))
+    events = per_ticket.select(
+        F.explode(
+            F.array(
+                F.struct(F.col("escalated_at").cast("date").alias("day"), F.lit(1).alias("escalated"), F.lit(0).alias("resolved")),
+                F.struct(left.alias("day"), F.lit(0).alias("escalated"), F.lit(1).alias("resolved")),
+            )
+        ).alias("e")
+    ).select("e.*").where(F.col("day").isNotNull())
+    daily = events.groupBy("day").agg(
+        F.sum("escalated").cast("long").alias("newly_escalated"),
+        F.sum("resolved").cast("long").alias("resolved"),
+    )
+    span = daily.agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
+    calendar = span.select(F.explode(F.sequence("lo", "hi")).alias("day"))
+    filled = calendar.join(daily, "day", "left").select(
+        "day",
+        F.coalesce("newly_escalated", F.lit(0)).cast("long").alias("newly_escalated"),
+        F.coalesce("resolved", F.lit(0)).cast("long").alias("resolved"),
+    )
+    running = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return filled.select(
+        "day",
+        "newly_escalated",
+        "resolved",
+        F.sum(F.col("newly_escalated") - F.col("resolved")).over(running).cast("long").alias("backlog"),
+    )

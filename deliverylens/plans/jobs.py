@@ -412,3 +412,7 @@ def live_stuck_order_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def live_app_usage(spark: SparkSession, source_dir: str) -> DataFrame:
     return live(spark, source_dir).app_usage(stream_files(source_dir, "customer_app_sessions"))
+
+
+def escalated_ticket_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
+    return support.escalated_ticket_backlog(Sources(spark, source_dir).support_ticket_status_logs)
