@@ -1,0 +1,628 @@
+-- Status of a full refresh with the gate on: staging always written, the rest only if all key checks pass.
+WITH checks AS (
+SELECT table_name, column_name, check_name, failures, failures = 0 AS passed FROM (
+  SELECT 'stg_customers' AS table_name, 'customer_id' AS column_name, 'unique' AS check_name, (SELECT count(*) FROM (SELECT customer_id FROM customers_master WHERE customer_id IS NOT NULL GROUP BY customer_id HAVING count(*) > 1)) AS failures
+  UNION ALL SELECT 'stg_customers', 'customer_id', 'not_null', (SELECT count(*) FROM customers_master WHERE customer_id IS NULL)
+  UNION ALL SELECT 'stg_drivers' AS table_name, 'driver_id' AS column_name, 'unique' AS check_name, (SELECT count(*) FROM (SELECT driver_id FROM drivers_master WHERE driver_id IS NOT NULL GROUP BY driver_id HAVING count(*) > 1)) AS failures
+  UNION ALL SELECT 'stg_drivers', 'driver_id', 'not_null', (SELECT count(*) FROM drivers_master WHERE driver_id IS NULL)
+  UNION ALL SELECT 'stg_restaurants' AS table_name, 'restaurant_id' AS column_name, 'unique' AS check_name, (SELECT count(*) FROM (SELECT restaurant_id FROM restaurants_master WHERE restaurant_id IS NOT NULL GROUP BY restaurant_id HAVING count(*) > 1)) AS failures
+  UNION ALL SELECT 'stg_restaurants', 'restaurant_id', 'not_null', (SELECT count(*) FROM restaurants_master WHERE restaurant_id IS NULL)
+  UNION ALL SELECT 'stg_orders' AS table_name, 'order_id' AS column_name, 'unique' AS check_name, (SELECT count(*) FROM (SELECT order_id FROM order_transactions WHERE order_id IS NOT NULL GROUP BY order_id HAVING count(*) > 1)) AS failures
+  UNION ALL SELECT 'stg_orders', 'order_id', 'not_null', (SELECT count(*) FROM order_transactions WHERE order_id IS NULL)
+  UNION ALL SELECT 'stg_orders', 'customer_id', 'not_null', (SELECT count(*) FROM order_transactions WHERE customer_id IS NULL)
+  UNION ALL SELECT 'stg_order_status_logs' AS table_name, 'log_id' AS column_name, 'unique' AS check_name, (SELECT count(*) FROM (SELECT log_id FROM order_status_logs WHERE log_id IS NOT NULL GROUP BY log_id HAVING count(*) > 1)) AS failures
+  UNION ALL SELECT 'stg_order_status_logs', 'log_id', 'not_null', (SELECT count(*) FROM order_status_logs WHERE log_id IS NULL)
+  UNION ALL SELECT 'stg_campaigns' AS table_name, 'campaign_id' AS column_name, 'unique' AS check_name, (SELECT count(*) FROM (SELECT campaign_id FROM campaign_master WHERE campaign_id IS NOT NULL GROUP BY campaign_id HAVING count(*) > 1)) AS failures
+  UNION ALL SELECT 'stg_campaigns', 'campaign_id', 'not_null', (SELECT count(*) FROM campaign_master WHERE campaign_id IS NULL)
+  UNION ALL SELECT 'stg_campaign_interactions' AS table_name, 'interaction_id' AS column_name, 'unique' AS check_name, (SELECT count(*) FROM (SELECT interaction_id FROM campaign_interactions WHERE interaction_id IS NOT NULL GROUP BY interaction_id HAVING count(*) > 1)) AS failures
+  UNION ALL SELECT 'stg_campaign_interactions', 'interaction_id', 'not_null', (SELECT count(*) FROM campaign_interactions WHERE interaction_id IS NULL)
+  UNION ALL SELECT 'stg_support_tickets' AS table_name, 'ticket_id' AS column_name, 'unique' AS check_name, (SELECT count(*) FROM (SELECT ticket_id FROM support_tickets WHERE ticket_id IS NOT NULL GROUP BY ticket_id HAVING count(*) > 1)) AS failures
+  UNION ALL SELECT 'stg_support_tickets', 'ticket_id', 'not_null', (SELECT count(*) FROM support_tickets WHERE ticket_id IS NULL)
+  UNION ALL SELECT 'stg_support_ticket_logs' AS table_name, 'log_id' AS column_name, 'unique' AS check_name, (SELECT count(*) FROM (SELECT log_id FROM support_ticket_status_logs WHERE log_id IS NOT NULL GROUP BY log_id HAVING count(*) > 1)) AS failures
+  UNION ALL SELECT 'stg_support_ticket_logs', 'log_id', 'not_null', (SELECT count(*) FROM support_ticket_status_logs WHERE log_id IS NULL)
+  UNION ALL SELECT 'stg_driver_incentives' AS table_name, 'log_id' AS column_name, 'unique' AS check_name, (SELECT count(*) FROM (SELECT log_id FROM driver_incentive_logs WHERE log_id IS NOT NULL GROUP BY log_id HAVING count(*) > 1)) AS failures
+  UNION ALL SELECT 'stg_driver_incentives', 'log_id', 'not_null', (SELECT count(*) FROM driver_incentive_logs WHERE log_id IS NULL)
+  UNION ALL SELECT 'stg_app_sessions' AS table_name, 'session_id' AS column_name, 'unique' AS check_name, (SELECT count(*) FROM (SELECT session_id FROM customer_app_sessions WHERE session_id IS NOT NULL GROUP BY session_id HAVING count(*) > 1)) AS failures
+  UNION ALL SELECT 'stg_app_sessions', 'session_id', 'not_null', (SELECT count(*) FROM customer_app_sessions WHERE session_id IS NULL)
+)
+),
+gate AS (SELECT bool_and(passed) AS ok FROM checks)
+SELECT table_name, layer, status, row_count::BIGINT AS row_count FROM (
+  SELECT 'stg_customers' AS table_name, 'staging' AS layer, 'written' AS status,
+         (SELECT count(*) FROM (
+SELECT customer_id, signup_date, customer_segment, status AS customer_status,
+       referral_source, birth_year, gender, preferred_device
+FROM customers_master
+)) AS row_count
+  UNION ALL
+  SELECT 'stg_drivers' AS table_name, 'staging' AS layer, 'written' AS status,
+         (SELECT count(*) FROM (
+SELECT driver_id, join_date, vehicle_type, region, active_status, driver_rating, bonus_tier
+FROM drivers_master
+)) AS row_count
+  UNION ALL
+  SELECT 'stg_restaurants' AS table_name, 'staging' AS layer, 'written' AS status,
+         (SELECT count(*) FROM (
+SELECT restaurant_id, name AS restaurant_name, category, city, average_rating,
+       active_status, prep_time_min
+FROM restaurants_master
+)) AS row_count
+  UNION ALL
+  SELECT 'stg_campaigns' AS table_name, 'staging' AS layer, 'written' AS status,
+         (SELECT count(*) FROM (
+SELECT campaign_id, campaign_name, start_date, end_date, campaign_type, objective, channel,
+       budget, cost_model, targeting_strategy, is_active
+FROM campaign_master
+)) AS row_count
+  UNION ALL
+  SELECT 'stg_orders' AS table_name, 'staging' AS layer, 'written' AS status,
+         (SELECT count(*) FROM (
+SELECT order_id, customer_id, restaurant_id, driver_id, order_datetime, pickup_datetime,
+       delivery_datetime, order_status, delivery_zone, total_amount, payment_method,
+       is_late_delivery, delivery_distance_km,
+       date_trunc('month', order_datetime) AS order_month,
+       date_diff('minute', order_datetime, pickup_datetime) AS wait_time_min,
+       date_diff('minute', pickup_datetime, delivery_datetime) AS delivery_time_min,
+       date_diff('minute', order_datetime, delivery_datetime) AS total_time_min
+FROM order_transactions
+)) AS row_count
+  UNION ALL
+  SELECT 'stg_order_status_logs' AS table_name, 'staging' AS layer, 'written' AS status,
+         (SELECT count(*) FROM (
+SELECT log_id, order_id, status, status_datetime, updated_by FROM order_status_logs
+)) AS row_count
+  UNION ALL
+  SELECT 'stg_support_tickets' AS table_name, 'staging' AS layer, 'written' AS status,
+         (SELECT count(*) FROM (
+SELECT ticket_id, order_id, customer_id, driver_id, restaurant_id, issue_type, issue_sub_type,
+       channel, opened_datetime, resolved_datetime, status AS ticket_status, csat_score,
+       compensation_amount, resolved_by_agent_id,
+       date_trunc('month', opened_datetime) AS opened_month,
+       date_diff('minute', opened_datetime, resolved_datetime) AS resolution_time_min
+FROM support_tickets
+)) AS row_count
+  UNION ALL
+  SELECT 'stg_support_ticket_logs' AS table_name, 'staging' AS layer, 'written' AS status,
+         (SELECT count(*) FROM (
+SELECT log_id, ticket_id, status, status_datetime, agent_id FROM support_ticket_status_logs
+)) AS row_count
+  UNION ALL
+  SELECT 'stg_campaign_interactions' AS table_name, 'staging' AS layer, 'written' AS status,
+         (SELECT count(*) FROM (
+SELECT interaction_id, campaign_id, customer_id, interaction_datetime, event_type, platform,
+       device_type, ad_cost, order_id, is_new_customer, revenue, session_id,
+       date_trunc('month', interaction_datetime) AS interaction_month
+FROM campaign_interactions
+)) AS row_count
+  UNION ALL
+  SELECT 'stg_driver_incentives' AS table_name, 'staging' AS layer, 'written' AS status,
+         (SELECT count(*) FROM (
+SELECT log_id, driver_id, incentive_program, bonus_amount, applied_date, delivery_target,
+       actual_deliveries, bonus_qualified, region
+FROM driver_incentive_logs
+)) AS row_count
+  UNION ALL
+  SELECT 'stg_app_sessions' AS table_name, 'staging' AS layer, 'written' AS status,
+         (SELECT count(*) FROM (
+SELECT session_id, customer_id, session_start, session_end, device_type, os_version,
+       app_version, location,
+       date_diff('minute', session_start, session_end) AS session_duration_min
+FROM customer_app_sessions
+)) AS row_count
+  UNION ALL
+  SELECT 'int_order_enriched', 'intermediate', CASE WHEN (SELECT ok FROM gate) THEN 'written' ELSE 'skipped' END,
+         CASE WHEN (SELECT ok FROM gate) THEN (SELECT count(*) FROM (
+SELECT o.order_id, o.customer_id, o.restaurant_id, o.driver_id, o.order_datetime,
+       o.pickup_datetime, o.delivery_datetime, o.order_status, o.delivery_zone, o.total_amount,
+       o.payment_method, o.is_late_delivery, o.delivery_distance_km,
+       date_trunc('month', o.order_datetime) AS order_month,
+       date_diff('minute', o.order_datetime, o.pickup_datetime) AS wait_time_min,
+       date_diff('minute', o.pickup_datetime, o.delivery_datetime) AS delivery_time_min,
+       date_diff('minute', o.order_datetime, o.delivery_datetime) AS total_time_min,
+       c.customer_segment, c.status AS customer_status, c.signup_date AS customer_signup_date,
+       c.gender, d.vehicle_type, d.region AS driver_region, d.driver_rating, d.bonus_tier,
+       r.name AS restaurant_name, r.category AS restaurant_category, r.city AS restaurant_city,
+       r.average_rating AS restaurant_rating
+FROM order_transactions o
+LEFT JOIN customers_master c ON o.customer_id = c.customer_id
+LEFT JOIN drivers_master d ON o.driver_id = d.driver_id
+LEFT JOIN restaurants_master r ON o.restaurant_id = r.restaurant_id
+)) END
+  UNION ALL
+  SELECT 'int_ticket_enriched', 'intermediate', CASE WHEN (SELECT ok FROM gate) THEN 'written' ELSE 'skipped' END,
+         CASE WHEN (SELECT ok FROM gate) THEN (SELECT count(*) FROM (
+SELECT t.ticket_id, t.order_id, t.customer_id, t.driver_id, t.restaurant_id, t.issue_type,
+       t.issue_sub_type, t.channel, t.opened_datetime, t.resolved_datetime,
+       t.status AS ticket_status, t.csat_score, t.compensation_amount, t.resolved_by_agent_id,
+       date_trunc('month', t.opened_datetime) AS opened_month,
+       date_diff('minute', t.opened_datetime, t.resolved_datetime) AS resolution_time_min,
+       d.vehicle_type, d.region AS driver_region, d.driver_rating,
+       r.name AS restaurant_name, r.category AS restaurant_category, r.city AS restaurant_city,
+       o.order_status, o.total_amount AS order_amount, o.delivery_zone
+FROM support_tickets t
+LEFT JOIN drivers_master d ON t.driver_id = d.driver_id
+LEFT JOIN restaurants_master r ON t.restaurant_id = r.restaurant_id
+LEFT JOIN order_transactions o ON t.order_id = o.order_id
+)) END
+  UNION ALL
+  SELECT 'int_customer_orders', 'intermediate', CASE WHEN (SELECT ok FROM gate) THEN 'written' ELSE 'skipped' END,
+         CASE WHEN (SELECT ok FROM gate) THEN (SELECT count(*) FROM (
+WITH t AS (
+  SELECT customer_id,
+         count(*) AS total_orders,
+         count(*) FILTER (WHERE order_status = 'completed') AS completed_orders,
+         sum(CASE WHEN order_status = 'completed' THEN total_amount ELSE 0 END) AS total_spend,
+         sum(CASE WHEN order_status = 'completed' THEN total_amount END)::DOUBLE
+           / count(CASE WHEN order_status = 'completed' THEN total_amount END) AS mean_value,
+         min(order_datetime) AS first_order_datetime,
+         max(order_datetime) AS last_order_datetime
+  FROM order_transactions GROUP BY customer_id
+)
+SELECT t.customer_id, c.signup_date, c.customer_segment, c.status AS customer_status,
+       c.referral_source, c.gender, t.total_orders, t.completed_orders,
+       t.total_spend::DECIMAL(28,2) AS total_spend,
+       round(t.mean_value * 100.0) / 100.0 + 0.0 AS avg_order_value,
+       t.first_order_datetime, t.last_order_datetime,
+       date_diff('day', t.first_order_datetime, t.last_order_datetime) AS active_days_span,
+       t.completed_orders > 1 AS is_repeat_customer
+FROM t LEFT JOIN customers_master c ON t.customer_id = c.customer_id
+)) END
+  UNION ALL
+  SELECT 'int_campaign_performance', 'intermediate', CASE WHEN (SELECT ok FROM gate) THEN 'written' ELSE 'skipped' END,
+         CASE WHEN (SELECT ok FROM gate) THEN (SELECT count(*) FROM (
+WITH m AS (
+  SELECT campaign_id, date_trunc('month', interaction_datetime) AS report_month,
+         count(*) AS total_interactions,
+         count(*) FILTER (WHERE event_type = 'impression') AS impressions,
+         count(*) FILTER (WHERE event_type = 'click') AS clicks,
+         count(*) FILTER (WHERE event_type = 'conversion') AS conversions,
+         sum(ad_cost)::DECIMAL(28,2) AS total_ad_cost,
+         sum(CASE WHEN event_type = 'conversion' THEN revenue END)::DECIMAL(28,2) AS total_revenue,
+         count(DISTINCT customer_id) AS unique_customers,
+         count(DISTINCT CASE WHEN is_new_customer THEN customer_id END) AS new_customers,
+         count(DISTINCT CASE WHEN event_type = 'conversion' THEN customer_id END) AS converting_customers
+  FROM campaign_interactions GROUP BY ALL
+)
+SELECT m.campaign_id, c.campaign_name, c.campaign_type, c.objective, c.channel, c.budget,
+       c.cost_model, c.targeting_strategy, m.report_month, m.total_interactions,
+       m.impressions, m.clicks, m.conversions, m.total_ad_cost, m.total_revenue,
+       m.unique_customers, m.new_customers, m.converting_customers,
+       CASE WHEN m.impressions > 0 THEN round(m.clicks::DOUBLE / m.impressions * 10000.0) / 10000.0 + 0.0 ELSE 0.0 END AS ctr,
+       CASE WHEN m.clicks > 0 THEN round(m.conversions::DOUBLE / m.clicks * 10000.0) / 10000.0 + 0.0 ELSE 0.0 END AS cvr,
+       CASE WHEN m.converting_customers > 0 THEN round(m.total_ad_cost::DOUBLE / m.converting_customers * 100.0) / 100.0 + 0.0 END AS cpa,
+       CASE WHEN m.total_ad_cost > 0 THEN round(m.total_revenue::DOUBLE / m.total_ad_cost::DOUBLE * 10000.0) / 10000.0 + 0.0 END AS roas
+FROM m LEFT JOIN campaign_master c ON m.campaign_id = c.campaign_id
+)) END
+  UNION ALL
+  SELECT 'int_driver_performance', 'intermediate', CASE WHEN (SELECT ok FROM gate) THEN 'written' ELSE 'skipped' END,
+         CASE WHEN (SELECT ok FROM gate) THEN (SELECT count(*) FROM (
+WITH m AS (
+  SELECT driver_id,
+         count(*) AS total_orders,
+         count(*) FILTER (WHERE order_status = 'completed') AS completed_orders,
+         count(*) FILTER (WHERE order_status = 'canceled') AS canceled_orders,
+         count(*) FILTER (WHERE order_status = 'failed') AS failed_orders,
+         avg(CASE WHEN order_status = 'completed' THEN date_diff('minute', pickup_datetime, delivery_datetime) END) AS mean_delivery,
+         avg(CASE WHEN order_status = 'completed' THEN date_diff('minute', order_datetime, delivery_datetime) END) AS mean_total,
+         count(*) FILTER (WHERE is_late_delivery) AS late_deliveries,
+         sum(CASE WHEN order_status = 'completed' THEN total_amount ELSE 0 END) AS revenue,
+         sum(CASE WHEN order_status = 'completed' THEN delivery_distance_km END)::DOUBLE
+           / count(CASE WHEN order_status = 'completed' THEN delivery_distance_km END) AS mean_distance
+  FROM order_transactions WHERE driver_id IS NOT NULL GROUP BY driver_id
+),
+per_order AS (
+  SELECT order_id,
+         min(CASE WHEN status = 'created' THEN status_datetime END) AS created_at,
+         min(CASE WHEN status = 'accepted' THEN status_datetime END) AS accepted_at
+  FROM order_status_logs GROUP BY order_id
+),
+a AS (
+  SELECT o.driver_id, count(*) AS with_logs, count(p.accepted_at) AS accepted,
+         avg(date_diff('minute', p.created_at, p.accepted_at)) AS mean_accept
+  FROM (SELECT DISTINCT order_id, driver_id FROM order_transactions) o
+  JOIN per_order p ON o.order_id = p.order_id
+  GROUP BY o.driver_id
+)
+SELECT d.driver_id, d.vehicle_type, d.region, d.active_status, d.driver_rating, d.bonus_tier,
+       m.total_orders AS total_orders_assigned, m.completed_orders, m.canceled_orders, m.failed_orders,
+       round(m.mean_delivery * 100.0) / 100.0 + 0.0 AS avg_delivery_time_min,
+       round(m.mean_total * 100.0) / 100.0 + 0.0 AS avg_total_time_min,
+       m.late_deliveries,
+       CASE WHEN m.completed_orders > 0 THEN round(m.late_deliveries::DOUBLE / m.completed_orders * 10000.0) / 10000.0 + 0.0 ELSE 0.0 END AS late_delivery_rate,
+       CASE WHEN m.total_orders > 0 THEN round(m.completed_orders::DOUBLE / m.total_orders * 10000.0) / 10000.0 + 0.0 ELSE 0.0 END AS completion_rate,
+       m.revenue::DECIMAL(28,2) AS total_revenue_delivered,
+       round(m.mean_distance * 100.0) / 100.0 + 0.0 AS avg_delivery_distance_km,
+       round(a.mean_accept * 100.0) / 100.0 + 0.0 AS avg_acceptance_time_min,
+       CASE WHEN a.with_logs > 0 THEN round(a.accepted::DOUBLE / a.with_logs * 10000.0) / 10000.0 + 0.0 ELSE 0.0 END AS acceptance_rate
+FROM drivers_master d
+LEFT JOIN m ON d.driver_id = m.driver_id
+LEFT JOIN a ON d.driver_id = a.driver_id
+)) END
+  UNION ALL
+  SELECT 'report_campaign_effectiveness', 'report', CASE WHEN (SELECT ok FROM gate) THEN 'written' ELSE 'skipped' END,
+         CASE WHEN (SELECT ok FROM gate) THEN (SELECT count(*) FROM (
+WITH m AS (
+  SELECT campaign_id, date_trunc('month', interaction_datetime) AS report_month,
+         count(*) FILTER (WHERE event_type = 'impression') AS impressions,
+         count(*) FILTER (WHERE event_type = 'click') AS clicks,
+         count(*) FILTER (WHERE event_type = 'conversion') AS conversions,
+         sum(ad_cost) AS cost,
+         sum(CASE WHEN event_type = 'conversion' THEN revenue END) AS revenue,
+         count(DISTINCT customer_id) AS unique_customers,
+         count(DISTINCT CASE WHEN is_new_customer THEN customer_id END) AS new_customers,
+         count(DISTINCT CASE WHEN event_type = 'conversion' THEN customer_id END) AS converting_customers
+  FROM campaign_interactions GROUP BY ALL
+)
+SELECT m.campaign_id, c.campaign_name, c.campaign_type, c.objective, c.channel, c.budget,
+       c.cost_model, c.targeting_strategy, m.report_month, m.impressions, m.clicks, m.conversions,
+       round(m.cost::DOUBLE * 100.0) / 100.0 + 0.0 AS total_ad_cost,
+       round(m.revenue::DOUBLE * 100.0) / 100.0 + 0.0 AS total_revenue,
+       m.unique_customers, m.new_customers, m.converting_customers,
+       CASE WHEN m.impressions > 0 THEN round(m.clicks::DOUBLE / m.impressions * 10000.0) / 10000.0 + 0.0 ELSE 0.0 END AS ctr,
+       CASE WHEN m.clicks > 0 THEN round(m.conversions::DOUBLE / m.clicks * 10000.0) / 10000.0 + 0.0 ELSE 0.0 END AS cvr,
+       CASE WHEN m.converting_customers > 0 THEN round(m.cost::DOUBLE / m.converting_customers * 100.0) / 100.0 + 0.0 END AS cpa,
+       CASE WHEN m.cost > 0 THEN round(m.revenue::DOUBLE / m.cost::DOUBLE * 10000.0) / 10000.0 + 0.0 END AS roas,
+       CASE WHEN m.impressions > 0 THEN round(m.cost::DOUBLE / m.impressions * 1000.0 * 100.0) / 100.0 + 0.0 END AS cpm,
+       CASE WHEN m.clicks > 0 THEN round(m.cost::DOUBLE / m.clicks * 100.0) / 100.0 + 0.0 END AS cpc
+FROM m LEFT JOIN campaign_master c ON m.campaign_id = c.campaign_id
+ORDER BY m.campaign_id NULLS LAST, m.report_month NULLS LAST
+)) END
+  UNION ALL
+  SELECT 'report_customer_acquisition', 'report', CASE WHEN (SELECT ok FROM gate) THEN 'written' ELSE 'skipped' END,
+         CASE WHEN (SELECT ok FROM gate) THEN (SELECT count(*) FROM (
+WITH co AS (
+  SELECT customer_id,
+         count(*) FILTER (WHERE order_status = 'completed') AS completed_orders,
+         sum(CASE WHEN order_status = 'completed' THEN total_amount ELSE 0 END) AS total_spend,
+         round(sum(CASE WHEN order_status = 'completed' THEN total_amount END)::DOUBLE
+           / count(CASE WHEN order_status = 'completed' THEN total_amount END) * 100.0) / 100.0 + 0.0 AS avg_order_value,
+         min(order_datetime) AS first_order_datetime,
+         date_diff('day', min(order_datetime), max(order_datetime)) AS active_days_span,
+         count(*) FILTER (WHERE order_status = 'completed') > 1 AS is_repeat_customer
+  FROM order_transactions GROUP BY customer_id
+),
+t AS (
+  SELECT campaign_id, customer_id, platform, min(interaction_datetime) AS first_touch
+  FROM campaign_interactions WHERE is_new_customer GROUP BY ALL
+),
+g AS (
+  SELECT t.campaign_id, t.platform,
+         count(DISTINCT t.customer_id) AS new_customers_acquired,
+         round(sum(co.total_spend)::DOUBLE / count(co.total_spend) * 100.0) / 100.0 + 0.0 AS avg_customer_total_spend,
+         round(sum(co.avg_order_value::DECIMAL(18,4))::DOUBLE / count(co.avg_order_value) * 100.0) / 100.0 + 0.0 AS avg_order_value,
+         round(avg(co.completed_orders) * 100.0) / 100.0 + 0.0 AS avg_orders_per_customer,
+         count(*) FILTER (WHERE co.is_repeat_customer) AS repeat_customers,
+         round((count(*) FILTER (WHERE co.is_repeat_customer))::DOUBLE / count(*) * 10000.0) / 10000.0 + 0.0 AS repeat_rate,
+         round(avg(co.active_days_span) * 100.0) / 100.0 + 0.0 AS avg_active_days,
+         round(avg(date_diff('hour', t.first_touch, co.first_order_datetime)) * 100.0) / 100.0 + 0.0 AS avg_hours_to_first_purchase
+  FROM t LEFT JOIN co ON t.customer_id = co.customer_id
+  GROUP BY t.campaign_id, t.platform
+),
+cc AS (SELECT campaign_id, sum(ad_cost) AS cost FROM campaign_interactions GROUP BY campaign_id)
+SELECT g.campaign_id, c.campaign_name, c.campaign_type, c.channel, g.platform,
+       g.new_customers_acquired, g.avg_customer_total_spend, g.avg_order_value,
+       g.avg_orders_per_customer, g.repeat_customers, g.repeat_rate, g.avg_active_days,
+       g.avg_hours_to_first_purchase,
+       round(cc.cost::DOUBLE * 100.0) / 100.0 + 0.0 AS total_marketing_cost,
+       CASE WHEN g.new_customers_acquired > 0 THEN round(cc.cost::DOUBLE / g.new_customers_acquired * 100.0) / 100.0 + 0.0 END AS cac
+FROM g
+LEFT JOIN campaign_master c ON g.campaign_id = c.campaign_id
+LEFT JOIN cc ON g.campaign_id = cc.campaign_id
+ORDER BY g.campaign_id NULLS LAST, g.platform NULLS LAST
+)) END
+  UNION ALL
+  SELECT 'report_retargeting_performance', 'report', CASE WHEN (SELECT ok FROM gate) THEN 'written' ELSE 'skipped' END,
+         CASE WHEN (SELECT ok FROM gate) THEN (SELECT count(*) FROM (
+WITH u AS (
+  SELECT i.campaign_id, i.customer_id, i.is_new_customer,
+         min(i.interaction_datetime) AS first_touch,
+         count(*) FILTER (WHERE i.event_type = 'conversion') AS conversions,
+         sum(CASE WHEN i.event_type = 'conversion' THEN i.revenue ELSE 0 END) AS revenue,
+         sum(i.ad_cost) AS cost
+  FROM campaign_interactions i
+  WHERE i.campaign_id IN (SELECT campaign_id FROM campaign_master WHERE campaign_type = 'retargeting')
+  GROUP BY ALL
+),
+h AS (SELECT customer_id, max(order_datetime) AS last_order, count(*) AS order_count
+      FROM order_transactions GROUP BY customer_id),
+g AS (
+  SELECT u.campaign_id,
+         count(DISTINCT u.customer_id) AS targeted_customers,
+         count(DISTINCT CASE WHEN u.conversions > 0 THEN u.customer_id END) AS returned_customers,
+         sum(u.revenue) AS revenue,
+         sum(u.revenue)::DOUBLE / count(u.revenue) AS mean_revenue,
+         avg(date_diff('day', h.last_order, u.first_touch)) AS mean_days,
+         sum(u.cost) AS cost,
+         count(DISTINCT CASE WHEN NOT u.is_new_customer THEN u.customer_id END) AS existing_customers_targeted,
+         avg(h.order_count) AS mean_orders
+  FROM u LEFT JOIN h ON u.customer_id = h.customer_id
+  GROUP BY u.campaign_id
+)
+SELECT g.campaign_id, c.campaign_name, c.channel, c.targeting_strategy, c.objective,
+       g.targeted_customers, g.returned_customers,
+       CASE WHEN g.targeted_customers > 0 THEN round(g.returned_customers::DOUBLE / g.targeted_customers * 10000.0) / 10000.0 + 0.0 END AS return_rate,
+       round(g.revenue::DOUBLE * 100.0) / 100.0 + 0.0 AS total_spend_by_retargeted,
+       round(g.mean_revenue * 100.0) / 100.0 + 0.0 AS avg_spend_per_customer,
+       round(g.mean_days * 100.0) / 100.0 + 0.0 AS avg_days_since_last_order,
+       round(g.cost::DOUBLE * 100.0) / 100.0 + 0.0 AS total_retarget_cost,
+       CASE WHEN g.cost > 0 THEN round(g.revenue::DOUBLE / g.cost::DOUBLE * 10000.0) / 10000.0 + 0.0 END AS retarget_roas,
+       g.existing_customers_targeted,
+       round(g.mean_orders * 100.0) / 100.0 + 0.0 AS avg_historical_orders
+FROM g LEFT JOIN campaign_master c ON g.campaign_id = c.campaign_id
+ORDER BY g.campaign_id NULLS LAST
+)) END
+  UNION ALL
+  SELECT 'report_driver_performance', 'report', CASE WHEN (SELECT ok FROM gate) THEN 'written' ELSE 'skipped' END,
+         CASE WHEN (SELECT ok FROM gate) THEN (SELECT count(*) FROM (
+WITH dp AS (
+WITH m AS (
+  SELECT driver_id,
+         count(*) AS total_orders,
+         count(*) FILTER (WHERE order_status = 'completed') AS completed_orders,
+         count(*) FILTER (WHERE order_status = 'canceled') AS canceled_orders,
+         count(*) FILTER (WHERE order_status = 'failed') AS failed_orders,
+         avg(CASE WHEN order_status = 'completed' THEN date_diff('minute', pickup_datetime, delivery_datetime) END) AS mean_delivery,
+         avg(CASE WHEN order_status = 'completed' THEN date_diff('minute', order_datetime, delivery_datetime) END) AS mean_total,
+         count(*) FILTER (WHERE is_late_delivery) AS late_deliveries,
+         sum(CASE WHEN order_status = 'completed' THEN total_amount ELSE 0 END) AS revenue,
+         sum(CASE WHEN order_status = 'completed' THEN delivery_distance_km END)::DOUBLE
+           / count(CASE WHEN order_status = 'completed' THEN delivery_distance_km END) AS mean_distance
+  FROM order_transactions WHERE driver_id IS NOT NULL GROUP BY driver_id
+),
+per_order AS (
+  SELECT order_id,
+         min(CASE WHEN status = 'created' THEN status_datetime END) AS created_at,
+         min(CASE WHEN status = 'accepted' THEN status_datetime END) AS accepted_at
+  FROM order_status_logs GROUP BY order_id
+),
+a AS (
+  SELECT o.driver_id, count(*) AS with_logs, count(p.accepted_at) AS accepted,
+         avg(date_diff('minute', p.created_at, p.accepted_at)) AS mean_accept
+  FROM (SELECT DISTINCT order_id, driver_id FROM order_transactions) o
+  JOIN per_order p ON o.order_id = p.order_id
+  GROUP BY o.driver_id
+)
+SELECT d.driver_id, d.vehicle_type, d.region, d.active_status, d.driver_rating, d.bonus_tier,
+       m.total_orders AS total_orders_assigned, m.completed_orders, m.canceled_orders, m.failed_orders,
+       round(m.mean_delivery * 100.0) / 100.0 + 0.0 AS avg_delivery_time_min,
+       round(m.mean_total * 100.0) / 100.0 + 0.0 AS avg_total_time_min,
+       m.late_deliveries,
+       CASE WHEN m.completed_orders > 0 THEN round(m.late_deliveries::DOUBLE / m.completed_orders * 10000.0) / 10000.0 + 0.0 ELSE 0.0 END AS late_delivery_rate,
+       CASE WHEN m.total_orders > 0 THEN round(m.completed_orders::DOUBLE / m.total_orders * 10000.0) / 10000.0 + 0.0 ELSE 0.0 END AS completion_rate,
+       m.revenue::DECIMAL(28,2) AS total_revenue_delivered,
+       round(m.mean_distance * 100.0) / 100.0 + 0.0 AS avg_delivery_distance_km,
+       round(a.mean_accept * 100.0) / 100.0 + 0.0 AS avg_acceptance_time_min,
+       CASE WHEN a.with_logs > 0 THEN round(a.accepted::DOUBLE / a.with_logs * 10000.0) / 10000.0 + 0.0 ELSE 0.0 END AS acceptance_rate
+FROM drivers_master d
+LEFT JOIN m ON d.driver_id = m.driver_id
+LEFT JOIN a ON d.driver_id = a.driver_id
+
+),
+t AS (SELECT driver_id, count(*) AS complaints, avg(csat_score) AS mean_csat
+      FROM support_tickets WHERE driver_id IS NOT NULL GROUP BY driver_id)
+SELECT dp.driver_id, dp.vehicle_type, dp.region, dp.active_status, dp.driver_rating, dp.bonus_tier,
+       dp.total_orders_assigned, dp.completed_orders, dp.canceled_orders, dp.failed_orders,
+       dp.completion_rate, dp.acceptance_rate, dp.avg_acceptance_time_min, dp.avg_delivery_time_min,
+       dp.avg_total_time_min, dp.late_deliveries, dp.late_delivery_rate, dp.total_revenue_delivered,
+       dp.avg_delivery_distance_km,
+       coalesce(t.complaints, 0)::BIGINT AS total_complaints,
+       round(t.mean_csat * 100.0) / 100.0 + 0.0 AS avg_csat_score,
+       CASE WHEN dp.completed_orders > 0 THEN round(coalesce(t.complaints, 0)::DOUBLE / dp.completed_orders * 10000.0) / 10000.0 + 0.0 ELSE 0.0 END AS complaint_to_order_ratio
+FROM dp LEFT JOIN t ON dp.driver_id = t.driver_id
+ORDER BY dp.driver_id NULLS LAST
+)) END
+  UNION ALL
+  SELECT 'report_delivery_zone_heatmap', 'report', CASE WHEN (SELECT ok FROM gate) THEN 'written' ELSE 'skipped' END,
+         CASE WHEN (SELECT ok FROM gate) THEN (SELECT count(*) FROM (
+WITH z AS (
+  SELECT delivery_zone, date_trunc('month', order_datetime) AS order_month,
+         count(*) AS total_orders,
+         count(*) FILTER (WHERE order_status = 'completed') AS completed_orders,
+         count(*) FILTER (WHERE order_status = 'canceled') AS canceled_orders,
+         count(*) FILTER (WHERE order_status = 'failed') AS failed_orders,
+         avg(CASE WHEN order_status = 'completed' THEN date_diff('minute', pickup_datetime, delivery_datetime) END) AS mean_delivery,
+         avg(CASE WHEN order_status = 'completed' THEN date_diff('minute', order_datetime, delivery_datetime) END) AS mean_total,
+         count(*) FILTER (WHERE is_late_delivery) AS late_deliveries,
+         count(DISTINCT driver_id) AS active_drivers,
+         sum(CASE WHEN order_status = 'completed' THEN delivery_distance_km END)::DOUBLE
+           / count(CASE WHEN order_status = 'completed' THEN delivery_distance_km END) AS mean_distance,
+         sum(CASE WHEN order_status = 'completed' THEN total_amount END) AS revenue
+  FROM order_transactions GROUP BY ALL
+),
+r AS (SELECT region, count(*) AS registered FROM drivers_master GROUP BY region)
+SELECT z.delivery_zone, z.order_month, z.total_orders, z.completed_orders, z.canceled_orders,
+       z.failed_orders,
+       CASE WHEN z.total_orders > 0 THEN round(z.completed_orders::DOUBLE / z.total_orders * 10000.0) / 10000.0 + 0.0 ELSE 0.0 END AS completion_rate,
+       CASE WHEN z.total_orders > 0 THEN round(z.canceled_orders::DOUBLE / z.total_orders * 10000.0) / 10000.0 + 0.0 ELSE 0.0 END AS cancellation_rate,
+       round(z.mean_delivery * 100.0) / 100.0 + 0.0 AS avg_delivery_time_min,
+       round(z.mean_total * 100.0) / 100.0 + 0.0 AS avg_total_time_min,
+       z.late_deliveries,
+       CASE WHEN z.completed_orders > 0 THEN round(z.late_deliveries::DOUBLE / z.completed_orders * 10000.0) / 10000.0 + 0.0 ELSE 0.0 END AS late_delivery_rate,
+       z.active_drivers,
+       coalesce(r.registered, 0)::BIGINT AS total_registered_drivers,
+       CASE WHEN z.active_drivers > 0 THEN round(z.total_orders::DOUBLE / z.active_drivers * 100.0) / 100.0 + 0.0 END AS orders_per_driver,
+       round(z.mean_distance * 100.0) / 100.0 + 0.0 AS avg_delivery_distance_km,
+       coalesce(round(z.revenue::DOUBLE * 100.0) / 100.0 + 0.0, 0.0) AS total_revenue
+FROM z LEFT JOIN r ON z.delivery_zone = r.region
+ORDER BY z.delivery_zone NULLS LAST, z.order_month NULLS LAST
+)) END
+  UNION ALL
+  SELECT 'report_driver_incentive_impact', 'report', CASE WHEN (SELECT ok FROM gate) THEN 'written' ELSE 'skipped' END,
+         CASE WHEN (SELECT ok FROM gate) THEN (SELECT count(*) FROM (
+WITH dp AS (
+WITH m AS (
+  SELECT driver_id,
+         count(*) AS total_orders,
+         count(*) FILTER (WHERE order_status = 'completed') AS completed_orders,
+         count(*) FILTER (WHERE order_status = 'canceled') AS canceled_orders,
+         count(*) FILTER (WHERE order_status = 'failed') AS failed_orders,
+         avg(CASE WHEN order_status = 'completed' THEN date_diff('minute', pickup_datetime, delivery_datetime) END) AS mean_delivery,
+         avg(CASE WHEN order_status = 'completed' THEN date_diff('minute', order_datetime, delivery_datetime) END) AS mean_total,
+         count(*) FILTER (WHERE is_late_delivery) AS late_deliveries,
+         sum(CASE WHEN order_status = 'completed' THEN total_amount ELSE 0 END) AS revenue,
+         sum(CASE WHEN order_status = 'completed' THEN delivery_distance_km END)::DOUBLE
+           / count(CASE WHEN order_status = 'completed' THEN delivery_distance_km END) AS mean_distance
+  FROM order_transactions WHERE driver_id IS NOT NULL GROUP BY driver_id
+),
+per_order AS (
+  SELECT order_id,
+         min(CASE WHEN status = 'created' THEN status_datetime END) AS created_at,
+         min(CASE WHEN status = 'accepted' THEN status_datetime END) AS accepted_at
+  FROM order_status_logs GROUP BY order_id
+),
+a AS (
+  SELECT o.driver_id, count(*) AS with_logs, count(p.accepted_at) AS accepted,
+         avg(date_diff('minute', p.created_at, p.accepted_at)) AS mean_accept
+  FROM (SELECT DISTINCT order_id, driver_id FROM order_transactions) o
+  JOIN per_order p ON o.order_id = p.order_id
+  GROUP BY o.driver_id
+)
+SELECT d.driver_id, d.vehicle_type, d.region, d.active_status, d.driver_rating, d.bonus_tier,
+       m.total_orders AS total_orders_assigned, m.completed_orders, m.canceled_orders, m.failed_orders,
+       round(m.mean_delivery * 100.0) / 100.0 + 0.0 AS avg_delivery_time_min,
+       round(m.mean_total * 100.0) / 100.0 + 0.0 AS avg_total_time_min,
+       m.late_deliveries,
+       CASE WHEN m.completed_orders > 0 THEN round(m.late_deliveries::DOUBLE / m.completed_orders * 10000.0) / 10000.0 + 0.0 ELSE 0.0 END AS late_delivery_rate,
+       CASE WHEN m.total_orders > 0 THEN round(m.completed_orders::DOUBLE / m.total_orders * 10000.0) / 10000.0 + 0.0 ELSE 0.0 END AS completion_rate,
+       m.revenue::DECIMAL(28,2) AS total_revenue_delivered,
+       round(m.mean_distance * 100.0) / 100.0 + 0.0 AS avg_delivery_distance_km,
+       round(a.mean_accept * 100.0) / 100.0 + 0.0 AS avg_acceptance_time_min,
+       CASE WHEN a.with_logs > 0 THEN round(a.accepted::DOUBLE / a.with_logs * 10000.0) / 10000.0 + 0.0 ELSE 0.0 END AS acceptance_rate
+FROM drivers_master d
+LEFT JOIN m ON d.driver_id = m.driver_id
+LEFT JOIN a ON d.driver_id = a.driver_id
+
+),
+s AS (
+  SELECT incentive_program, region,
+         count(DISTINCT driver_id) AS participating_drivers,
+         count(*) AS total_incentive_records,
+         count(*) FILTER (WHERE bonus_qualified) AS qualified_count,
+         round((count(*) FILTER (WHERE bonus_qualified))::DOUBLE / count(*) * 10000.0) / 10000.0 + 0.0 AS qualification_rate,
+         round(sum(CASE WHEN bonus_qualified THEN bonus_amount ELSE 0 END)::DOUBLE * 100.0) / 100.0 + 0.0 AS total_bonus_paid,
+         round(sum(bonus_amount)::DOUBLE / count(bonus_amount) * 100.0) / 100.0 + 0.0 AS avg_bonus_amount,
+         round(avg(delivery_target) * 100.0) / 100.0 + 0.0 AS avg_delivery_target,
+         round(avg(actual_deliveries) * 100.0) / 100.0 + 0.0 AS avg_actual_deliveries,
+         round(sum(CASE WHEN delivery_target <> 0 THEN round(actual_deliveries::DOUBLE / delivery_target * 1e9)::BIGINT END)::DOUBLE
+               / (count(CASE WHEN delivery_target <> 0 THEN 1 END) * 1e9) * 10000.0) / 10000.0 + 0.0 AS avg_target_achievement_rate
+  FROM driver_incentive_logs GROUP BY incentive_program, region
+),
+m AS (
+  SELECT di.incentive_program, di.region,
+         round(sum(dp.avg_delivery_time_min::DECIMAL(18,4))::DOUBLE / count(dp.avg_delivery_time_min) * 100.0) / 100.0 + 0.0 AS avg_driver_delivery_time,
+         round(sum(dp.completion_rate::DECIMAL(18,4))::DOUBLE / count(dp.completion_rate) * 10000.0) / 10000.0 + 0.0 AS avg_driver_completion_rate,
+         round(sum(dp.acceptance_rate::DECIMAL(18,4))::DOUBLE / count(dp.acceptance_rate) * 10000.0) / 10000.0 + 0.0 AS avg_driver_acceptance_rate,
+         round(sum(dp.late_delivery_rate::DECIMAL(18,4))::DOUBLE / count(dp.late_delivery_rate) * 10000.0) / 10000.0 + 0.0 AS avg_driver_late_rate,
+         round(sum(dp.total_revenue_delivered)::DOUBLE * 100.0) / 100.0 + 0.0 AS total_revenue_by_participants
+  FROM driver_incentive_logs di LEFT JOIN dp ON di.driver_id = dp.driver_id
+  GROUP BY di.incentive_program, di.region
+)
+SELECT s.incentive_program, s.region, s.participating_drivers, s.total_incentive_records,
+       s.qualified_count, s.qualification_rate, s.total_bonus_paid, s.avg_bonus_amount,
+       s.avg_delivery_target, s.avg_actual_deliveries, s.avg_target_achievement_rate,
+       m.avg_driver_delivery_time, m.avg_driver_completion_rate, m.avg_driver_acceptance_rate,
+       m.avg_driver_late_rate, m.total_revenue_by_participants,
+       CASE WHEN s.total_bonus_paid > 0 THEN round(m.total_revenue_by_participants / s.total_bonus_paid * 10000.0) / 10000.0 + 0.0 END AS revenue_to_bonus_ratio
+FROM s LEFT JOIN m ON s.incentive_program = m.incentive_program AND s.region = m.region
+ORDER BY s.incentive_program NULLS LAST, s.region NULLS LAST
+)) END
+  UNION ALL
+  SELECT 'report_complaint_summary', 'report', CASE WHEN (SELECT ok FROM gate) THEN 'written' ELSE 'skipped' END,
+         CASE WHEN (SELECT ok FROM gate) THEN (SELECT count(*) FROM (
+WITH ti AS (
+  SELECT t.*, date_trunc('month', t.opened_datetime) AS opened_month,
+         date_diff('minute', t.opened_datetime, t.resolved_datetime) AS resolution_time_min
+  FROM support_tickets t LEFT JOIN (SELECT order_id FROM order_transactions) o ON t.order_id = o.order_id
+)
+SELECT opened_month AS report_month, issue_type, issue_sub_type,
+       count(*) AS total_tickets,
+       count(*) FILTER (WHERE status = 'resolved') AS resolved_tickets,
+       count(*) FILTER (WHERE status <> 'resolved') AS unresolved_tickets,
+       round(avg(resolution_time_min) * 100.0) / 100.0 + 0.0 AS avg_resolution_time_min,
+       min(resolution_time_min) AS min_resolution_time_min,
+       max(resolution_time_min) AS max_resolution_time_min,
+       sum(compensation_amount)::DECIMAL(28,2) AS total_compensation,
+       round(sum(compensation_amount)::DOUBLE / count(compensation_amount) * 100.0) / 100.0 + 0.0 AS avg_compensation,
+       round(avg(csat_score) * 100.0) / 100.0 + 0.0 AS avg_csat_score,
+       count(DISTINCT customer_id) AS unique_customers,
+       count(DISTINCT driver_id) AS unique_drivers_involved,
+       count(DISTINCT restaurant_id) AS unique_restaurants_involved
+FROM ti GROUP BY ALL
+ORDER BY report_month NULLS LAST, issue_type NULLS LAST, issue_sub_type NULLS LAST
+)) END
+  UNION ALL
+  SELECT 'report_driver_complaints', 'report', CASE WHEN (SELECT ok FROM gate) THEN 'written' ELSE 'skipped' END,
+         CASE WHEN (SELECT ok FROM gate) THEN (SELECT count(*) FROM (
+WITH ti AS (
+  SELECT t.*, date_trunc('month', t.opened_datetime) AS opened_month,
+         date_diff('minute', t.opened_datetime, t.resolved_datetime) AS resolution_time_min
+  FROM support_tickets t LEFT JOIN (SELECT order_id FROM order_transactions) o ON t.order_id = o.order_id
+),
+g AS (
+  SELECT driver_id, count(*) AS total_complaints,
+         count(*) FILTER (WHERE issue_type = 'rider') AS rider_complaints,
+         count(*) FILTER (WHERE issue_type = 'delivery') AS delivery_complaints,
+         count(*) FILTER (WHERE issue_sub_type = 'rude') AS rude_complaints,
+         count(*) FILTER (WHERE issue_sub_type = 'no_mask') AS no_mask_complaints,
+         count(*) FILTER (WHERE issue_sub_type = 'late') AS late_complaints,
+         count(*) FILTER (WHERE issue_sub_type = 'not_delivered') AS not_delivered_complaints,
+         round(avg(resolution_time_min) * 100.0) / 100.0 + 0.0 AS avg_resolution_time_min,
+         round(avg(csat_score) * 100.0) / 100.0 + 0.0 AS avg_csat_after_complaint,
+         sum(compensation_amount)::DECIMAL(28,2) AS total_compensation
+  FROM ti WHERE driver_id IS NOT NULL GROUP BY driver_id
+),
+o AS (SELECT driver_id, count(*) AS total_orders FROM order_transactions WHERE driver_id IS NOT NULL GROUP BY driver_id)
+SELECT g.driver_id, d.vehicle_type, d.region, d.driver_rating, d.active_status,
+       g.total_complaints, g.rider_complaints, g.delivery_complaints, g.rude_complaints,
+       g.no_mask_complaints, g.late_complaints, g.not_delivered_complaints,
+       g.avg_resolution_time_min, g.avg_csat_after_complaint, g.total_compensation, o.total_orders,
+       CASE WHEN o.total_orders > 0 THEN round(g.total_complaints::DOUBLE / o.total_orders * 10000.0) / 10000.0 + 0.0 ELSE 0.0 END AS complaint_to_order_ratio
+FROM g LEFT JOIN drivers_master d ON g.driver_id = d.driver_id
+LEFT JOIN o ON g.driver_id = o.driver_id
+ORDER BY g.total_complaints DESC, g.driver_id
+)) END
+  UNION ALL
+  SELECT 'report_restaurant_quality', 'report', CASE WHEN (SELECT ok FROM gate) THEN 'written' ELSE 'skipped' END,
+         CASE WHEN (SELECT ok FROM gate) THEN (SELECT count(*) FROM (
+WITH ti AS (
+  SELECT t.*, date_trunc('month', t.opened_datetime) AS opened_month,
+         date_diff('minute', t.opened_datetime, t.resolved_datetime) AS resolution_time_min
+  FROM support_tickets t LEFT JOIN (SELECT order_id FROM order_transactions) o ON t.order_id = o.order_id
+),
+g AS (
+  SELECT restaurant_id, count(*) AS total_complaints,
+         count(*) FILTER (WHERE issue_type = 'food') AS food_complaints,
+         count(*) FILTER (WHERE issue_sub_type = 'wrong_item') AS wrong_item_complaints,
+         count(*) FILTER (WHERE issue_sub_type = 'cold') AS cold_food_complaints,
+         count(*) FILTER (WHERE issue_type = 'payment') AS payment_complaints,
+         round(avg(resolution_time_min) * 100.0) / 100.0 + 0.0 AS avg_resolution_time_min,
+         round(avg(csat_score) * 100.0) / 100.0 + 0.0 AS avg_csat_score,
+         sum(compensation_amount)::DECIMAL(28,2) AS total_compensation,
+         round(sum(compensation_amount)::DOUBLE / count(compensation_amount) * 100.0) / 100.0 + 0.0 AS avg_compensation,
+         count(DISTINCT customer_id) AS unique_affected_customers
+  FROM ti WHERE restaurant_id IS NOT NULL GROUP BY restaurant_id
+),
+o AS (SELECT restaurant_id, count(*) AS total_orders FROM order_transactions WHERE restaurant_id IS NOT NULL GROUP BY restaurant_id),
+x AS (
+  SELECT t.restaurant_id, count(DISTINCT t.customer_id) AS reordered
+  FROM support_tickets t
+  WHERE t.restaurant_id IS NOT NULL AND EXISTS (
+    SELECT 1 FROM order_transactions o
+    WHERE o.customer_id = t.customer_id AND o.restaurant_id = t.restaurant_id
+      AND o.order_datetime > t.opened_datetime)
+  GROUP BY t.restaurant_id
+)
+SELECT g.restaurant_id, r.name AS restaurant_name, r.category AS restaurant_category, r.city,
+       r.average_rating, g.total_complaints, g.food_complaints, g.wrong_item_complaints,
+       g.cold_food_complaints, g.payment_complaints, g.avg_resolution_time_min, g.avg_csat_score,
+       g.total_compensation, g.avg_compensation, g.unique_affected_customers, o.total_orders,
+       CASE WHEN o.total_orders > 0 THEN round(g.total_complaints::DOUBLE / o.total_orders * 10000.0) / 10000.0 + 0.0 ELSE 0.0 END AS complaint_to_order_ratio,
+       g.unique_affected_customers AS customers_with_complaints,
+       coalesce(x.reordered, 0)::BIGINT AS customers_reordered_after_complaint,
+       CASE WHEN g.unique_affected_customers > 0 THEN round(coalesce(x.reordered, 0)::DOUBLE / g.unique_affected_customers * 10000.0) / 10000.0 + 0.0 ELSE 0.0 END AS repeat_after_complaint_rate
+FROM g LEFT JOIN restaurants_master r ON g.restaurant_id = r.restaurant_id
+LEFT JOIN o ON g.restaurant_id = o.restaurant_id
+LEFT JOIN x ON g.restaurant_id = x.restaurant_id
+ORDER BY g.total_complaints DESC, g.restaurant_id
+)) END
+)
