@@ -208,11 +208,8 @@ def source_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
         check_source_schema(spark, source_dir, name)
     sources = Sources(spark, source_dir, validate=False)
     frames = {name: sources.table(name) for name in SOURCE_NAMES}
-    store = store_for(spark, source_dir)
-    rows = []
-    for name, df in frames.items():
-        commit = store.write(df, f"raw_{name}")
-        rows.append((name, commit.row_count, len(df.columns)))
+    commits = store_for(spark, source_dir).write_all({f"raw_{n}": df for n, df in frames.items()})
+    rows = [(n, commits[f"raw_{n}"].row_count, len(df.columns)) for n, df in frames.items()]
     return spark.createDataFrame(rows, SOURCE_COUNT_SCHEMA)
 
 
@@ -226,13 +223,14 @@ def source_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     (every removed copy) and returns the row counts per source.
     """
     sources = Sources(spark, source_dir)
-    store = store_for(spark, source_dir)
-    rows = []
+    tables = {}
     for name, key in EVENT_SOURCE_KEYS.items():
         kept, copies = quality.split_copies(sources.table(name), key)
-        kept_commit = store.write(kept, f"dedup_{name}")
-        copies_commit = store.write(copies, f"quarantine_copies_{name}")
-        rows_out, removed = kept_commit.row_count, copies_commit.row_count
+        tables[f"dedup_{name}"], tables[f"quarantine_copies_{name}"] = kept, copies
+    commits = store_for(spark, source_dir).write_all(tables)
+    rows = []
+    for name in EVENT_SOURCE_KEYS:
+        rows_out, removed = commits[f"dedup_{name}"].row_count, commits[f"quarantine_copies_{name}"].row_count
         rows.append((name, rows_out + removed, rows_out, removed))
     return spark.createDataFrame(rows, DEDUP_SCHEMA)
 
@@ -245,11 +243,10 @@ def orphan_key_report(spark: SparkSession, source_dir: str) -> DataFrame:
     with its NULL rows, orphan rows and distinct orphan keys.
     """
     sources = Sources(spark, source_dir)
-    store = store_for(spark, source_dir)
-    parts = []
+    quarantine, parts = {}, []
     for child, column, parent, parent_column in quality.RELATIONS:
         c, p = sources.table(child), sources.table(parent)
-        store.write(quality.orphan_rows(c, column, p, parent_column), f"quarantine_orphans_{child}_{column}")
+        quarantine[f"quarantine_orphans_{child}_{column}"] = quality.orphan_rows(c, column, p, parent_column)
         parts.append(
             quality.orphan_summary(c, column, p, parent_column).select(
                 F.lit(child).alias("child_table"),
@@ -260,6 +257,7 @@ def orphan_key_report(spark: SparkSession, source_dir: str) -> DataFrame:
                 "orphan_keys",
             )
         )
+    store_for(spark, source_dir).write_all(quarantine)
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
@@ -276,8 +274,7 @@ def time_order_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     sources = Sources(spark, source_dir)
     store = store_for(spark, source_dir)
     frames = {s: sources.table(s) for s in {r[1] for r in quality.TIME_RULES}}
-    for name, df in sorted(frames.items()):
-        store.write(quality.rows_passing_time_rules(name, df), f"time_checked_{name}")
+    store.write_all({f"time_checked_{n}": quality.rows_passing_time_rules(n, df) for n, df in frames.items()})
     return store.replace(quality.time_order_violations(frames), "quarantine_time_order")
 
 

@@ -23,7 +23,7 @@ from pyspark.errors import AnalysisException
 from ..operators.quality import staging_key_checks
 from ..sources import Sources, TableStore
 from ..sources.tables import new_version
-from .models import MODEL_BY_NAME, MODELS, STAGING, build_model
+from .models import INTERMEDIATE, MODEL_BY_NAME, MODELS, REPORT, STAGING, build_model
 
 STATUS_SCHEMA = "table_name STRING, layer STRING, status STRING, row_count BIGINT"
 RUN_SCHEMA = "run_id STRING, phase STRING, gate BOOLEAN, at_ms BIGINT"
@@ -70,12 +70,12 @@ def _run_models(
     def stored(name: str) -> DataFrame:
         return store.read_version(name, versions[name])
 
-    for model in MODELS:
-        if model.layer != STAGING or model.name in versions:
-            continue
-        df = build_model(model.name, {s: sources.table(s) for s in model.inputs})
-        commit = store.write(df, model.name, run_id)
-        versions[model.name], counts[model.name] = commit.version, commit.row_count
+    def build_wave(layer: str, inputs_of) -> None:
+        todo = {m.name: build_model(m.name, inputs_of(m)) for m in MODELS if m.layer == layer and m.name not in versions}
+        for name, commit in store.write_all(todo, run_id).items():
+            versions[name], counts[name] = commit.version, commit.row_count
+
+    build_wave(STAGING, lambda m: {s: sources.table(s) for s in m.inputs})
 
     staging_tables = {m.name: stored(m.name) for m in MODELS if m.layer == STAGING}
     checks = staging_key_checks(staging_tables)
@@ -83,12 +83,11 @@ def _run_models(
     blocked = gate and failed > 0
 
     if not blocked:
-        for model in MODELS:
-            if model.layer == STAGING or model.name in versions:
-                continue
-            df = build_model(model.name, {i: stored(i) for i in model.inputs})
-            commit = store.write(df, model.name, run_id)
-            versions[model.name], counts[model.name] = commit.version, commit.row_count
+        # Intermediate models read only staging tables and reports read only
+        # staging and intermediate tables, so each layer is one wave of
+        # independent writes.
+        build_wave(INTERMEDIATE, lambda m: {i: stored(i) for i in m.inputs})
+        build_wave(REPORT, lambda m: {i: stored(i) for i in m.inputs})
 
     rows = []
     for model in MODELS:

@@ -17,6 +17,7 @@ import hashlib
 import os
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -101,6 +102,20 @@ class TableStore:
         )
         return commit
 
+    def write_all(self, tables: dict[str, DataFrame], run_id: str | None = None, parallelism: int = 8) -> dict[str, Commit]:
+        """Write independent tables concurrently; returns each table's commit.
+
+        Each write is its own Spark job; submitting them from several threads
+        lets the scheduler run small jobs side by side instead of one after
+        another.  If any write fails the error is raised after all finish;
+        the tables that did commit stay committed.
+        """
+        if not tables:
+            return {}
+        with ThreadPoolExecutor(max_workers=min(parallelism, len(tables))) as pool:
+            futures = {name: pool.submit(self.write, df, name, run_id) for name, df in tables.items()}
+            return {name: f.result() for name, f in futures.items()}
+
     def replace(self, df: DataFrame, name: str, run_id: str | None = None) -> DataFrame:
         """Replace ``name`` with ``df`` in full and return the table read back."""
         commit = self.write(df, name, run_id)
