@@ -7,6 +7,8 @@ upserts the changed result rows into its table after every micro-batch.
 
 from __future__ import annotations
 
+import hashlib
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -225,6 +227,10 @@ def stuck_order_alerts(verdicts: DataFrame) -> DataFrame:
     )
 
 
+# Bump when a view's state layout changes, so it starts from a fresh checkpoint.
+STATE_VERSION = 1
+
+
 class LiveJobs:
     """Runs the live jobs of one warehouse, each with its own checkpoint."""
 
@@ -232,12 +238,23 @@ class LiveJobs:
         self.spark = spark
         self.store = store
         self.max_files = max_files_per_trigger
+        if spark.sparkContext.getCheckpointDir() is None:
+            # Micro-batches are checkpointed before merging; use the warehouse
+            # folder when the session names no checkpoint folder.
+            spark.sparkContext.setCheckpointDir(f"{store.root}/_checkpoints")
 
-    def checkpoint(self, name: str) -> str:
-        return f"{self.store.root}/_streams/{name}"
+    def checkpoint(self, name: str, stream: DataFrame | None = None) -> str:
+        """Checkpoint folder of a view, keyed by the layout of its output.
+
+        A view whose output columns change starts from a new checkpoint instead
+        of failing on incompatible state.
+        """
+        layout = stream.schema.simpleString() if stream is not None else ""
+        tag = hashlib.sha1(f"{STATE_VERSION}:{layout}".encode()).hexdigest()[:8]
+        return f"{self.store.root}/_streams/{name}_{tag}"
 
     def _run(self, name: str, stream: DataFrame, keys: list[str]) -> DataFrame:
-        run_upserting(self.spark, stream, self.store, name, keys, self.checkpoint(name))
+        run_upserting(self.spark, stream, self.store, name, keys, self.checkpoint(name, stream))
         return read_result(self.spark, self.store, name, stream.schema)
 
     def order_status(self, logs_path: str) -> DataFrame:
@@ -302,7 +319,7 @@ class LiveJobs:
             deduped.drop(EVENT)
             .writeStream.format("parquet")
             .outputMode("append")
-            .option("checkpointLocation", self.checkpoint(name))
+            .option("checkpointLocation", self.checkpoint(name, deduped))
             .trigger(availableNow=True)
             .start(path)
         )
