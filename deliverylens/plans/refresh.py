@@ -32,9 +32,12 @@ CHECKS_TABLE = "staging_key_checks"
 
 def _mark_run(store: TableStore, run_id: str, phase: str, gate: bool) -> None:
     """Record that a run started or finished (one small JSON file per event)."""
-    store.spark.createDataFrame(
-        [(run_id, phase, gate, int(time.time() * 1000))], RUN_SCHEMA
-    ).coalesce(1).write.mode("errorifexists").json(f"{store.root}/_runs/{run_id}_{phase}")
+    store.spark.range(1, numPartitions=1).select(
+        F.lit(run_id).alias("run_id"),
+        F.lit(phase).alias("phase"),
+        F.lit(gate).alias("gate"),
+        F.lit(int(time.time() * 1000)).cast("long").alias("at_ms"),
+    ).write.mode("errorifexists").json(f"{store.root}/_runs/{run_id}_{phase}")
 
 
 def unfinished_run(store: TableStore) -> tuple[str, bool] | None:

@@ -94,12 +94,14 @@ class TableStore:
         counted.write.mode("errorifexists").parquet(self.data_path(name, version))
         rows = int(observation.get["rows"])
         commit = Commit(name, version, rows, run_id)
-        record = self.spark.createDataFrame(
-            [(name, version, rows, run_id, int(time.time() * 1000))], COMMIT_SCHEMA
-        )
-        record.coalesce(1).write.mode("errorifexists").json(
-            f"{self.table_path(name)}/_commits/{version}"
+        record = self.spark.range(1, numPartitions=1).select(
+            F.lit(name).alias("table_name"),
+            F.lit(version).alias("version"),
+            F.lit(rows).cast("long").alias("row_count"),
+            F.lit(run_id).cast("string").alias("run_id"),
+            F.lit(int(time.time() * 1000)).cast("long").alias("committed_at_ms"),
         )
+        record.write.mode("errorifexists").json(f"{self.table_path(name)}/_commits/{version}")
         return commit
 
     def write_all(self, tables: dict[str, DataFrame], run_id: str | None = None, parallelism: int = 8) -> dict[str, Commit]:
