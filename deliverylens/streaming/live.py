@@ -243,19 +243,24 @@ class LiveJobs:
             # folder when the session names no checkpoint folder.
             spark.sparkContext.setCheckpointDir(f"{store.root}/_checkpoints")
 
-    def checkpoint(self, name: str, stream: DataFrame | None = None) -> str:
-        """Checkpoint folder of a view, keyed by the layout of its output.
+    @staticmethod
+    def tagged(name: str, stream: DataFrame) -> str:
+        """A view's name keyed by the layout of its output.
 
-        A view whose output columns change starts from a new checkpoint instead
-        of failing on incompatible state.
+        The checkpoint and the result table of a view whose output columns
+        change get new names, so the view starts afresh instead of failing on
+        incompatible state or merging into a table of another layout.
         """
-        layout = stream.schema.simpleString() if stream is not None else ""
-        tag = hashlib.sha1(f"{STATE_VERSION}:{layout}".encode()).hexdigest()[:8]
-        return f"{self.store.root}/_streams/{name}_{tag}"
+        tag = hashlib.sha1(f"{STATE_VERSION}:{stream.schema.simpleString()}".encode()).hexdigest()[:8]
+        return f"{name}_{tag}"
+
+    def checkpoint(self, tagged_name: str) -> str:
+        return f"{self.store.root}/_streams/{tagged_name}"
 
     def _run(self, name: str, stream: DataFrame, keys: list[str]) -> DataFrame:
-        run_upserting(self.spark, stream, self.store, name, keys, self.checkpoint(name, stream))
-        return read_result(self.spark, self.store, name, stream.schema)
+        table = self.tagged(name, stream)
+        run_upserting(self.spark, stream, self.store, table, keys, self.checkpoint(table))
+        return read_result(self.spark, self.store, table, stream.schema)
 
     def order_status(self, logs_path: str) -> DataFrame:
         stream = order_status_updates(read_stream(self.spark, logs_path, "order_status_logs", self.max_files))
@@ -311,15 +316,15 @@ class LiveJobs:
         The file sink's commit log makes the append exactly-once across
         restarts; readers of the folder see only committed files.
         """
-        name = "live_interaction_dedup"
-        path = f"{self.store.root}/{name}"
         stream = read_stream(self.spark, interactions_path, "campaign_interactions", self.max_files)
         deduped = with_event_time(stream, "interaction_datetime").dropDuplicates(["interaction_id", EVENT])
+        name = self.tagged("live_interaction_dedup", deduped)
+        path = f"{self.store.root}/{name}"
         query = (
             deduped.drop(EVENT)
             .writeStream.format("parquet")
             .outputMode("append")
-            .option("checkpointLocation", self.checkpoint(name, deduped))
+            .option("checkpointLocation", self.checkpoint(name))
             .trigger(availableNow=True)
             .start(path)
         )
