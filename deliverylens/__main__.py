@@ -1,11 +1,12 @@
-"""Command line: run a refresh or a single job with ``spark-submit``.
+"""Command line: run a refresh or a single job.
 
-    spark-submit -m deliverylens refresh /data/raw [--warehouse PATH] [--no-gate]
-    spark-submit -m deliverylens resume /data/raw [--warehouse PATH]
-    spark-submit -m deliverylens job report_delivery_zone_heatmap /data/raw
+    python -m deliverylens refresh /data/raw [--warehouse PATH] [--no-gate]
+    python -m deliverylens resume /data/raw [--warehouse PATH]
+    python -m deliverylens job report_delivery_zone_heatmap /data/raw
 
 ``job`` runs any job of :mod:`deliverylens.plans.jobs` by name and prints the
-first rows of its result.  The session's settings come from ``spark-submit``.
+first rows of its result.  The session's settings come from
+``spark-defaults.conf`` or ``PYSPARK_SUBMIT_ARGS``.
 """
 
 from __future__ import annotations
