@@ -50,24 +50,74 @@ def _window_columns(window: str = "_w") -> list:
     ]
 
 
+def _ntz_of_ms(c: str):
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.when(F.col(c).isNotNull(), F.timestamp_add("MILLISECOND", F.col(c), epoch))
+
+
+ORDER_STATUS_STATE_SCHEMA = "at_ms LONG, log_id LONG, status STRING, first_ms LONG, log_ids ARRAY<LONG>"
+ORDER_STATUS_OUTPUT_SCHEMA = "order_id LONG, current_status STRING, at_ms LONG, first_ms LONG, log_rows LONG"
+
+
+def _track_status(key, batches, state):
+    """Per-order state: the latest log (time, log ID, status), first time and log IDs seen.
+
+    Log IDs are kept per order (a handful per order), which removes exact
+    repeats without a separate deduplication state.  The event-time timer is
+    set to the order's latest log time; once the watermark, which trails the
+    newest event by more than the allowed lateness, passes it, no further log
+    of the order can arrive and its state is dropped.  Its last emitted row
+    stays in the result table.
+    """
+    (order_id,) = key
+    if state.hasTimedOut:
+        state.remove()
+        return
+    if state.exists:
+        at, log_id, status, first, seen = state.get
+        seen = set(seen)
+    else:
+        at, log_id, status, first, seen = None, None, None, None, set()
+    for pdf in batches:
+        fresh = pdf[~pdf["log_id"].isin(seen)].drop_duplicates("log_id")
+        if fresh.empty:
+            continue
+        seen.update(int(x) for x in fresh["log_id"])
+        top = fresh.sort_values(["ts_ms", "log_id"]).iloc[-1]
+        if at is None or (int(top["ts_ms"]), int(top["log_id"])) > (at, log_id):
+            at, log_id, status = int(top["ts_ms"]), int(top["log_id"]), top["status"]
+        lo = int(fresh["ts_ms"].min())
+        first = lo if first is None else min(first, lo)
+    state.update((at, log_id, status, first, sorted(seen)))
+    state.setTimeoutTimestamp(max(at, state.getCurrentWatermarkMs() + 1))
+    yield pd.DataFrame(
+        {"order_id": [order_id], "current_status": [status], "at_ms": [at], "first_ms": [first], "log_rows": [len(seen)]}
+    )
+
+
 def order_status_updates(logs: DataFrame) -> DataFrame:
     """Current status per order, maintained from the status-log stream.
 
-    The latest log wins, ties going to the larger log ID; exact repeats are
-    removed first, so each log counts once.  The per-order state holds one
-    small row per order and should use the RocksDB state store at scale.
+    The latest log wins, ties going to the larger log ID; repeated logs count
+    once.  State is kept only while an order can still receive logs (see
+    :func:`_track_status`), so it is bounded by the orders active within the
+    allowed lateness rather than by all orders ever seen.
     """
-    deduped = with_event_time(logs, "status_datetime").dropDuplicates(["log_id", EVENT])
-    agg = deduped.groupBy("order_id").agg(
-        F.max(F.struct("status_datetime", "log_id", "status")).alias("_latest"),
-        F.min("status_datetime").alias("first_seen"),
-        F.count(F.lit(1)).alias("log_rows"),
+    timed = with_event_time(logs.where(F.col("status_datetime").isNotNull()), "status_datetime").select(
+        "order_id", "log_id", "status", (micros_of(F.col("status_datetime")) / 1000).cast("long").alias("ts_ms"), EVENT
     )
-    return agg.select(
+    tracked = timed.groupBy("order_id").applyInPandasWithState(
+        _track_status,
+        outputStructType=ORDER_STATUS_OUTPUT_SCHEMA,
+        stateStructType=ORDER_STATUS_STATE_SCHEMA,
+        outputMode="update",
+        timeoutConf=GroupStateTimeout.EventTimeTimeout,
+    )
+    return tracked.select(
         "order_id",
-        F.col("_latest.status").alias("current_status"),
-        F.col("_latest.status_datetime").alias("status_at"),
-        "first_seen",
+        "current_status",
+        _ntz_of_ms("at_ms").alias("status_at"),
+        _ntz_of_ms("first_ms").alias("first_seen"),
         "log_rows",
     )
 
@@ -212,11 +262,6 @@ def stuck_order_updates(logs: DataFrame) -> DataFrame:
     )
 
 
-def _ntz_of_ms(c: str):
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.when(F.col(c).isNotNull(), F.timestamp_add("MILLISECOND", F.col(c), epoch))
-
-
 def stuck_order_alerts(verdicts: DataFrame) -> DataFrame:
     """Alert rows from the maintained verdict table."""
     return verdicts.where(F.col("alert")).select(
