@@ -135,35 +135,34 @@ def report_driver_complaints(
     )
 
 
-def reorders_after_complaint(stg_support_tickets: DataFrame, stg_orders: DataFrame) -> DataFrame:
-    """Per restaurant: distinct complainants who ordered there again after a ticket.
+def latest_orders(stg_orders: DataFrame) -> DataFrame:
+    """Latest order time (any status) per (customer, restaurant).
 
-    Orders are reduced to the latest order time per (customer, restaurant)
-    before meeting the tickets, which answers "is there any order strictly
-    after this ticket was opened" with one equi-join instead of a correlated
-    subquery over every order.  The reorder may have any status.
+    Reducing orders to this pair-level maximum answers "is there any order
+    strictly after this ticket was opened" with one equi-join instead of a
+    correlated subquery over every order; the maximum is partially aggregated,
+    so a customer's many reorders collapse before the shuffle.
     """
-    latest = (
+    return (
         stg_orders.where(F.col("customer_id").isNotNull() & F.col("restaurant_id").isNotNull())
         .groupBy("customer_id", "restaurant_id")
-        .agg(F.max("order_datetime").alias("latest_order"))
-    )
-    tickets = stg_support_tickets.where(
-        F.col("restaurant_id").isNotNull() & F.col("customer_id").isNotNull()
-    ).select("restaurant_id", "customer_id", "opened_datetime")
-    flagged = tickets.join(latest, ["customer_id", "restaurant_id"], "inner").where(
-        F.col("latest_order") > F.col("opened_datetime")
-    )
-    return flagged.groupBy("restaurant_id").agg(
-        F.count_distinct("customer_id").alias("customers_reordered_after_complaint")
+        .agg(F.max("order_datetime").alias("_latest_order"))
     )
 
 
 def report_restaurant_quality(
     int_ticket_enriched: DataFrame, stg_restaurants: DataFrame, stg_orders: DataFrame
 ) -> DataFrame:
-    """Complaint mix, compensation, complaint rate and reordering per restaurant on tickets."""
-    t = int_ticket_enriched.where(F.col("restaurant_id").isNotNull())
+    """Complaint mix, compensation, complaint rate and reordering per restaurant on tickets.
+
+    A complainant counts as reordering when they have an order at the
+    restaurant, of any status and with no time limit, strictly after one of
+    their tickets there was opened.
+    """
+    t = int_ticket_enriched.where(F.col("restaurant_id").isNotNull()).join(
+        latest_orders(stg_orders), ["customer_id", "restaurant_id"], "left"
+    )
+    reordered_after = F.col("_latest_order") > F.col("opened_datetime")
     grouped = t.groupBy("restaurant_id").agg(
         F.count(F.lit(1)).alias("total_complaints"),
         count_where(t.issue_type == "food").alias("food_complaints"),
@@ -175,18 +174,16 @@ def report_restaurant_quality(
         F.sum("compensation_amount").cast("decimal(28,2)").alias("total_compensation"),
         r2(exact_mean(t.compensation_amount)).alias("avg_compensation"),
         F.count_distinct("customer_id").alias("unique_affected_customers"),
+        F.count_distinct(F.when(reordered_after, F.col("customer_id"))).alias("_reordered"),
     ).alias("g")
     restaurants = stg_restaurants.select(
         "restaurant_id", "restaurant_name", F.col("category").alias("restaurant_category"), "city", "average_rating"
     ).alias("r")
     orders = orders_per(stg_orders, "restaurant_id").alias("o")
-    tickets = int_ticket_enriched.select("ticket_id", "restaurant_id", "customer_id", "opened_datetime")
-    reorders = reorders_after_complaint(tickets, stg_orders).alias("x")
-    reordered = F.coalesce(F.col("x.customers_reordered_after_complaint"), F.lit(0)).cast("long")
+    reordered = F.col("g._reordered")
     return (
         grouped.join(restaurants, F.col("g.restaurant_id") == F.col("r.restaurant_id"), "left")
         .join(orders, F.col("g.restaurant_id") == F.col("o.restaurant_id"), "left")
-        .join(reorders, F.col("g.restaurant_id") == F.col("x.restaurant_id"), "left")
         .select(
             F.col("g.restaurant_id").alias("restaurant_id"),
             "r.restaurant_name",
