@@ -56,10 +56,22 @@ def test_quantiles_rank_within_one_percent(spark, sf001):
 
 
 def test_heavy_hitters_report_every_customer_over_one_percent(spark, sf001):
-    i = read_source(spark, sf001, "campaign_interactions")
-    per = i.groupBy(month_start(F.col("interaction_datetime")).alias("month"), "customer_id").count()
-    totals = i.groupBy(month_start(F.col("interaction_datetime")).alias("month")).agg(F.count(F.lit(1)).alias("t"))
-    must = {(r.month, r.customer_id) for r in per.join(totals, "month").where(F.col("count") * 100 >= F.col("t")).collect()}
+    i = read_source(spark, sf001, "campaign_interactions").repartition(8)
+    exact = {(r.month, r.customer_id): r for r in sketches.exact_heavy_hitters(i).collect()}
     got = {(r.month, r.customer_id): r for r in sketches.heavy_hitter_customers(i).collect()}
-    assert must <= set(got)
-    assert all(r.approx_interactions * 200 >= r.month_rows for r in got.values())
+    assert set(exact) <= set(got)
+    for r in got.values():
+        assert r.approx_interactions * 200 >= r.month_rows
+
+
+def test_heavy_hitter_estimates_bound_the_true_counts(spark, sf001):
+    # Few counters per partition, so many customers are dropped and thresholds are large.
+    i = read_source(spark, sf001, "campaign_interactions").repartition(8)
+    true = {
+        (r.month, r.customer_id): r.approx_interactions for r in sketches.exact_heavy_hitters(i, share=0.0).collect()
+    }
+    got = sketches.heavy_hitter_customers(i, share=0.0, counters=5).collect()
+    assert got
+    for r in got:
+        t = true[(r.month, r.customer_id)]
+        assert t <= r.approx_interactions <= t + r.month_rows / 6
