@@ -9,7 +9,6 @@ projection and runs inside the scan's code-generated stage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ..functions import minutes_between, month_start
 
