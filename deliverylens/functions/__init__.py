@@ -20,11 +20,6 @@ def month_start(ts: Column) -> Column:
     return F.trunc(ts.cast("date"), "MM").cast("timestamp_ntz")
 
 
-def day_start(ts: Column) -> Column:
-    """Midnight of the timestamp's day, zone-less."""
-    return ts.cast("date").cast("timestamp_ntz")
-
-
 def day_index(ts: Column) -> Column:
     """Days since 1970-01-01 of the timestamp's calendar date."""
     return F.unix_date(ts.cast("date")).cast("long")
@@ -64,20 +59,6 @@ def minutes_between(a: Column, b: Column) -> Column:
     return minute_index(b) - minute_index(a)
 
 
-def seconds_of(ts: Column) -> Column:
-    """Whole seconds since 1970 on the zone-less clock."""
-    return (
-        day_index(ts) * 86400
-        + F.hour(ts) * 3600
-        + F.minute(ts) * 60
-        + F.second(ts)
-    )
-
-
-def to_double(c: Column) -> Column:
-    return c.cast("double")
-
-
 def round_half_up(x: Column, places: int) -> Column:
     """Round a value to ``places`` decimals, half away from zero, as a double.
 
