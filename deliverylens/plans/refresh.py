@@ -41,20 +41,28 @@ def _mark_run(store: TableStore, run_id: str, phase: str, gate: bool) -> None:
 
 
 def unfinished_run(store: TableStore) -> tuple[str, bool] | None:
-    """The latest run that started but never finished, with its gate setting."""
+    """The latest run, with its gate setting, if it started but never finished.
+
+    Only the most recent run can be resumed: once a later run has started, an
+    older stopped run is superseded.
+    """
     try:
         runs = store.spark.read.schema(RUN_SCHEMA).json(f"{store.root}/_runs/*")
     except AnalysisException:
         return None
-    started = runs.where(F.col("phase") == "started").alias("s")
-    finished = runs.where(F.col("phase") == "finished").select("run_id").alias("f")
     latest = (
-        started.join(finished, "run_id", "left_anti")
+        runs.groupBy("run_id")
+        .agg(
+            F.max(F.col("phase") == "finished").alias("finished"),
+            F.max(F.when(F.col("phase") == "started", F.col("gate"))).alias("gate"),
+        )
         .orderBy(F.col("run_id").desc())
         .limit(1)
         .collect()
     )
-    return (latest[0].run_id, bool(latest[0].gate)) if latest else None
+    if not latest or latest[0].finished:
+        return None
+    return latest[0].run_id, bool(latest[0].gate)
 
 
 def _run_models(

@@ -116,3 +116,19 @@ def test_source_dedup_counts_and_quarantine(spark, odd):
     copies = store.read("quarantine_copies_order_transactions")
     assert kept.unionByName(copies).exceptAll(src).count() == 0
     assert src.exceptAll(kept.unionByName(copies)).count() == 0
+
+
+def test_only_the_latest_run_is_resumed(spark, sf0001, warehouse, monkeypatch):
+    original = refresh.build_model
+
+    def stop(name, inputs):
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(refresh, "build_model", stop)
+    with pytest.raises(RuntimeError):
+        refresh.warehouse_refresh(spark, sf0001, warehouse, gate=False)
+    monkeypatch.setattr(refresh, "build_model", original)
+    store = TableStore(spark, warehouse)
+    assert refresh.unfinished_run(store) is not None
+    refresh.warehouse_refresh(spark, sf0001, warehouse, gate=True)
+    assert refresh.unfinished_run(store) is None
