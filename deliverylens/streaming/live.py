@@ -16,7 +16,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ..functions import clock_of_instant, event_instant, micros_of
 from ..sources import TableStore, source_schema
-from .sink import read_result, run_upserting
+from .sink import ChangeLog, read_result, run_changelog, run_upserting
 
 # Rows arrive up to three days behind their neighbours; the watermark trails
 # the latest event time by more than that, so no row is ever dropped as late.
@@ -303,13 +303,21 @@ class LiveJobs:
         return f"{self.store.root}/_streams/{tagged_name}"
 
     def _run(self, name: str, stream: DataFrame, keys: list[str]) -> DataFrame:
+        """Maintain a small per-window view by upserting each micro-batch."""
         table = self.tagged(name, stream)
         run_upserting(self.spark, stream, self.store, table, keys, self.checkpoint(table))
         return read_result(self.spark, self.store, table, stream.schema)
 
+    def _run_changelog(self, name: str, stream: DataFrame, keys: list[str]) -> DataFrame:
+        """Maintain a large per-key view (one row per order) as a change log."""
+        table = self.tagged(name, stream)
+        log = ChangeLog(self.store, table, keys)
+        run_changelog(stream, log, self.checkpoint(table))
+        return log.read(stream.schema)
+
     def order_status(self, logs_path: str) -> DataFrame:
         stream = order_status_updates(read_stream(self.spark, logs_path, "order_status_logs", self.max_files))
-        return self._run("live_order_status", stream, ["order_id"])
+        return self._run_changelog("live_order_status", stream, ["order_id"])
 
     def zone_demand(self, orders_path: str) -> DataFrame:
         stream = zone_demand_updates(read_stream(self.spark, orders_path, "order_transactions", self.max_files))
@@ -352,7 +360,7 @@ class LiveJobs:
 
     def stuck_orders(self, logs_path: str) -> DataFrame:
         stream = stuck_order_updates(read_stream(self.spark, logs_path, "order_status_logs", self.max_files))
-        verdicts = self._run("live_stuck_order_verdicts", stream, ["order_id"])
+        verdicts = self._run_changelog("live_stuck_order_verdicts", stream, ["order_id"])
         return stuck_order_alerts(verdicts)
 
     def interaction_dedup(self, interactions_path: str) -> DataFrame:

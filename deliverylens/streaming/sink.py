@@ -8,11 +8,14 @@ the sink idempotent and the stream exactly-once end to end.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.merge import merge_rows
 from ..sources import TableStore
+from ..sources.tables import COMMIT_SCHEMA
 
 
 def upsert(store: TableStore, name: str, updates: DataFrame, keys: list[str]) -> None:
@@ -58,3 +61,83 @@ def read_result(spark: SparkSession, store: TableStore, name: str, schema) -> Da
     if store.current(name) is None:
         return spark.createDataFrame([], schema)
     return store.read(name)
+
+
+# Change batches accumulated since the last snapshot before a read compacts them.
+COMPACT_AFTER = 32
+BATCH_COLUMN = "_batch"
+
+
+class ChangeLog:
+    """A keyed result table kept as a base snapshot plus per-micro-batch changes.
+
+    Each micro-batch writes only its own changed rows, as an atomic table named
+    after the batch ID, so writing costs O(batch) however large the result has
+    grown; replaying a batch writes a new version of the same batch table and
+    readers take its latest version.  Reading takes, per key, the row of the
+    latest batch on top of the latest snapshot, and writes a new snapshot
+    once more than ``COMPACT_AFTER`` batches have piled up since the last one.
+    """
+
+    def __init__(self, store: TableStore, name: str, keys: list[str]):
+        self.store = store
+        self.name = name
+        self.keys = keys
+
+    def _batch_table(self, batch_id: int) -> str:
+        return f"{self.name}/changes/{batch_id:012d}"
+
+    def append(self, batch: DataFrame, batch_id: int) -> None:
+        self.store.write(batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long")), self._batch_table(batch_id))
+
+    def _latest_versions(self, pattern: str) -> list[tuple[str, str]]:
+        """(table, version) of the latest commit of every table matching ``pattern``."""
+        spark = self.store.spark
+        try:
+            commits = spark.read.schema(COMMIT_SCHEMA).json(f"{self.store.root}/{pattern}/_commits/*")
+        except AnalysisException:
+            return []
+        rows = commits.groupBy("table_name").agg(F.max("version").alias("version")).collect()
+        return [(r.table_name, r.version) for r in rows]
+
+    def read(self, schema) -> DataFrame:
+        spark = self.store.spark
+        snapshots = self._latest_versions(f"{self.name}/snapshot")
+        base, covered = None, -1
+        if snapshots:
+            table, version = snapshots[0]
+            base = self.store.read_version(table, version)
+            covered = base.agg(F.max(BATCH_COLUMN)).first()[0]
+            covered = -1 if covered is None else covered
+        pending = sorted(
+            (t, v) for t, v in self._latest_versions(f"{self.name}/changes/*") if int(t.rsplit("/", 1)[1]) > covered
+        )
+        parts = [self.store.read_version(t, v) for t, v in pending]
+        if base is not None:
+            parts.append(base)
+        if not parts:
+            return spark.createDataFrame([], schema)
+        rows = parts[0]
+        for part in parts[1:]:
+            rows = rows.unionByName(part)
+        values = [c for c in rows.columns if c not in self.keys]
+        latest = rows.groupBy(*self.keys).agg(
+            F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_row")
+        ).select(*self.keys, *[F.col(f"_row.{c}").alias(c) for c in values])
+        if len(pending) > COMPACT_AFTER:
+            snapshot = self.store.replace(latest, f"{self.name}/snapshot")
+            return snapshot.drop(BATCH_COLUMN)
+        return latest.drop(BATCH_COLUMN)
+
+
+def run_changelog(stream: DataFrame, log: ChangeLog, checkpoint: str) -> StreamingQuery:
+    """Run ``stream`` in update mode, appending each micro-batch to ``log``."""
+    query = (
+        stream.writeStream.outputMode("update")
+        .foreachBatch(log.append)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return query

@@ -47,3 +47,21 @@ def test_restart_continues_from_checkpoint(spark, sf001):
 
     again = jobs.stuck_orders(incoming)
     assert_same_rows(again, sf001, reference_sql("live_stuck_order_alerts"))
+
+
+def test_change_log_keeps_latest_row_per_key_across_replays_and_compaction(spark, monkeypatch):
+    from deliverylens.streaming import sink
+
+    monkeypatch.setattr(sink, "COMPACT_AFTER", 2)
+    store = TableStore(spark, tempfile.mkdtemp(prefix="changelog-"))
+    log = sink.ChangeLog(store, "status", ["k"])
+    schema = "k BIGINT, v STRING"
+    log.append(spark.createDataFrame([(1, "a"), (2, "a")], schema), 0)
+    log.append(spark.createDataFrame([(1, "b")], schema), 1)
+    log.append(spark.createDataFrame([(1, "b")], schema), 1)  # a replayed batch
+    log.append(spark.createDataFrame([(3, "c"), (None, "n")], schema), 2)
+    first = sorted((tuple(r) for r in log.read(schema).collect()), key=repr)  # three batches pending: compacts
+    assert first == sorted([(1, "b"), (2, "a"), (3, "c"), (None, "n")], key=repr)
+    log.append(spark.createDataFrame([(2, "d")], schema), 3)
+    second = sorted((tuple(r) for r in log.read(schema).collect()), key=repr)
+    assert second == sorted([(1, "b"), (2, "d"), (3, "c"), (None, "n")], key=repr)
