@@ -1,8 +1,9 @@
 """Live views of orders, ad interactions, tickets and app sessions.
 
 Each job turns one source into a stream, removes exact repeats with
-watermarked deduplication, aggregates with Spark's stateful operators and
-upserts the changed result rows into its table after every micro-batch.
+watermarked deduplication, aggregates with Spark's stateful operators (or a
+per-order state function with event-time timers) and writes the changed
+result rows after every micro-batch (see :mod:`deliverylens.streaming.sink`).
 """
 
 from __future__ import annotations

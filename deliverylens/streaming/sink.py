@@ -1,9 +1,14 @@
-"""Micro-batch upserts into a table of the warehouse.
+"""Sinks that keep a streaming view's result table in the warehouse.
 
-Each micro-batch's updated rows replace the rows with the same key and the
-result is committed as a new table version.  Replaying a batch after a failure
-applies the same values again, so the table ends the same: the upsert makes
-the sink idempotent and the stream exactly-once end to end.
+Two forms, both idempotent so that replaying a micro-batch after a failure
+leaves the same table (exactly-once end to end):
+
+* ``run_upserting``: each micro-batch's updated rows replace the rows with the
+  same key and the whole result is committed as a new table version; meant
+  for small per-window views.
+* ``ChangeLog`` with ``run_changelog``: each micro-batch appends only its
+  changed rows, and reads resolve the latest row per key; meant for views with
+  a row per order, where rewriting the result every batch would not scale.
 """
 
 from __future__ import annotations
