@@ -68,20 +68,24 @@ def read_result(spark: SparkSession, store: TableStore, name: str, schema) -> Da
     return store.read(name)
 
 
-# Change batches accumulated since the last snapshot before a read compacts them.
+# A snapshot is written every COMPACT_AFTER micro-batches.
 COMPACT_AFTER = 32
+# Batch tables are grouped in folders of EPOCH batches, so a read lists only
+# the folders written since the latest snapshot.
+EPOCH = 1000
 BATCH_COLUMN = "_batch"
 
 
 class ChangeLog:
-    """A keyed result table kept as a base snapshot plus per-micro-batch changes.
+    """A keyed result table kept as a snapshot plus per-micro-batch changes.
 
     Each micro-batch writes only its own changed rows, as an atomic table named
-    after the batch ID, so writing costs O(batch) however large the result has
-    grown; replaying a batch writes a new version of the same batch table and
-    readers take its latest version.  Reading takes, per key, the row of the
-    latest batch on top of the latest snapshot, and writes a new snapshot
-    once more than ``COMPACT_AFTER`` batches have piled up since the last one.
+    after the batch ID, so appending costs O(batch) however large the result
+    has grown; a replayed batch writes a new version of the same batch table
+    and readers take its latest version.  Every ``COMPACT_AFTER`` batches the
+    latest row per key is written as a new snapshot.  A read resolves, per key,
+    the row of the latest batch on top of the latest snapshot, touching only
+    the batches written since that snapshot.
     """
 
     def __init__(self, store: TableStore, name: str, keys: list[str]):
@@ -90,48 +94,63 @@ class ChangeLog:
         self.keys = keys
 
     def _batch_table(self, batch_id: int) -> str:
-        return f"{self.name}/changes/{batch_id:012d}"
+        return f"{self.name}/changes/{batch_id // EPOCH:09d}/{batch_id:012d}"
 
     def append(self, batch: DataFrame, batch_id: int) -> None:
         self.store.write(batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long")), self._batch_table(batch_id))
+        if (batch_id + 1) % COMPACT_AFTER == 0:
+            self.compact()
 
-    def _latest_versions(self, pattern: str) -> list[tuple[str, str]]:
-        """(table, version) of the latest commit of every table matching ``pattern``."""
+    def _latest_versions(self, pattern: str, after_batch: int | None = None) -> list[tuple[str, str]]:
+        """(table, version) of the latest commit of each table matching ``pattern``."""
         spark = self.store.spark
         try:
             commits = spark.read.schema(COMMIT_SCHEMA).json(f"{self.store.root}/{pattern}/_commits/*")
         except AnalysisException:
             return []
+        if after_batch is not None:
+            batch = F.element_at(F.split("table_name", "/"), -1).cast("long")
+            commits = commits.where(batch > after_batch)
         rows = commits.groupBy("table_name").agg(F.max("version").alias("version")).collect()
-        return [(r.table_name, r.version) for r in rows]
-
-    def read(self, schema) -> DataFrame:
-        spark = self.store.spark
-        snapshots = self._latest_versions(f"{self.name}/snapshot")
-        base, covered = None, -1
-        if snapshots:
-            table, version = snapshots[0]
-            base = self.store.read_version(table, version)
-            covered = base.agg(F.max(BATCH_COLUMN)).first()[0]
-            covered = -1 if covered is None else covered
-        pending = sorted(
-            (t, v) for t, v in self._latest_versions(f"{self.name}/changes/*") if int(t.rsplit("/", 1)[1]) > covered
-        )
+        return sorted((r.table_name, r.version) for r in rows)
+
+    def _snapshot(self) -> tuple[DataFrame | None, int]:
+        """The latest snapshot and the last batch it covers (-1 without one)."""
+        commit = self.store.current(f"{self.name}/snapshot")
+        if commit is None:
+            return None, -1
+        base = self.store.read_version(commit.table_name, commit.version)
+        covered = base.agg(F.max(BATCH_COLUMN)).first()[0]
+        return base, (-1 if covered is None else covered)
+
+    def _resolve(self) -> DataFrame | None:
+        base, covered = self._snapshot()
+        first_epoch = (covered + 1) // EPOCH
+        epochs = ",".join(f"{e:09d}" for e in range(first_epoch, first_epoch + 2))
+        pending = self._latest_versions(f"{self.name}/changes/{{{epochs}}}/*", after_batch=covered)
         parts = [self.store.read_version(t, v) for t, v in pending]
         if base is not None:
             parts.append(base)
         if not parts:
-            return spark.createDataFrame([], schema)
+            return None
         rows = parts[0]
         for part in parts[1:]:
             rows = rows.unionByName(part)
         values = [c for c in rows.columns if c not in self.keys]
-        latest = rows.groupBy(*self.keys).agg(
-            F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_row")
-        ).select(*self.keys, *[F.col(f"_row.{c}").alias(c) for c in values])
-        if len(pending) > COMPACT_AFTER:
-            snapshot = self.store.replace(latest, f"{self.name}/snapshot")
-            return snapshot.drop(BATCH_COLUMN)
+        return rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_row")).select(
+            *self.keys, *[F.col(f"_row.{c}").alias(c) for c in values]
+        )
+
+    def compact(self) -> None:
+        """Write the latest row per key as a new snapshot."""
+        latest = self._resolve()
+        if latest is not None:
+            self.store.write(latest, f"{self.name}/snapshot")
+
+    def read(self, schema) -> DataFrame:
+        latest = self._resolve()
+        if latest is None:
+            return self.store.spark.createDataFrame([], schema)
         return latest.drop(BATCH_COLUMN)
 
 

@@ -52,7 +52,8 @@ def test_restart_continues_from_checkpoint(spark, sf001):
 def test_change_log_keeps_latest_row_per_key_across_replays_and_compaction(spark, monkeypatch):
     from deliverylens.streaming import sink
 
-    monkeypatch.setattr(sink, "COMPACT_AFTER", 2)
+    monkeypatch.setattr(sink, "COMPACT_AFTER", 3)
+    monkeypatch.setattr(sink, "EPOCH", 2)
     store = TableStore(spark, tempfile.mkdtemp(prefix="changelog-"))
     log = sink.ChangeLog(store, "status", ["k"])
     schema = "k BIGINT, v STRING"
@@ -60,8 +61,16 @@ def test_change_log_keeps_latest_row_per_key_across_replays_and_compaction(spark
     log.append(spark.createDataFrame([(1, "b")], schema), 1)
     log.append(spark.createDataFrame([(1, "b")], schema), 1)  # a replayed batch
     log.append(spark.createDataFrame([(3, "c"), (None, "n")], schema), 2)
-    first = sorted((tuple(r) for r in log.read(schema).collect()), key=repr)  # three batches pending: compacts
+    # Batch 2 completes three batches and writes a snapshot.
+    assert log.store.current("status/snapshot") is not None
+    first = sorted((tuple(r) for r in log.read(schema).collect()), key=repr)
     assert first == sorted([(1, "b"), (2, "a"), (3, "c"), (None, "n")], key=repr)
     log.append(spark.createDataFrame([(2, "d")], schema), 3)
+    log.append(spark.createDataFrame([(3, "e")], schema), 4)
+    log.append(spark.createDataFrame([(3, "c")], schema), 4)  # a replay with other values wins
     second = sorted((tuple(r) for r in log.read(schema).collect()), key=repr)
     assert second == sorted([(1, "b"), (2, "d"), (3, "c"), (None, "n")], key=repr)
+    for batch in range(5, 9):
+        log.append(spark.createDataFrame([(4, str(batch))], schema), batch)
+    third = {r.k: r.v for r in log.read(schema).collect()}
+    assert third[4] == "8" and third[2] == "d" and len(third) == 5
