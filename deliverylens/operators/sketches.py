@@ -7,13 +7,19 @@ move fixed-size summaries through the shuffle, whatever the group size.
 
 from __future__ import annotations
 
+import sys
 from functools import partial
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import minutes_between, month_start
 
+# The Pandas functions below run in Python workers; shipping this module's
+# functions by value lets workers run them without the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # log2 of the HLL sketch's bucket count: relative error about 0.8%, and exact
 # counts while a sketch holds fewer than about a thousand distinct values.
 REACH_LG_K = 14

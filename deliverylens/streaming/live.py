@@ -8,9 +8,11 @@ result rows after every micro-batch (see :mod:`deliverylens.streaming.sink`).
 
 from __future__ import annotations
 
+import sys
 import hashlib
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -19,6 +21,10 @@ from ..functions import clock_of_instant, event_instant, micros_of
 from ..sources import TableStore, source_schema
 from .sink import ChangeLog, read_result, run_changelog, run_upserting
 
+# The Pandas functions below run in Python workers; shipping this module's
+# functions by value lets workers run them without the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Rows arrive up to three days behind their neighbours; the watermark trails
 # the latest event time by more than that, so no row is ever dropped as late.
 ALLOWED_LATENESS = "4 days"
