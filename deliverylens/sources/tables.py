@@ -121,10 +121,14 @@ class TableStore:
     def replace(self, df: DataFrame, name: str, run_id: str | None = None) -> DataFrame:
         """Replace ``name`` with ``df`` in full and return the table read back."""
         commit = self.write(df, name, run_id)
-        return self.read_version(name, commit.version)
-
-    def read_version(self, name: str, version: str) -> DataFrame:
-        return self.spark.read.parquet(self.data_path(name, version))
+        return self.read_version(name, commit.version, df.schema)
+
+    def read_version(self, name: str, version: str, schema=None) -> DataFrame:
+        """One committed version; with ``schema`` the Parquet footers need not be read."""
+        reader = self.spark.read
+        if schema is not None:
+            reader = reader.schema(schema)
+        return reader.parquet(self.data_path(name, version))
 
     def commits(self, names: list[str] | None = None) -> DataFrame:
         """All commit records of the given tables (all tables by default)."""
