@@ -1,8 +1,13 @@
 """Runnable jobs: each takes a Spark session and a folder of raw sources.
 
-Staging and intermediate jobs return lazy DataFrames.  Report jobs write their
-named report table (replaced in full, atomically) into the warehouse folder of
-that source folder and return the table read back in report order.
+* Staging, intermediate and analytics jobs return lazy DataFrames.
+* Report jobs write their named report table (replaced in full, atomically)
+  into the warehouse folder of that source folder and return the table read
+  back in report order.
+* Table jobs (ingest, materialize, refreshes, dedup and quarantines) write
+  tables and return what they wrote or a status table.
+* Live jobs run a stream over the files available now, then return the
+  maintained result table; run again, they continue from their checkpoints.
 """
 
 from __future__ import annotations
