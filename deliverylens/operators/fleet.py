@@ -14,6 +14,7 @@ from ..functions import (
     month_start,
     per,
     r2,
+    ratio,
     r4,
     rate,
     sort_asc,
@@ -461,3 +462,73 @@ def delivery_time_percentiles_by_zone(order_transactions: DataFrame) -> DataFram
         nearest_rank(99).alias("p99"),
         (F.sum(F.col("v") * F.col("n")).cast("double") / F.sum("n")).alias("mean_minutes"),
     )
+
+
+def incentive_period_acceptance(
+    driver_incentive_logs: DataFrame, order_transactions: DataFrame, order_status_logs: DataFrame
+) -> DataFrame:
+    """Each incentive record with its driver's job acceptance in the record's month versus other months.
+
+    Acceptance follows the driver scorecard: for each distinct (order, driver)
+    with at least one status log, the order counts as accepted when it has an
+    ``accepted`` log, and the minutes to accept run from the earliest
+    ``created`` to the earliest ``accepted`` log.  Orders fall in the calendar
+    month of their order time.  Logs are reduced per order and orders per
+    (driver, month) before they meet the incentive records.
+    """
+    logs = order_status_logs
+    per_order = logs.groupBy("order_id").agg(
+        F.min(F.when(logs.status == "created", logs.status_datetime)).alias("created_at"),
+        F.min(F.when(logs.status == "accepted", logs.status_datetime)).alias("accepted_at"),
+    )
+    assignments = (
+        order_transactions.where(F.col("driver_id").isNotNull())
+        .groupBy("order_id", "driver_id")
+        .agg(F.min("order_datetime").alias("order_datetime"))
+    )
+    minutes = minutes_between(F.col("created_at"), F.col("accepted_at"))
+    per_month = (
+        assignments.join(per_order, "order_id")
+        .groupBy("driver_id", month_start(F.col("order_datetime")).alias("period"))
+        .agg(
+            F.count(F.lit(1)).alias("logged"),
+            F.count("accepted_at").alias("accepted"),
+            F.sum(minutes).alias("min_sum"),
+            F.count(minutes).alias("min_n"),
+        )
+    )
+    per_driver = per_month.groupBy("driver_id").agg(
+        F.sum("logged").alias("logged_all"),
+        F.sum("accepted").alias("accepted_all"),
+        F.sum("min_sum").alias("min_sum_all"),
+        F.sum("min_n").alias("min_n_all"),
+    )
+    records = (
+        driver_incentive_logs.groupBy("log_id")
+        .agg(
+            F.any_value("driver_id").alias("driver_id"),
+            F.any_value("incentive_program").alias("incentive_program"),
+            F.any_value("applied_date").alias("applied_date"),
+        )
+        .withColumn("period", F.trunc("applied_date", "MM").cast("timestamp_ntz"))
+    )
+    j = records.join(per_month, ["driver_id", "period"], "left").join(per_driver, "driver_id", "left")
+    zero = F.lit(0).cast("long")
+    logged = F.coalesce("logged", zero)
+    accepted = F.coalesce("accepted", zero)
+    other_logged = F.coalesce("logged_all", zero) - logged
+    other_accepted = F.coalesce("accepted_all", zero) - accepted
+    other_min_sum = F.col("min_sum_all") - F.coalesce("min_sum", zero)
+    other_min_n = F.coalesce("min_n_all", zero) - F.coalesce("min_n", zero)
+    return j.select(
+        "log_id",
+        "driver_id",
+        "incentive_program",
+        "applied_date",
+        logged.alias("orders_in_period"),
+        ratio(accepted, logged).alias("acceptance_rate_in_period"),
+        ratio(F.col("min_sum"), F.col("min_n")).alias("avg_acceptance_min_in_period"),
+        other_logged.alias("orders_other_months"),
+        ratio(other_accepted, other_logged).alias("acceptance_rate_other_months"),
+        ratio(other_min_sum, other_min_n).alias("avg_acceptance_min_other_months"),
+    )

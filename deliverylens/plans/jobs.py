@@ -418,3 +418,8 @@ def live_app_usage(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def escalated_ticket_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
     return support.escalated_ticket_backlog(Sources(spark, source_dir).support_ticket_status_logs)
+
+
+def incentive_period_acceptance(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = Sources(spark, source_dir)
+    return fleet.incentive_period_acceptance(s.driver_incentive_logs, s.order_transactions, s.order_status_logs)

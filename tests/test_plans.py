@@ -31,6 +31,7 @@ LAZY_JOBS = [
     "ticket_status_milestones",
     "agent_workload",
     "escalated_ticket_backlog",
+    "incentive_period_acceptance",
     "staging_key_checks",
     "check_unique",
 ]
