@@ -283,6 +283,18 @@ def stuck_order_alerts(verdicts: DataFrame) -> DataFrame:
 STATE_VERSION = 1
 
 
+def _code_fingerprint() -> str:
+    """Hash of the code that defines the live views' logic and state."""
+    from .. import functions as expressions
+    from . import sink
+
+    digest = hashlib.sha1()
+    for module in (sys.modules[__name__], sink, expressions):
+        with open(module.__file__, "rb") as f:
+            digest.update(f.read())
+    return digest.hexdigest()
+
+
 class LiveJobs:
     """Runs the live jobs of one warehouse, each with its own checkpoint."""
 
@@ -297,14 +309,16 @@ class LiveJobs:
 
     @staticmethod
     def tagged(name: str, stream: DataFrame) -> str:
-        """A view's name keyed by the layout of its output.
+        """A view's name keyed by its code and the layout of its output.
 
-        The checkpoint and the result table of a view whose output columns
-        change get new names, so the view starts afresh instead of failing on
-        incompatible state or merging into a table of another layout.
+        When the code of the views or their output columns change, the
+        checkpoint and the result table get new names, so the view is rebuilt
+        from its sources instead of failing on incompatible state or keeping
+        results computed by other code.  Unchanged code resumes from its
+        checkpoint.
         """
-        tag = hashlib.sha1(f"{STATE_VERSION}:{stream.schema.simpleString()}".encode()).hexdigest()[:8]
-        return f"{name}_{tag}"
+        key = f"{STATE_VERSION}:{_code_fingerprint()}:{stream.schema.simpleString()}"
+        return f"{name}_{hashlib.sha1(key.encode()).hexdigest()[:8]}"
 
     def checkpoint(self, tagged_name: str) -> str:
         return f"{self.store.root}/_streams/{tagged_name}"
