@@ -14,7 +14,9 @@ already committed are kept, and the rest are built in dependency order.
 
 from __future__ import annotations
 
+import hashlib
 import time
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +28,21 @@ from ..sources.tables import new_version
 from .models import INTERMEDIATE, MODEL_BY_NAME, MODELS, REPORT, STAGING, build_model
 
 STATUS_SCHEMA = "table_name STRING, layer STRING, status STRING, row_count BIGINT"
-RUN_SCHEMA = "run_id STRING, phase STRING, gate BOOLEAN, at_ms BIGINT"
+RUN_SCHEMA = "run_id STRING, phase STRING, gate BOOLEAN, at_ms BIGINT, code STRING"
+
+
+def code_fingerprint() -> str:
+    """Hash of the library's source files, recorded with every run.
+
+    A stopped run is resumed only by the same code, so tables kept from before
+    the stop were built by the code that finishes the run.
+    """
+    root = Path(__file__).resolve().parent.parent
+    digest = hashlib.sha1()
+    for path in sorted(root.rglob("*.py")) + sorted(root.rglob("*.sql")):
+        digest.update(path.relative_to(root).as_posix().encode())
+        digest.update(path.read_bytes())
+    return digest.hexdigest()
 CHECKS_TABLE = "staging_key_checks"
 
 
@@ -37,6 +53,7 @@ def _mark_run(store: TableStore, run_id: str, phase: str, gate: bool) -> None:
         F.lit(phase).alias("phase"),
         F.lit(gate).alias("gate"),
         F.lit(int(time.time() * 1000)).cast("long").alias("at_ms"),
+        F.lit(code_fingerprint()).alias("code"),
     ).write.mode("errorifexists").json(f"{store.root}/_runs/{run_id}_{phase}")
 
 
@@ -44,7 +61,8 @@ def unfinished_run(store: TableStore) -> tuple[str, bool] | None:
     """The latest run, with its gate setting, if it started but never finished.
 
     Only the most recent run can be resumed: once a later run has started, an
-    older stopped run is superseded.
+    older stopped run is superseded.  A run started by other code is not
+    resumed either.
     """
     try:
         runs = store.spark.read.schema(RUN_SCHEMA).json(f"{store.root}/_runs/*")
@@ -55,12 +73,13 @@ def unfinished_run(store: TableStore) -> tuple[str, bool] | None:
         .agg(
             F.max(F.col("phase") == "finished").alias("finished"),
             F.max(F.when(F.col("phase") == "started", F.col("gate"))).alias("gate"),
+            F.max(F.when(F.col("phase") == "started", F.col("code"))).alias("code"),
         )
         .orderBy(F.col("run_id").desc())
         .limit(1)
         .collect()
     )
-    if not latest or latest[0].finished:
+    if not latest or latest[0].finished or latest[0].code != code_fingerprint():
         return None
     return latest[0].run_id, bool(latest[0].gate)
 
