@@ -43,7 +43,6 @@ def code_fingerprint() -> str:
         digest.update(path.relative_to(root).as_posix().encode())
         digest.update(path.read_bytes())
     return digest.hexdigest()
-CHECKS_TABLE = "staging_key_checks"
 
 
 def _mark_run(store: TableStore, run_id: str, phase: str, gate: bool) -> None:
