@@ -29,6 +29,7 @@ from .models import INTERMEDIATE, MODEL_BY_NAME, MODELS, REPORT, STAGING, build_
 
 STATUS_SCHEMA = "table_name STRING, layer STRING, status STRING, row_count BIGINT"
 RUN_SCHEMA = "run_id STRING, phase STRING, gate BOOLEAN, at_ms BIGINT, code STRING"
+CHECKS_TABLE = "staging_key_check_results"
 
 
 def code_fingerprint() -> str:
@@ -107,7 +108,9 @@ def _run_models(
     build_wave(STAGING, lambda m: {s: sources.table(s) for s in m.inputs})
 
     staging_tables = {m.name: stored(m.name) for m in MODELS if m.layer == STAGING}
-    checks = staging_key_checks(staging_tables)
+    # The check results are kept as a table of the run, so a blocked refresh
+    # shows which check stopped it.
+    checks = store.replace(staging_key_checks(staging_tables), CHECKS_TABLE, run_id)
     failed = checks.where(~F.col("passed")).count()
     blocked = gate and failed > 0
 

@@ -78,8 +78,10 @@ def test_resume_after_a_stop_matches_an_uninterrupted_run(spark, sf0001, warehou
     assert all(r.status == "written" for r in status)
     assert {r.table_name: r.row_count for r in status} == _expected_counts(spark, sf0001)
     after = {c.table_name: c.version for c in store.commits().collect()}
-    # Tables completed before the stop were kept, not rebuilt.
-    assert all(after[n] == v for n, v in before.items())
+    # Model tables completed before the stop were kept, not rebuilt.
+    models_before = {n: v for n, v in before.items() if n in {m.name for m in MODELS}}
+    assert models_before and all(after[n] == v for n, v in models_before.items())
+    assert store.read(refresh.CHECKS_TABLE).count() == 23
     # Nothing is left to resume.
     assert refresh.unfinished_run(store) is None
 
