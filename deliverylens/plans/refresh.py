@@ -96,14 +96,16 @@ def _run_models(
     sources = Sources(spark, source_dir)
     versions: dict[str, str] = {name: v for name, (v, _) in done.items()}
     counts: dict[str, int] = {name: n for name, (_, n) in done.items()}
+    schemas = {}
 
     def stored(name: str) -> DataFrame:
-        return store.read_version(name, versions[name])
+        return store.read_version(name, versions[name], schemas.get(name))
 
     def build_wave(layer: str, inputs_of) -> None:
         todo = {m.name: build_model(m.name, inputs_of(m)) for m in MODELS if m.layer == layer and m.name not in versions}
         for name, commit in store.write_all(todo, run_id).items():
             versions[name], counts[name] = commit.version, commit.row_count
+            schemas[name] = todo[name].schema
 
     build_wave(STAGING, lambda m: {s: sources.table(s) for s in m.inputs})
 
