@@ -48,7 +48,8 @@ def nearest_events(
     )
 
     # Pass 1: neighbours inside the probe's own hour.
-    event_rows = event_times.select(F.lit(None).cast(p.schema[pid].dataType).alias(pid), "_k", "_t", F.lit(EVENT).alias("_kind"))
+    no_probe = F.lit(None).cast(p.schema[pid].dataType).alias(pid)
+    event_rows = event_times.select(no_probe, "_k", "_t", F.lit(EVENT).alias("_kind"))
     both = probe_rows.unionByName(event_rows).withColumn("_h", hour_index(F.col("_t")))
     ordered = Window.partitionBy("_k", "_h").orderBy("_t", "_kind")
     ev = F.when(F.col("_kind") == EVENT, F.col("_t"))
@@ -65,9 +66,9 @@ def nearest_events(
     summaries = event_times.groupBy("_k", hour_index(F.col("_t")).alias("_h")).agg(
         F.min("_t").alias("_first"), F.max("_t").alias("_last")
     )
-    probe_hours = same_hour.select(pid, "_k", "_h", F.lit(None).cast("timestamp_ntz").alias("_first"),
-                                   F.lit(None).cast("timestamp_ntz").alias("_last"))
-    summary_rows = summaries.select(F.lit(None).cast(p.schema[pid].dataType).alias(pid), "_k", "_h", "_first", "_last")
+    no_time = F.lit(None).cast("timestamp_ntz")
+    probe_hours = same_hour.select(pid, "_k", "_h", no_time.alias("_first"), no_time.alias("_last"))
+    summary_rows = summaries.select(no_probe, "_k", "_h", "_first", "_last")
     by_hour = Window.partitionBy("_k").orderBy("_h")
     other_hours = (
         probe_hours.unionByName(summary_rows)
