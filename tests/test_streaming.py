@@ -74,3 +74,22 @@ def test_change_log_keeps_latest_row_per_key_across_replays_and_compaction(spark
         log.append(spark.createDataFrame([(4, str(batch))], schema), batch)
     third = {r.k: r.v for r in log.read(schema).collect()}
     assert third[4] == "8" and third[2] == "d" and len(third) == 5
+
+
+def test_windowed_views_restart_over_growing_input(spark, sf001):
+    parts = tempfile.mkdtemp(prefix="live-parts-")
+    interactions = tempfile.mkdtemp(prefix="live-in-")
+    sessions = tempfile.mkdtemp(prefix="live-in-")
+    _split(spark, sf001, "campaign_interactions", 3, os.path.join(parts, "i"))
+    _split(spark, sf001, "customer_app_sessions", 2, os.path.join(parts, "s"))
+    jobs = LiveJobs(spark, TableStore(spark, tempfile.mkdtemp(prefix="live-wh-")), max_files_per_trigger=1)
+
+    _stage(os.path.join(parts, "i"), 2, interactions)
+    _stage(os.path.join(parts, "s"), 1, sessions)
+    jobs.campaign_funnel(interactions)
+    jobs.app_usage(sessions)
+    _stage(os.path.join(parts, "i"), 3, interactions)
+    _stage(os.path.join(parts, "s"), 2, sessions)
+    assert_same_rows(jobs.campaign_funnel(interactions), sf001, reference_sql("live_campaign_funnel"))
+    assert_same_rows(jobs.app_usage(sessions), sf001, reference_sql("live_app_usage"))
+    assert_same_rows(jobs.interaction_dedup(interactions), sf001, reference_sql("live_interaction_dedup"))
