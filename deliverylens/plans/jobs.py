@@ -53,106 +53,131 @@ def write_report(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 # Staging -----------------------------------------------------------------
 
 def stg_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged customers (status renamed customer_status)."""
     return models(spark, source_dir)["stg_customers"]
 
 
 def stg_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged drivers, as delivered."""
     return models(spark, source_dir)["stg_drivers"]
 
 
 def stg_restaurants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged restaurants (name renamed restaurant_name)."""
     return models(spark, source_dir)["stg_restaurants"]
 
 
 def stg_campaigns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged campaigns, as delivered."""
     return models(spark, source_dir)["stg_campaigns"]
 
 
 def stg_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged orders with order month and wait, delivery and total minutes."""
     return models(spark, source_dir)["stg_orders"]
 
 
 def stg_order_status_logs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged order status logs, as delivered."""
     return models(spark, source_dir)["stg_order_status_logs"]
 
 
 def stg_support_tickets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged tickets with opened month and resolution minutes."""
     return models(spark, source_dir)["stg_support_tickets"]
 
 
 def stg_support_ticket_logs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged ticket status logs, as delivered."""
     return models(spark, source_dir)["stg_support_ticket_logs"]
 
 
 def stg_campaign_interactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged ad interactions with their month."""
     return models(spark, source_dir)["stg_campaign_interactions"]
 
 
 def stg_driver_incentives(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged driver incentive records, as delivered."""
     return models(spark, source_dir)["stg_driver_incentives"]
 
 
 def stg_app_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged app sessions with session minutes."""
     return models(spark, source_dir)["stg_app_sessions"]
 
 
 # Intermediate ------------------------------------------------------------
 
 def int_order_enriched(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders with customer, driver and restaurant attributes."""
     return models(spark, source_dir)["int_order_enriched"]
 
 
 def int_ticket_enriched(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tickets with driver, restaurant and order attributes."""
     return models(spark, source_dir)["int_ticket_enriched"]
 
 
 def int_customer_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lifetime orders, spend, span and repeat flag per customer."""
     return models(spark, source_dir)["int_customer_orders"]
 
 
 def int_campaign_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly funnel, reach, cost and return per campaign."""
     return models(spark, source_dir)["int_campaign_performance"]
 
 
 def int_driver_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivery outcomes and job acceptance per registered driver."""
     return models(spark, source_dir)["int_driver_performance"]
 
 
 # Reports -----------------------------------------------------------------
 
 def report_campaign_effectiveness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Writes and returns the campaign effectiveness report."""
     return write_report(spark, source_dir, "report_campaign_effectiveness")
 
 
 def report_customer_acquisition(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Writes and returns the customer acquisition report."""
     return write_report(spark, source_dir, "report_customer_acquisition")
 
 
 def report_retargeting_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Writes and returns the retargeting performance report."""
     return write_report(spark, source_dir, "report_retargeting_performance")
 
 
 def report_driver_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Writes and returns the driver scorecard."""
     return write_report(spark, source_dir, "report_driver_performance")
 
 
 def report_delivery_zone_heatmap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Writes and returns the delivery-zone heatmap."""
     return write_report(spark, source_dir, "report_delivery_zone_heatmap")
 
 
 def report_driver_incentive_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Writes and returns the driver incentive impact report."""
     return write_report(spark, source_dir, "report_driver_incentive_impact")
 
 
 def report_complaint_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Writes and returns the complaint summary."""
     return write_report(spark, source_dir, "report_complaint_summary")
 
 
 def report_driver_complaints(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Writes and returns the driver complaints report."""
     return write_report(spark, source_dir, "report_driver_complaints")
 
 
 def report_restaurant_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Writes and returns the restaurant quality report."""
     return write_report(spark, source_dir, "report_restaurant_quality")
 
 
@@ -286,6 +311,7 @@ def time_order_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
 # Further analytics ------------------------------------------------------
 
 def customer_360(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One profile row per master customer across orders, tickets, sessions and ads."""
     s = Sources(spark, source_dir)
     return customers.customer_360(
         s.customers_master, s.order_transactions, s.support_tickets, s.customer_app_sessions, s.campaign_interactions
@@ -293,84 +319,102 @@ def customer_360(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def customer_monthly_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order retention of each first-order-month cohort."""
     return customers.customer_monthly_cohorts(Sources(spark, source_dir).order_transactions)
 
 
 def top_restaurants_per_city(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Top ten restaurants per city by completed orders."""
     s = Sources(spark, source_dir)
     return customers.top_restaurants_per_city(s.restaurants_master, s.order_transactions)
 
 
 def restaurant_reorder_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers coming back to each restaurant."""
     s = Sources(spark, source_dir)
     return customers.restaurant_reorder_rate(s.order_transactions, s.restaurants_master)
 
 
 def delivery_time_percentiles_by_zone(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact median, 90th and 99th percentile of total minutes per zone."""
     return fleet.delivery_time_percentiles_by_zone(Sources(spark, source_dir).order_transactions)
 
 
 def approx_campaign_reach(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate distinct customers per campaign and month."""
     return sketches.approx_campaign_reach(Sources(spark, source_dir).campaign_interactions)
 
 
 def approx_delivery_time_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate delivery-time quantiles per zone and month."""
     return sketches.approx_delivery_time_quantiles(Sources(spark, source_dir).order_transactions)
 
 
 def heavy_hitter_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers with at least 1% of a month's ad interactions."""
     return sketches.heavy_hitter_customers(Sources(spark, source_dir).campaign_interactions)
 
 
 def driver_segment_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Driver performance by vehicle type and region with subtotals."""
     m = models(spark, source_dir)
     return fleet.driver_segment_rollup(m["stg_drivers"], m["stg_orders"])
 
 
 def zone_unassigned_cancellations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Canceled orders no driver accepted, per zone and month."""
     s = Sources(spark, source_dir)
     return fleet.zone_unassigned_cancellations(s.order_transactions, s.order_status_logs)
 
 
 def incentive_period_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Deliveries in each incentive record's month versus other months."""
     s = Sources(spark, source_dir)
     return fleet.incentive_period_performance(s.driver_incentive_logs, s.order_transactions)
 
 
 def driver_bonus_paid(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bonus offered and paid per driver and program."""
     return fleet.driver_bonus_paid(Sources(spark, source_dir).driver_incentive_logs)
 
 
 def order_status_milestones(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Status milestones and minutes between them per order."""
     s = Sources(spark, source_dir)
     return fleet.order_status_milestones(s.order_status_logs, s.order_transactions)
 
 
 def retarget_return_gap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gap between orders before and after each retargeting first touch."""
     m = models(spark, source_dir)
     return marketing.retarget_return_gap(m["stg_campaigns"], m["stg_campaign_interactions"], m["stg_orders"])
 
 
 def retarget_retention_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Retargeted customers still ordering each month after first touch."""
     m = models(spark, source_dir)
     return marketing.retarget_retention_by_month(m["stg_campaigns"], m["stg_campaign_interactions"], m["stg_orders"])
 
 
 def campaign_segment_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Funnel and return by campaign type and strategy with subtotals."""
     m = models(spark, source_dir)
     return marketing.campaign_segment_comparison(m["stg_campaign_interactions"], m["stg_campaigns"])
 
 
 def complaint_category_rank(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Complaint categories ranked within each month."""
     return support.complaint_category_rank(Sources(spark, source_dir).support_tickets)
 
 
 def ticket_status_milestones(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Escalation and resolution milestones per ticket."""
     s = Sources(spark, source_dir)
     return support.ticket_status_milestones(s.support_ticket_status_logs, s.support_tickets)
 
 
 def agent_workload(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tickets resolved, speed and compensation per agent and month."""
     return support.agent_workload(Sources(spark, source_dir).support_tickets)
 
 
@@ -389,37 +433,46 @@ def live(spark: SparkSession, source_dir: str) -> LiveJobs:
 
 
 def live_order_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Live current status of every order from the status-log stream."""
     return live(spark, source_dir).order_status(stream_files(source_dir, "order_status_logs"))
 
 
 def live_zone_demand(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Live orders per zone in 15-minute windows."""
     return live(spark, source_dir).zone_demand(stream_files(source_dir, "order_transactions"))
 
 
 def live_campaign_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Live hourly funnel and spend per campaign, repeats removed."""
     return live(spark, source_dir).campaign_funnel(stream_files(source_dir, "campaign_interactions"))
 
 
 def live_interaction_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Live deduplicated interactions, each exactly once."""
     return live(spark, source_dir).interaction_dedup(stream_files(source_dir, "campaign_interactions"))
 
 
 def live_ticket_flow(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Live hourly flow of ticket status changes."""
     return live(spark, source_dir).ticket_flow(stream_files(source_dir, "support_ticket_status_logs"))
 
 
 def live_stuck_order_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Live alerts for orders unfinished 60 minutes after creation."""
     return live(spark, source_dir).stuck_orders(stream_files(source_dir, "order_status_logs"))
 
 
 def live_app_usage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Live daily app usage per version and device."""
     return live(spark, source_dir).app_usage(stream_files(source_dir, "customer_app_sessions"))
 
 
 def escalated_ticket_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Escalated tickets still unresolved at the end of each day."""
     return support.escalated_ticket_backlog(Sources(spark, source_dir).support_ticket_status_logs)
 
 
 def incentive_period_acceptance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Acceptance in each incentive record's month versus other months."""
     s = Sources(spark, source_dir)
     return fleet.incentive_period_acceptance(s.driver_incentive_logs, s.order_transactions, s.order_status_logs)
