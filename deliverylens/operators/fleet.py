@@ -188,26 +188,15 @@ def report_driver_incentive_impact(
 ) -> DataFrame:
     """Participation, payout and participants' lifetime performance per program and region.
 
-    Driver metrics join each incentive record to the driver's lifetime
-    performance with no date condition, so lifetime revenue is added once per
-    record.  Groups whose program or region is NULL keep their summary but get
-    NULL driver metrics, because NULL keys do not match in the final join.
+    Each incentive record is joined to its driver's lifetime performance with
+    no date condition, so lifetime revenue is added once per record.  The
+    driver table has one row per driver, so the join keeps one row per record
+    and a single aggregation yields both the payout summary and the driver
+    metrics.  Groups whose program or region is NULL keep their summary but get
+    NULL driver metrics and ratio, as if the metrics were matched to the
+    summary on those keys.
     """
     di = stg_driver_incentives
-    qualified = di.bonus_qualified
-    keys = ["incentive_program", "region"]
-    summary = di.groupBy(*keys).agg(
-        F.count_distinct("driver_id").alias("participating_drivers"),
-        F.count(F.lit(1)).alias("total_incentive_records"),
-        count_where(qualified).alias("qualified_count"),
-        r2(sum_where(qualified, di.bonus_amount)).alias("total_bonus_paid"),
-        r2(exact_mean(di.bonus_amount)).alias("avg_bonus_amount"),
-        r2(exact_mean(di.delivery_target)).alias("avg_delivery_target"),
-        r2(exact_mean(di.actual_deliveries)).alias("avg_actual_deliveries"),
-        r4(mean_of_ratio(di.actual_deliveries, di.delivery_target)).alias("avg_target_achievement_rate"),
-    ).withColumn(
-        "qualification_rate", r4(F.col("qualified_count") / F.col("total_incentive_records"))
-    ).alias("s")
     perf = int_driver_performance.select(
         "driver_id",
         "avg_delivery_time_min",
@@ -216,45 +205,44 @@ def report_driver_incentive_impact(
         "late_delivery_rate",
         "total_revenue_delivered",
     )
-    metrics = (
-        di.select("driver_id", *keys)
-        .join(perf, "driver_id", "left")
-        .groupBy(*keys)
-        .agg(
-            r2(mean_of_rounded(F.col("avg_delivery_time_min"), 2)).alias("avg_driver_delivery_time"),
-            r4(mean_of_rounded(F.col("completion_rate"), 4)).alias("avg_driver_completion_rate"),
-            r4(mean_of_rounded(F.col("acceptance_rate"), 4)).alias("avg_driver_acceptance_rate"),
-            r4(mean_of_rounded(F.col("late_delivery_rate"), 4)).alias("avg_driver_late_rate"),
-            r2(F.sum("total_revenue_delivered")).alias("total_revenue_by_participants"),
-        )
-        .alias("m")
-    )
-    on = (F.col("s.incentive_program") == F.col("m.incentive_program")) & (F.col("s.region") == F.col("m.region"))
-    return (
-        summary.join(metrics, on, "left")
-        .select(
-            F.col("s.incentive_program").alias("incentive_program"),
-            F.col("s.region").alias("region"),
-            "s.participating_drivers",
-            "s.total_incentive_records",
-            "s.qualified_count",
-            "s.qualification_rate",
-            "s.total_bonus_paid",
-            "s.avg_bonus_amount",
-            "s.avg_delivery_target",
-            "s.avg_actual_deliveries",
-            "s.avg_target_achievement_rate",
-            "m.avg_driver_delivery_time",
-            "m.avg_driver_completion_rate",
-            "m.avg_driver_acceptance_rate",
-            "m.avg_driver_late_rate",
-            "m.total_revenue_by_participants",
-            per(F.col("m.total_revenue_by_participants"), F.col("s.total_bonus_paid"), 4).alias(
-                "revenue_to_bonus_ratio"
-            ),
-        )
-        .orderBy(*sort_asc("incentive_program", "region"))
-    )
+    j = di.join(perf, "driver_id", "left")
+    qualified = j.bonus_qualified
+    keys = ["incentive_program", "region"]
+    g = j.groupBy(*keys).agg(
+        F.count_distinct("driver_id").alias("participating_drivers"),
+        F.count(F.lit(1)).alias("total_incentive_records"),
+        count_where(qualified).alias("qualified_count"),
+        r2(sum_where(qualified, j.bonus_amount)).alias("total_bonus_paid"),
+        r2(exact_mean(j.bonus_amount)).alias("avg_bonus_amount"),
+        r2(exact_mean(j.delivery_target)).alias("avg_delivery_target"),
+        r2(exact_mean(j.actual_deliveries)).alias("avg_actual_deliveries"),
+        r4(mean_of_ratio(j.actual_deliveries, j.delivery_target)).alias("avg_target_achievement_rate"),
+        r2(mean_of_rounded(F.col("avg_delivery_time_min"), 2)).alias("_delivery_time"),
+        r4(mean_of_rounded(F.col("completion_rate"), 4)).alias("_completion"),
+        r4(mean_of_rounded(F.col("acceptance_rate"), 4)).alias("_acceptance"),
+        r4(mean_of_rounded(F.col("late_delivery_rate"), 4)).alias("_late"),
+        r2(F.sum("total_revenue_delivered")).alias("_revenue"),
+    )
+    matched = F.col("incentive_program").isNotNull() & F.col("region").isNotNull()
+    revenue = F.when(matched, F.col("_revenue"))
+    return g.select(
+        *keys,
+        "participating_drivers",
+        "total_incentive_records",
+        "qualified_count",
+        r4(F.col("qualified_count") / F.col("total_incentive_records")).alias("qualification_rate"),
+        "total_bonus_paid",
+        "avg_bonus_amount",
+        "avg_delivery_target",
+        "avg_actual_deliveries",
+        "avg_target_achievement_rate",
+        F.when(matched, F.col("_delivery_time")).alias("avg_driver_delivery_time"),
+        F.when(matched, F.col("_completion")).alias("avg_driver_completion_rate"),
+        F.when(matched, F.col("_acceptance")).alias("avg_driver_acceptance_rate"),
+        F.when(matched, F.col("_late")).alias("avg_driver_late_rate"),
+        revenue.alias("total_revenue_by_participants"),
+        per(revenue, F.col("total_bonus_paid"), 4).alias("revenue_to_bonus_ratio"),
+    ).orderBy(*sort_asc("incentive_program", "region"))
 
 
 def driver_segment_rollup(stg_drivers: DataFrame, stg_orders: DataFrame) -> DataFrame:
