@@ -58,7 +58,13 @@ def order_acceptance(stg_orders: DataFrame, stg_order_status_logs: DataFrame) ->
         F.min(F.when(logs.status == "created", logs.status_datetime)).alias("created_at"),
         F.min(F.when(logs.status == "accepted", logs.status_datetime)).alias("accepted_at"),
     )
-    assignments = stg_orders.select("order_id", "driver_id").dropDuplicates(["order_id", "driver_id"])
+    # Partitioning the pairs by order ID serves both the de-duplication and the
+    # join with the per-order log summary, so the pairs are shuffled once.
+    assignments = (
+        stg_orders.select("order_id", "driver_id")
+        .repartition("order_id")
+        .dropDuplicates(["order_id", "driver_id"])
+    )
     joined = assignments.join(per_order, "order_id")
     return joined.groupBy("driver_id").agg(
         F.count(F.lit(1)).alias("orders_with_logs"),
