@@ -134,3 +134,19 @@ def test_only_the_latest_run_is_resumed(spark, sf0001, warehouse, monkeypatch):
     assert refresh.unfinished_run(store) is not None
     refresh.warehouse_refresh(spark, sf0001, warehouse, gate=True)
     assert refresh.unfinished_run(store) is None
+
+
+def test_ingest_fails_whole_job_before_landing_anything(spark, sf0001, tmp_path):
+    from deliverylens.sources import SOURCE_NAMES
+
+    for name in SOURCE_NAMES:
+        if name != "support_tickets":
+            os.symlink(os.path.join(sf0001, f"{name}.parquet"), os.path.join(tmp_path, f"{name}.parquet"))
+    # Made-up tickets whose ticket_id arrives as text.
+    good = read_source(spark, sf0001, "support_tickets")
+    good.withColumn("ticket_id", F.col("ticket_id").cast("string")).write.parquet(
+        os.path.join(tmp_path, "support_tickets.parquet")
+    )
+    with pytest.raises(SourceSchemaError):
+        jobs.source_ingest(spark, str(tmp_path))
+    assert jobs.store_for(spark, str(tmp_path)).commits().count() == 0
