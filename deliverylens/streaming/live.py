@@ -166,17 +166,38 @@ def campaign_funnel_updates(interactions: DataFrame) -> DataFrame:
     )
 
 
-def ticket_flow_updates(ticket_logs: DataFrame) -> DataFrame:
-    """Hourly distinct tickets opened, escalated and resolved, plus other status rows."""
+TICKET_FLOW_STATUSES = ("open", "escalated", "resolved")
+
+
+def ticket_flow_other_updates(ticket_logs: DataFrame) -> DataFrame:
+    """Hourly count of log rows with any status other than open, escalated or resolved.
+
+    Repeated logs are removed on log ID first.
+    """
     deduped = with_event_time(ticket_logs, "status_datetime").dropDuplicates(["log_id", EVENT])
-    st, tid = F.col("status"), F.col("ticket_id")
+    st = F.col("status")
     agg = deduped.groupBy(F.window(EVENT, "1 hour").alias("_w")).agg(
-        F.size(F.collect_set(F.when(st == "open", tid))).cast("long").alias("opened"),
-        F.size(F.collect_set(F.when(st == "escalated", tid))).cast("long").alias("escalated"),
-        F.size(F.collect_set(F.when(st == "resolved", tid))).cast("long").alias("resolved"),
-        F.count(F.when(~st.isin("open", "escalated", "resolved") | st.isNull(), 1)).alias("other_status"),
+        F.count(F.when(~st.isin(*TICKET_FLOW_STATUSES) | st.isNull(), 1)).alias("other_status")
     )
-    return agg.select(clock_of_instant(F.col("_w.start")).alias("window_start"), "opened", "escalated", "resolved", "other_status")
+    return agg.select(clock_of_instant(F.col("_w.start")).alias("window_start"), "other_status")
+
+
+def ticket_flow_status_updates(ticket_logs: DataFrame) -> DataFrame:
+    """Hourly distinct tickets opened, escalated and resolved.
+
+    Each (hour, status, ticket) is kept once by a watermarked deduplication
+    and only then counted, so the state holds no per-hour set of tickets.
+    """
+    logs = ticket_logs.where(F.col("status").isin(*TICKET_FLOW_STATUSES))
+    # Start of the log's clock hour as an instant, computed without the session zone.
+    hour_micros = F.floor(micros_of(F.col("status_datetime")) / F.lit(3_600_000_000)).cast("long") * 3_600_000_000
+    timed = logs.withColumn(EVENT, F.timestamp_micros(hour_micros)).withWatermark(EVENT, ALLOWED_LATENESS)
+    firsts = timed.dropDuplicates([EVENT, "status", "ticket_id"])
+    st = F.col("status")
+    agg = firsts.groupBy(F.window(EVENT, "1 hour").alias("_w")).agg(
+        *[F.count(F.when(st == s, 1)).alias(name) for s, name in zip(TICKET_FLOW_STATUSES, ("opened", "escalated", "resolved"))]
+    )
+    return agg.select(clock_of_instant(F.col("_w.start")).alias("window_start"), "opened", "escalated", "resolved")
 
 
 def app_usage_session_updates(sessions: DataFrame) -> DataFrame:
@@ -351,10 +372,20 @@ class LiveJobs:
         return self._run("live_campaign_funnel", stream, ["campaign_id", "window_start"])
 
     def ticket_flow(self, ticket_logs_path: str) -> DataFrame:
-        stream = ticket_flow_updates(
-            read_stream(self.spark, ticket_logs_path, "support_ticket_status_logs", self.max_files)
+        def stream():
+            return read_stream(self.spark, ticket_logs_path, "support_ticket_status_logs", self.max_files)
+
+        statuses = self._run("live_ticket_flow_statuses", ticket_flow_status_updates(stream()), ["window_start"])
+        others = self._run("live_ticket_flow_other", ticket_flow_other_updates(stream()), ["window_start"])
+        zero = F.lit(0).cast("long")
+        joined = statuses.join(others, statuses["window_start"] == others["window_start"], "full")
+        return joined.select(
+            F.coalesce(statuses["window_start"], others["window_start"]).alias("window_start"),
+            F.coalesce(statuses["opened"], zero).alias("opened"),
+            F.coalesce(statuses["escalated"], zero).alias("escalated"),
+            F.coalesce(statuses["resolved"], zero).alias("resolved"),
+            F.coalesce(others["other_status"], zero).alias("other_status"),
         )
-        return self._run("live_ticket_flow", stream, ["window_start"])
 
     def app_usage(self, sessions_path: str) -> DataFrame:
         keys = ["session_day", "app_version", "device_type"]

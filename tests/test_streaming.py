@@ -93,3 +93,15 @@ def test_windowed_views_restart_over_growing_input(spark, sf001):
     assert_same_rows(jobs.campaign_funnel(interactions), sf001, reference_sql("live_campaign_funnel"))
     assert_same_rows(jobs.app_usage(sessions), sf001, reference_sql("live_app_usage"))
     assert_same_rows(jobs.interaction_dedup(interactions), sf001, reference_sql("live_interaction_dedup"))
+
+
+def test_live_windows_ignore_a_half_hour_session_zone(spark, sf001):
+    jobs = LiveJobs(spark, TableStore(spark, tempfile.mkdtemp(prefix="live-wh-")))
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        flow = jobs.ticket_flow(os.path.join(sf001, "support_ticket_status_logs*.parquet"))
+        demand = jobs.zone_demand(os.path.join(sf001, "order_transactions*.parquet"))
+        assert_same_rows(flow, sf001, reference_sql("live_ticket_flow"))
+        assert_same_rows(demand, sf001, reference_sql("live_zone_demand"))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
