@@ -47,8 +47,8 @@ def map_slices(df: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], pa.R
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         step = make()
         for batch in batches:
-            for at in range(0, batch.num_rows, SLICE_ROWS):
-                out = step(batch.slice(at, SLICE_ROWS))
+            for at in range(0, batch.num_rows, rows):
+                out = step(batch.slice(at, rows))
                 if out is not None:
                     yield out
 
