@@ -161,3 +161,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         digests.drop("bands").join(classes, "text_key", "left")
         .select("doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept"))
     )
+
+
+def without_near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one document of each group of near copies, the one with the smallest doc_id.
+
+    Keeps all columns.  Repeated rows of a document become one row; rows without
+    doc_id stay.
+    """
+    copies = near_duplicates(docs, shingle_words, percent).where("doc_id <> component_id").select("doc_id").distinct()
+    kept = docs.where("doc_id IS NOT NULL").join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id"])
+    return kept.select(*docs.columns).union(docs.where("doc_id IS NULL"))
