@@ -106,6 +106,29 @@ def confirmed_links(pairs: DataFrame, texts: DataFrame, shingle_words: int, perc
     return rows.mapInArrow(compare, "a BIGINT, b BIGINT")
 
 
+def shared_shingles(texts: DataFrame, chosen: DataFrame, shingle_words: int) -> DataFrame:
+    """For each of the ``chosen`` documents: doc_id, n (its shingles) and common (those that another chosen one has too).
+
+    No two documents have more shingles in common than either shares with anyone,
+    which rules out most pairs without comparing them.
+    """
+
+    def make():
+        def spread(batch: pa.RecordBatch) -> pa.RecordBatch:
+            found = [_shingles(text.as_py(), shingle_words) for text in batch.column(1)]
+            docs = np.repeat(batch.column(0).to_numpy(), [len(x) for x in found])
+            return pa.RecordBatch.from_arrays([pa.array(docs, pa.int64()), pa.array(np.concatenate(found).view(np.int64))], ["doc_id", "shingle"])
+
+        return spread
+
+    wanted = texts.join(chosen.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", "text")
+    rows = saved(map_slices(wanted, make, "doc_id BIGINT, shingle BIGINT"))
+    alone = rows.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("high")).where("doc_id = high")
+    own = alone.groupBy("doc_id").agg(F.count("*").alias("own"))
+    sizes = rows.groupBy("doc_id").agg(F.count("*").alias("n")).join(own, "doc_id", "left")
+    return sizes.select("doc_id", "n", (F.col("n") - F.coalesce("own", F.lit(0))).alias("common"))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Groups of near copies among ``docs`` (doc_id, text).
 
@@ -120,7 +143,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     document.  In each band bucket only the member that shares most buckets is
     compared with the others, which links copies of one original without forming
     all pairs.  Then members of a bucket that are still in different components
-    are compared with each other.
+    are compared with each other, unless each has so many shingles of its own that
+    they can't be similar enough.
     """
     digests = saved(text_digests(docs, shingle_words))
     usable = digests.where("doc_id IS NOT NULL AND text_key IS NOT NULL")
@@ -147,8 +171,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     )
     split = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
     open_rows = saved(placed.join(split.select("band"), "band"))
-    left, right = open_rows.toDF("band", "a", "ca"), open_rows.toDF("band", "b", "cb")
-    rest = left.join(right, "band").where("ca < cb").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    open_rows = saved(open_rows.join(shared_shingles(texts, open_rows, shingle_words), "doc_id").where(100 * F.col("common") >= percent * F.col("n")))
+    left, right = open_rows.toDF("a", "band", "ca", "na", "sa"), open_rows.toDF("b", "band", "cb", "nb", "sb")
+    most = F.least("sa", "sb")
+    possible = 100 * most >= percent * (F.col("na") + F.col("nb") - most)
+    rest = left.join(right, "band").where((F.col("ca") < F.col("cb")) & possible).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     tried = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     more = saved(confirmed_links(rest.join(tried, ["a", "b"], "left_anti"), texts, shingle_words, percent))
     groups = stars if more.isEmpty() else connected_components(stars.toDF("a", "b").union(more))
