@@ -72,8 +72,8 @@ def text_digests(docs: DataFrame, shingle_words: int) -> DataFrame:
 SPREAD = 64
 
 
-def confirmed_links(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """Those ``pairs`` (a, b) whose full shingle sets are similar enough.
+def compared(pairs: DataFrame, texts: DataFrame, shingle_words: int) -> DataFrame:
+    """Compare the full shingle sets of ``pairs`` (a, b): a, b, the size of both sets, what they have in common, and what only b has.
 
     Each task streams over rows sorted by ``a``: first that document, then all it
     is compared with, so it holds two sets at a time.  A document with many
@@ -91,42 +91,45 @@ def confirmed_links(pairs: DataFrame, texts: DataFrame, shingle_words: int, perc
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group, base = None, np.empty(0, np.uint64)
         for batch in batches:
-            links = []
+            found: list[tuple] = []
             for a, part, b, text in zip(*(batch.column(k) for k in range(4))):
-                a, b, found = a.as_py(), b.as_py(), _shingles(text.as_py(), shingle_words)
+                a, b, own = a.as_py(), b.as_py(), _shingles(text.as_py(), shingle_words)
                 if a == b:
-                    group, base = (a, part.as_py()), found
+                    group, base = (a, part.as_py()), own
                     continue
                 assert group == (a, part.as_py())
-                common = len(np.intersect1d(base, found, assume_unique=True))
-                if 100 * common >= percent * (len(base) + len(found) - common):
-                    links.append((a, b))
-            yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], ["a", "b"])
+                extra = np.setdiff1d(own, base, assume_unique=True)
+                found.append((a, b, len(base), len(own), len(own) - len(extra), extra.view(np.int64)))
+            kinds = [pa.int64()] * 5 + [pa.list_(pa.int64())]
+            yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], kind) for k, kind in enumerate(kinds)], ["a", "b", "n_a", "n", "common", "extra"])
 
-    return rows.mapInArrow(compare, "a BIGINT, b BIGINT")
+    return rows.mapInArrow(compare, "a BIGINT, b BIGINT, n_a BIGINT, n BIGINT, common BIGINT, extra ARRAY<BIGINT>")
 
 
-def shared_shingles(texts: DataFrame, chosen: DataFrame, shingle_words: int) -> DataFrame:
-    """For each of the ``chosen`` documents: doc_id, n (its shingles) and common (those that another chosen one has too).
+def unseen_pairs(tested: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) that may be similar although neither is similar enough to the leader they were compared with.
 
-    No two documents have more shingles in common than either shares with anyone,
-    which rules out most pairs without comparing them.
+    Two documents share at most the shingles that both have in common with their
+    leader, plus shingles that the leader lacks but both have.  Only pairs for which
+    that can reach the needed similarity are returned; pairs of one component are
+    left out.
     """
-
-    def make():
-        def spread(batch: pa.RecordBatch) -> pa.RecordBatch:
-            found = [_shingles(text.as_py(), shingle_words) for text in batch.column(1)]
-            docs = np.repeat(batch.column(0).to_numpy(), [len(x) for x in found])
-            return pa.RecordBatch.from_arrays([pa.array(docs, pa.int64()), pa.array(np.concatenate(found).view(np.int64))], ["doc_id", "shingle"])
-
-        return spread
-
-    wanted = texts.join(chosen.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", "text")
-    rows = saved(map_slices(wanted, make, "doc_id BIGINT, shingle BIGINT"))
-    alone = rows.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("high")).where("doc_id = high")
-    own = alone.groupBy("doc_id").agg(F.count("*").alias("own"))
-    sizes = rows.groupBy("doc_id").agg(F.count("*").alias("n")).join(own, "doc_id", "left")
-    return sizes.select("doc_id", "n", (F.col("n") - F.coalesce("own", F.lit(0))).alias("common"))
+    of = lambda c: groups.select(F.col("node").alias(c), F.col("component_id").alias(f"group_{c}"))
+    placed = tested.join(of("a"), "a", "left").join(of("b"), "b", "left").select(
+        "a", "b", F.coalesce("group_a", "a").alias("group_a"), F.coalesce("group_b", "b").alias("group"), "n", "common", "extra"
+    )
+    outside = saved(placed.where("group <> group_a").drop("group_a"))
+    members = placed.join(outside.select("a").distinct(), "a", "left_semi").drop("group_a")
+    left, right = outside.toDF("leader", "a", "ga", "na", "ca", "ea"), members.toDF("leader", "b", "gb", "nb", "cb", "eb")
+    enough = lambda common: (100 + percent) * common >= percent * (F.col("na") + F.col("nb"))
+    both = F.least("ca", "cb")
+    plain = left.drop("ea").join(right.drop("eb"), "leader").where((F.col("ga") != F.col("gb")) & enough(both)).select("a", "b")
+    by_extra = left.withColumn("extra", F.explode("ea")).drop("ea").join(right.withColumn("extra", F.explode("eb")).drop("eb"), ["leader", "extra"])
+    more = (
+        by_extra.where("ga <> gb").groupBy("leader", "a", "b", "na", "nb", "ca", "cb").agg(F.count("*").alias("extras"))
+        .where(enough(both + F.col("extras"))).select("a", "b")
+    )
+    return plain.union(more).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -142,9 +145,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     Candidates share a band.  Equal word sequences are first reduced to one
     document.  In each band bucket only the member that shares most buckets is
     compared with the others, which links copies of one original without forming
-    all pairs.  Then members of a bucket that are still in different components
-    are compared with each other, unless each has so many shingles of its own that
-    they can't be similar enough.
+    all pairs.  What that comparison tells of both then leaves few pairs of members
+    that could still be linked; these are compared too.
     """
     digests = saved(text_digests(docs, shingle_words))
     usable = digests.where("doc_id IS NOT NULL AND text_key IS NOT NULL")
@@ -163,21 +165,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     )
     pairs = saved(shared.join(leaders, "band").where("a <> doc_id").select("a", F.col("doc_id").alias("b")).distinct())
     texts = saved(docs.select("doc_id", "text").join(shared.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]))
-    links = saved(confirmed_links(pairs, texts, shingle_words, percent))
-    stars = connected_components(links)
-
-    placed = shared.join(stars.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "band", "doc_id", F.coalesce("component_id", "doc_id").alias("component")
-    )
-    split = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-    open_rows = saved(placed.join(split.select("band"), "band"))
-    open_rows = saved(open_rows.join(shared_shingles(texts, open_rows, shingle_words), "doc_id").where(100 * F.col("common") >= percent * F.col("n")))
-    left, right = open_rows.toDF("a", "band", "ca", "na", "sa"), open_rows.toDF("b", "band", "cb", "nb", "sb")
-    most = F.least("sa", "sb")
-    possible = 100 * most >= percent * (F.col("na") + F.col("nb") - most)
-    rest = left.join(right, "band").where((F.col("ca") < F.col("cb")) & possible).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    tried = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    more = saved(confirmed_links(rest.join(tried, ["a", "b"], "left_anti"), texts, shingle_words, percent))
+    similar = F.expr(f"100 * common >= {percent} * (n_a + n - common)")
+    tested = saved(compared(pairs, texts, shingle_words))
+    stars = connected_components(tested.where(similar).select("a", "b"))
+    rest = saved(unseen_pairs(tested, stars, percent))
+    more = saved(compared(rest, texts, shingle_words).where(similar).select("a", "b"))
     groups = stars if more.isEmpty() else connected_components(stars.toDF("a", "b").union(more))
 
     classes = firsts.join(groups, F.col("first_id") == F.col("node"), "left").select(
