@@ -95,13 +95,13 @@ def _odd_numbers(n: int, seed: int) -> np.ndarray:
 
 
 def word_hashes(text: bytes) -> np.ndarray:
-    """A 64-bit hash of each word of a text, words being runs of bytes above 32.
+    """A 64-bit hash of each word of a text whose words are separated by spaces.
 
     All words are hashed at once: each byte is multiplied by a random odd number
     that depends on its place in the word, and the products of a word are added.
     """
     data = np.frombuffer(text, np.uint8)
-    inside = data > 32
+    inside = data != 32
     edge = np.diff(inside.view(np.int8), prepend=np.int8(0), append=np.int8(0))
     start, end = np.flatnonzero(edge == 1), np.flatnonzero(edge == -1)
     if not len(start):
