@@ -178,19 +178,22 @@ def with_language(docs: DataFrame, model: PieceModel, name: str = "language") ->
     shared, key = docs.sparkSession.sparkContext.broadcast(model.parts), ("word scores", uuid.uuid4().hex)
 
     def predict(texts: pa.Array) -> pa.Array:
-        model, known = per_worker(key, lambda: (PieceModel(*shared.value), {}))
+        model, known, rows = per_worker(key, lambda: (PieceModel(*shared.value), {}, np.empty((2 * KEPT_WORDS, len(shared.value[0])))))
         out = []
         for text in texts:
             words = letter_words(text.as_py())
             if not any(map(str.isalpha, words)) or not model.languages:
                 out.append({"lang_pred": "und", "score": 0.0})
                 continue
-            if len(known) > KEPT_WORDS:
-                known.clear()
-            new = [*{w for w in words if w not in known}]
-            if new:
-                known.update(zip(new, model.scores(new)))
-            total = model.priors + np.sum([*map(known.__getitem__, words)], axis=0)
+            total = model.priors.copy()
+            for at in range(0, len(words), KEPT_WORDS):
+                part = words[at : at + KEPT_WORDS]
+                if len(known) > KEPT_WORDS:
+                    known.clear()
+                if new := [*set(part).difference(known)]:
+                    rows[len(known) : len(known) + len(new)] = model.scores(new)
+                    known.update(zip(new, range(len(known), len(known) + len(new))))
+                total += rows[np.fromiter(map(known.__getitem__, part), np.int64, len(part))].sum(0)
             best = int(total.argmax())
             out.append({"lang_pred": model.languages[best], "score": float(1 / np.exp(total - total[best]).sum())})
         return pa.array(out, pa.struct([("lang_pred", pa.string()), ("score", pa.float64())]))

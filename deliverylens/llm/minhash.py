@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .common import map_slices, mix, per_worker, saved, shingle_hashes, spaced_words, word_hashes
@@ -73,7 +73,7 @@ SPREAD = 64
 
 
 def compared(pairs: DataFrame, texts: DataFrame, shingle_words: int) -> DataFrame:
-    """Compare the full shingle sets of ``pairs`` (a, b): a, b, the size of both sets, what they have in common, and what only b has.
+    """Compare the full shingle sets of ``pairs`` (a, b): a, b, the size of both sets, how much they have in common, and what only one of them has.
 
     Each task streams over rows sorted by ``a``: first that document, then all it
     is compared with, so it holds two sets at a time.  A document with many
@@ -98,38 +98,44 @@ def compared(pairs: DataFrame, texts: DataFrame, shingle_words: int) -> DataFram
                     group, base = (a, part.as_py()), own
                     continue
                 assert group == (a, part.as_py())
-                extra = np.setdiff1d(own, base, assume_unique=True)
-                found.append((a, b, len(base), len(own), len(own) - len(extra), extra.view(np.int64)))
+                edits = np.setxor1d(base, own, assume_unique=True)
+                found.append((a, b, len(base), len(own), (len(base) + len(own) - len(edits)) // 2, edits.view(np.int64)))
             kinds = [pa.int64()] * 5 + [pa.list_(pa.int64())]
-            yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], kind) for k, kind in enumerate(kinds)], ["a", "b", "n_a", "n", "common", "extra"])
+            yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], kind) for k, kind in enumerate(kinds)], ["a", "b", "n_a", "n", "common", "edits"])
 
-    return rows.mapInArrow(compare, "a BIGINT, b BIGINT, n_a BIGINT, n BIGINT, common BIGINT, extra ARRAY<BIGINT>")
+    return rows.mapInArrow(compare, "a BIGINT, b BIGINT, n_a BIGINT, n BIGINT, common BIGINT, edits ARRAY<BIGINT>")
 
 
-def unseen_pairs(tested: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) that may be similar although neither is similar enough to the leader they were compared with.
+def links_beyond_leaders(tested: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) where a isn't similar enough to the leader that both were compared with.
 
-    Two documents share at most the shingles that both have in common with their
-    leader, plus shingles that the leader lacks but both have.  Only pairs for which
-    that can reach the needed similarity are returned; pairs of one component are
-    left out.
+    Let a document's edits be the shingles that only it or only the leader has.
+    Two documents differ in exactly those edits that they don't share.  As a alone
+    differs too much from the leader, b can only be similar to a if they share at
+    least half of b's edits, but for a difference in length.  So one of b's rarer
+    edits must be a's too, and pairs are found through these.
     """
     of = lambda c: groups.select(F.col("node").alias(c), F.col("component_id").alias(f"group_{c}"))
     placed = tested.join(of("a"), "a", "left").join(of("b"), "b", "left").select(
-        "a", "b", F.coalesce("group_a", "a").alias("group_a"), F.coalesce("group_b", "b").alias("group"), "n", "common", "extra"
+        F.col("a").alias("leader"), "b", F.coalesce("group_a", "a").alias("group_a"), F.coalesce("group_b", "b").alias("group"), "n_a", "n", "edits"
     )
-    outside = saved(placed.where("group <> group_a").drop("group_a"))
-    members = placed.join(outside.select("a").distinct(), "a", "left_semi").drop("group_a")
-    left, right = outside.toDF("leader", "a", "ga", "na", "ca", "ea"), members.toDF("leader", "b", "gb", "nb", "cb", "eb")
-    enough = lambda common: (100 + percent) * common >= percent * (F.col("na") + F.col("nb"))
-    both = F.least("ca", "cb")
-    plain = left.drop("ea").join(right.drop("eb"), "leader").where((F.col("ga") != F.col("gb")) & enough(both)).select("a", "b")
-    by_extra = left.withColumn("extra", F.explode("ea")).drop("ea").join(right.withColumn("extra", F.explode("eb")).drop("eb"), ["leader", "extra"])
-    more = (
-        by_extra.where("ga <> gb").groupBy("leader", "a", "b", "na", "nb", "ca", "cb").agg(F.count("*").alias("extras"))
-        .where(enough(both + F.col("extras"))).select("a", "b")
+    outside = placed.where("group <> group_a").select("leader", F.col("b").alias("a"), F.col("group").alias("ga"), F.explode("edits").alias("edit"))
+    outside = saved(outside)
+    common = outside.groupBy("leader", "edit").agg(F.count("*").alias("times"))
+    # Shared edits >= (edits + q (n_a - n)) / 2 with q = (1 - similarity) / (1 + similarity); one less guards against rounding.
+    size, q = F.size("edits"), (100 - percent) / (100 + percent)
+    least = F.greatest(F.ceil((size + q * (F.col("n_a") - F.col("n"))) / 2 - 1e-6), F.lit(1))
+    members = placed.join(outside.select("leader").distinct(), "leader", "left_semi").select(
+        "leader", "b", "group", (size - least + 1).alias("tries"), F.explode("edits").alias("edit")
     )
-    return plain.union(more).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    rarest = F.row_number().over(Window.partitionBy("leader", "b").orderBy(F.coalesce("times", F.lit(0)), "edit"))
+    keys = members.join(common, ["leader", "edit"], "left").withColumn("place", rarest).where("place <= tries AND times > 0")
+    pairs = keys.select("leader", "edit", "b", F.col("group").alias("gb")).join(outside, ["leader", "edit"]).where("ga <> gb")
+    edits = lambda c: tested.select(F.col("a").alias("leader"), F.col("b").alias(c), F.col("n").alias(f"n_{c}"), F.col("edits").alias(f"edits_{c}"))
+    both = pairs.select("leader", "a", "b").distinct().join(edits("a"), ["leader", "a"]).join(edits("b"), ["leader", "b"])
+    apart = F.size("edits_a") + F.size("edits_b") - 2 * F.size(F.array_intersect("edits_a", "edits_b"))
+    total = F.col("n_a") + F.col("n_b")
+    return both.where(100 * (total - apart) >= percent * (total + apart)).select("a", "b").distinct()
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -145,8 +151,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     Candidates share a band.  Equal word sequences are first reduced to one
     document.  In each band bucket only the member that shares most buckets is
     compared with the others, which links copies of one original without forming
-    all pairs.  What that comparison tells of both then leaves few pairs of members
-    that could still be linked; these are compared too.
+    all pairs.  Members that this leaves apart are then linked by how they
+    differ from the leader.
     """
     digests = saved(text_digests(docs, shingle_words))
     usable = digests.where("doc_id IS NOT NULL AND text_key IS NOT NULL")
@@ -168,8 +174,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     similar = F.expr(f"100 * common >= {percent} * (n_a + n - common)")
     tested = saved(compared(pairs, texts, shingle_words))
     stars = connected_components(tested.where(similar).select("a", "b"))
-    rest = saved(unseen_pairs(tested, stars, percent))
-    more = saved(compared(rest, texts, shingle_words).where(similar).select("a", "b"))
+    more = saved(links_beyond_leaders(tested, stars, percent))
     groups = stars if more.isEmpty() else connected_components(stars.toDF("a", "b").union(more))
 
     classes = firsts.join(groups, F.col("first_id") == F.col("node"), "left").select(

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import os
 import re
-
-import numpy as np
+from array import array
 
 from .common import per_worker
 
@@ -13,6 +12,9 @@ _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: White space and the word after it.  The tokenizers used here never join a word with the space that follows.
 _CHUNK = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 
+#: ASCII letters with at most one space before them.
+_PLAIN = re.compile(" ?[a-zA-Z]+")
+
 #: Distinct words whose ids a Python worker keeps.
 KEPT_WORDS = 600_000
 
@@ -30,11 +32,18 @@ class _WordIds(dict):
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # control strings in a text stay ordinary text
+        # A plain word is one unit of the model, which can be asked directly: much faster, with equal ids.
+        lower = self.tokenizer.encode("A", add_special_tokens=False).ids == self.tokenizer.encode("a", add_special_tokens=False).ids
+        self.model, self.plain = self.tokenizer.model, (lambda w: w.strip(" ").lower()) if lower else (lambda w: w.replace(" ", "Ġ"))
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= KEPT_WORDS:
             self.clear()
-        ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        if _PLAIN.fullmatch(word):
+            found = [token.id for token in self.model.tokenize(self.plain(word))]
+        else:
+            found = self.tokenizer.encode(word, add_special_tokens=False).ids
+        ids = array("I", found).tobytes()
         if len(word) <= 64:
             self[word] = ids
         return ids
