@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def one_row_per_key(batch: DataFrame, keys: list[str]) -> DataFrame:
-    """Collapse rows sharing a key, which are copies, to one (partially aggregated)."""
+def one_row_per_key(batch: DataFrame, keys: list[str], version: str | None = None) -> DataFrame:
+    """Keep one row per key: that with the largest ``version``, or with the largest values where that ties or isn't given."""
     others = [c for c in batch.columns if c not in keys]
     if not others:
         return batch.distinct()
-    return batch.groupBy(*keys).agg(F.any_value(F.struct(*others)).alias("_row")).select(
+    first = [version] if version else []
+    return batch.groupBy(*keys).agg(F.max(F.struct(*first, *(c for c in others if c not in first))).alias("_row")).select(
         *keys, *[F.col(f"_row.{c}").alias(c) for c in others]
     ).select(*batch.columns)
 

@@ -153,8 +153,8 @@ TIME_RULES: list[tuple[str, str, str, str, str]] = [
 def time_order_violations(sources: dict[str, DataFrame]) -> DataFrame:
     """One row per (source, record, rule) whose timestamps run backwards.
 
-    A rule with a NULL side does not fire.  ``event_time`` is the first-named
-    timestamp of the rule; repeated rows collapse to one.
+    A rule with a NULL side does not fire.  ``event_time`` is the timestamp
+    that comes too early; repeated rows collapse to one.
     """
     parts = []
     for rule, source, id_col, first, second in TIME_RULES:
@@ -164,7 +164,7 @@ def time_order_violations(sources: dict[str, DataFrame]) -> DataFrame:
                 F.lit(source).alias("source_name"),
                 F.col(id_col).cast("long").alias("record_id"),
                 F.lit(rule).alias("rule"),
-                F.col(first).alias("event_time"),
+                F.col(second).alias("event_time"),
             )
         )
     flagged = reduce(DataFrame.unionByName, parts)

@@ -1,6 +1,6 @@
 """Approximate aggregates for dashboards over the whole history.
 
-Reach uses mergeable HyperLogLog sketches (``hll_sketch_agg``), quantiles use
+Reach uses mergeable theta sketches (``theta_sketch_agg``), quantiles use
 Spark's Greenwald-Khanna ``percentile_approx``; both aggregate map-side and
 move fixed-size summaries through the shuffle, whatever the group size.
 """
@@ -20,23 +20,23 @@ from ..functions import minutes_between, month_start
 # functions by value lets workers run them without the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# log2 of the HLL sketch's bucket count: relative error about 0.8%, and exact
-# counts while a sketch holds fewer than about a thousand distinct values.
+# log2 of the number of hashes a theta sketch keeps: counts are exact until it
+# is full and have a relative error of about 0.8% beyond.
 REACH_LG_K = 14
 # percentile_approx accuracy: rank error at most 1/accuracy of the group size.
 QUANTILE_ACCURACY = 10_000
 
 
 def campaign_reach_sketches(campaign_interactions: DataFrame) -> DataFrame:
-    """Per (campaign, month): exact row count and an HLL sketch of customers.
+    """Per (campaign, month): exact row count and a theta sketch of customers.
 
-    Sketches of different months can be merged with ``hll_union_agg`` to get
+    Sketches of different months can be merged with ``theta_union_agg`` to get
     reach over any span without rescanning the interactions.
     """
     i = campaign_interactions
     return i.groupBy("campaign_id", month_start(i.interaction_datetime).alias("month")).agg(
         F.count(F.lit(1)).alias("interactions"),
-        F.hll_sketch_agg(i.customer_id, REACH_LG_K).alias("customer_sketch"),
+        F.theta_sketch_agg(i.customer_id, REACH_LG_K).alias("customer_sketch"),
     )
 
 
@@ -46,7 +46,7 @@ def approx_campaign_reach(campaign_interactions: DataFrame) -> DataFrame:
         "campaign_id",
         "month",
         "interactions",
-        F.hll_sketch_estimate("customer_sketch").alias("approx_customers"),
+        F.theta_sketch_estimate("customer_sketch").alias("approx_customers"),
     )
 
 

@@ -8,16 +8,16 @@ from ..operators.merge import merge_rows, one_row_per_key
 from ..sources import TableStore
 
 
-def merge_batch(store: TableStore, name: str, batch: DataFrame, keys: list[str]) -> DataFrame:
+def merge_batch(store: TableStore, name: str, batch: DataFrame, keys: list[str], version: str | None = None) -> DataFrame:
     """Upsert ``batch`` into table ``name`` and return the merged table read back.
 
     New keys are inserted, keys already stored are replaced by the batch's
-    row, and every other stored row is kept as it is.  Copies within the batch
-    collapse to one row per key.  The merged table is committed as a new
+    row, and every other stored row is kept as it is.  Of several rows of a
+    key in the batch, that with the largest ``version`` column counts.  The merged table is committed as a new
     version, so readers never see a half-merged table; if the table does not
     exist yet the batch becomes its first version.
     """
-    updates = one_row_per_key(batch, keys)
+    updates = one_row_per_key(batch, keys, version)
     current = store.current(name)
     if current is None:
         return store.replace(updates, name)

@@ -14,9 +14,7 @@ already committed are kept, and the rest are built in dependency order.
 
 from __future__ import annotations
 
-import hashlib
 import time
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,18 +30,8 @@ RUN_SCHEMA = "run_id STRING, phase STRING, gate BOOLEAN, at_ms BIGINT, code STRI
 CHECKS_TABLE = "staging_key_check_results"
 
 
-def code_fingerprint() -> str:
-    """Hash of the library's source files, recorded with every run.
-
-    A stopped run is resumed only by the same code, so tables kept from before
-    the stop were built by the code that finishes the run.
-    """
-    root = Path(__file__).resolve().parent.parent
-    digest = hashlib.sha1()
-    for path in sorted(root.rglob("*.py")) + sorted(root.rglob("*.sql")):
-        digest.update(path.relative_to(root).as_posix().encode())
-        digest.update(path.read_bytes())
-    return digest.hexdigest()
+#: Raise this when a model's definition changes, so that a stopped run isn't finished with tables of two kinds.
+MODELS_VERSION = "1"
 
 
 def _mark_run(store: TableStore, run_id: str, phase: str, gate: bool) -> None:
@@ -53,7 +41,7 @@ def _mark_run(store: TableStore, run_id: str, phase: str, gate: bool) -> None:
         F.lit(phase).alias("phase"),
         F.lit(gate).alias("gate"),
         F.lit(int(time.time() * 1000)).cast("long").alias("at_ms"),
-        F.lit(code_fingerprint()).alias("code"),
+        F.lit(MODELS_VERSION).alias("code"),
     ).write.mode("errorifexists").json(f"{store.root}/_runs/{run_id}_{phase}")
 
 
@@ -79,7 +67,7 @@ def unfinished_run(store: TableStore) -> tuple[str, bool] | None:
         .limit(1)
         .collect()
     )
-    if not latest or latest[0].finished or latest[0].code != code_fingerprint():
+    if not latest or latest[0].finished or latest[0].code != MODELS_VERSION:
         return None
     return latest[0].run_id, bool(latest[0].gate)
 
@@ -149,7 +137,7 @@ def warehouse_refresh(
 
 
 def resume_warehouse_refresh(spark: SparkSession, source_dir: str, warehouse: str, gate: bool = True) -> DataFrame:
-    """Finish the latest refresh that stopped part-way, or run a fresh one.
+    """Finish the latest refresh that stopped part-way with the same gate, or run a fresh one.
 
     Tables the stopped run already committed are kept as they are; tables it
     never committed, and so every table downstream of them, are built now.
@@ -158,9 +146,9 @@ def resume_warehouse_refresh(spark: SparkSession, source_dir: str, warehouse: st
     """
     store = TableStore(spark, warehouse)
     pending = unfinished_run(store)
-    if pending is None:
+    if pending is None or pending[1] != gate:
         return warehouse_refresh(spark, source_dir, warehouse, gate)
-    run_id, gate = pending
+    run_id = pending[0]
     commits = store.commits([m.name for m in MODELS]).where(F.col("run_id") == run_id).collect()
     done = {c.table_name: (c.version, int(c.row_count)) for c in commits if c.table_name in MODEL_BY_NAME}
     status = _run_models(spark, source_dir, store, run_id, gate, done)

@@ -1,30 +1,21 @@
 """Live views of orders, ad interactions, tickets and app sessions.
 
 Each job turns one source into a stream, removes exact repeats with
-watermarked deduplication, aggregates with Spark's stateful operators (or a
-per-order state function with event-time timers) and writes the changed
+watermarked deduplication, aggregates with Spark's stateful operators and writes the changed
 result rows after every micro-batch (see :mod:`deliverylens.streaming.sink`).
 """
 
 from __future__ import annotations
 
-import sys
 import hashlib
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ..functions import clock_of_instant, event_instant, micros_of
 from ..sources import TableStore, source_schema
 from .sink import ChangeLog, read_result, run_changelog, run_upserting
 
-# The Pandas functions below run in Python workers; shipping this module's
-# functions by value lets workers run them without the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # Rows arrive up to three days behind their neighbours; the watermark trails
 # the latest event time by more than that, so no row is ever dropped as late.
 ALLOWED_LATENESS = "4 days"
@@ -57,75 +48,32 @@ def _window_columns(window: str = "_w") -> list:
     ]
 
 
-def _ntz_of_ms(c: str):
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.when(F.col(c).isNotNull(), F.timestamp_add("MILLISECOND", F.col(c), epoch))
-
-
-ORDER_STATUS_STATE_SCHEMA = "at_ms LONG, log_id LONG, status STRING, first_ms LONG, log_ids ARRAY<LONG>"
-ORDER_STATUS_OUTPUT_SCHEMA = "order_id LONG, current_status STRING, at_ms LONG, first_ms LONG, log_rows LONG"
+# Partial results of an order's logs and how those of several micro-batches combine.
+def order_status_combined() -> dict:
+    return {
+        "last": F.max("last"),
+        "first_seen": F.min("first_seen"),
+        "log_ids": F.array_distinct(F.flatten(F.collect_list("log_ids"))),
+    }
 
 
-def _track_status(key, batches, state):
-    """Per-order state: the latest log (time, log ID, status), first time and log IDs seen.
-
-    Log IDs are kept per order (a handful per order), which removes exact
-    repeats without a separate deduplication state.  The event-time timer is
-    set to the order's latest log time; once the watermark, which trails the
-    newest event by more than the allowed lateness, passes it, no further log
-    of the order can arrive and its state is dropped.  Its last emitted row
-    stays in the result table.
-    """
-    (order_id,) = key
-    if state.hasTimedOut:
-        state.remove()
-        return
-    if state.exists:
-        at, log_id, status, first, seen = state.get
-        seen = set(seen)
-    else:
-        at, log_id, status, first, seen = None, None, None, None, set()
-    for pdf in batches:
-        fresh = pdf[~pdf["log_id"].isin(seen)].drop_duplicates("log_id")
-        if fresh.empty:
-            continue
-        seen.update(int(x) for x in fresh["log_id"])
-        top = fresh.sort_values(["ts_ms", "log_id"]).iloc[-1]
-        if at is None or (int(top["ts_ms"]), int(top["log_id"])) > (at, log_id):
-            at, log_id, status = int(top["ts_ms"]), int(top["log_id"]), top["status"]
-        lo = int(fresh["ts_ms"].min())
-        first = lo if first is None else min(first, lo)
-    state.update((at, log_id, status, first, sorted(seen)))
-    state.setTimeoutTimestamp(max(at, state.getCurrentWatermarkMs() + 1))
-    yield pd.DataFrame(
-        {"order_id": [order_id], "current_status": [status], "at_ms": [at], "first_ms": [first], "log_rows": [len(seen)]}
+def order_status_parts(logs: DataFrame) -> DataFrame:
+    """Per order of one micro-batch: latest log (ties to the larger log ID), first time and log IDs."""
+    return logs.groupBy("order_id").agg(
+        F.max(F.struct("status_datetime", "log_id", "status")).alias("last"),
+        F.min("status_datetime").alias("first_seen"),
+        F.collect_set("log_id").alias("log_ids"),
     )
 
 
-def order_status_updates(logs: DataFrame) -> DataFrame:
-    """Current status per order, maintained from the status-log stream.
-
-    The latest log wins, ties going to the larger log ID; repeated logs count
-    once.  State is kept only while an order can still receive logs (see
-    :func:`_track_status`), so it is bounded by the orders active within the
-    allowed lateness rather than by all orders ever seen.
-    """
-    timed = with_event_time(logs.where(F.col("status_datetime").isNotNull()), "status_datetime").select(
-        "order_id", "log_id", "status", (micros_of(F.col("status_datetime")) / 1000).cast("long").alias("ts_ms"), EVENT
-    )
-    tracked = timed.groupBy("order_id").applyInPandasWithState(
-        _track_status,
-        outputStructType=ORDER_STATUS_OUTPUT_SCHEMA,
-        stateStructType=ORDER_STATUS_STATE_SCHEMA,
-        outputMode="update",
-        timeoutConf=GroupStateTimeout.EventTimeTimeout,
-    )
-    return tracked.select(
+def current_order_status(parts: DataFrame) -> DataFrame:
+    """The current-status table from the combined partial results."""
+    return parts.select(
         "order_id",
-        "current_status",
-        _ntz_of_ms("at_ms").alias("status_at"),
-        _ntz_of_ms("first_ms").alias("first_seen"),
-        "log_rows",
+        F.col("last.status").alias("current_status"),
+        F.col("last.status_datetime").alias("status_at"),
+        "first_seen",
+        F.size("log_ids").cast("long").alias("log_rows"),
     )
 
 
@@ -241,79 +189,44 @@ def app_usage_customer_updates(sessions: DataFrame) -> DataFrame:
 
 
 FINAL_STATUSES = ["completed", "canceled", "failed"]
-STUCK_AFTER_MS = 60 * 60 * 1000
-STUCK_STATE_SCHEMA = "created_ms LONG, finished_ms LONG"
-STUCK_OUTPUT_SCHEMA = "order_id LONG, created_ms LONG, finished_ms LONG, alert BOOLEAN"
+STUCK_AFTER = "INTERVAL 60 MINUTES"
 
 
-def _track_order(key, batches, state):
-    """Per-order state: earliest creation and earliest finish, in epoch milliseconds.
+def stuck_order_combined() -> dict:
+    return {"created_at": F.min("created_at"), "finished_at": F.min("finished_at")}
 
-    Every time an order's rows arrive its current verdict is emitted (the
-    sink keeps one row per order).  An event-time timer fires once the
-    watermark passes 60 minutes after creation; the verdict is then final and
-    the state is dropped.
-    """
-    (order_id,) = key
-    if state.hasTimedOut:
-        state.remove()
-        return
-    created, finished = state.get if state.exists else (None, None)
-    for pdf in batches:
-        c = pdf.loc[pdf["status"] == "created", "ts_ms"]
-        f = pdf.loc[pdf["status"].isin(FINAL_STATUSES), "ts_ms"]
-        if len(c):
-            created = int(c.min()) if created is None else min(created, int(c.min()))
-        if len(f):
-            finished = int(f.min()) if finished is None else min(finished, int(f.min()))
-    state.update((created, finished))
-    if created is not None:
-        state.setTimeoutTimestamp(max(created + STUCK_AFTER_MS, state.getCurrentWatermarkMs() + 1))
-    alert = created is not None and (finished is None or finished - created > STUCK_AFTER_MS)
-    yield pd.DataFrame(
-        {"order_id": [order_id], "created_ms": [created], "finished_ms": [finished], "alert": [alert]}
-    ).astype({"created_ms": "Int64", "finished_ms": "Int64"})
-
-
-def stuck_order_updates(logs: DataFrame) -> DataFrame:
-    """Verdicts on orders not finished within 60 minutes of creation."""
-    relevant = logs.where(F.col("status").isin("created", *FINAL_STATUSES))
-    timed = with_event_time(relevant, "status_datetime").select(
-        "order_id", "status", (micros_of(F.col("status_datetime")) / 1000).cast("long").alias("ts_ms"), EVENT
-    )
-    return timed.groupBy("order_id").applyInPandasWithState(
-        _track_order,
-        outputStructType=STUCK_OUTPUT_SCHEMA,
-        stateStructType=STUCK_STATE_SCHEMA,
-        outputMode="update",
-        timeoutConf=GroupStateTimeout.EventTimeTimeout,
-    )
 
+def stuck_order_parts(logs: DataFrame) -> DataFrame:
+    """Per order of one micro-batch: earliest creation and earliest finish."""
+    at = lambda *statuses: F.min(F.when(F.col("status").isin(*statuses), F.col("status_datetime")))
+    return logs.groupBy("order_id").agg(at("created").alias("created_at"), at(*FINAL_STATUSES).alias("finished_at"))
 
-def stuck_order_alerts(verdicts: DataFrame) -> DataFrame:
-    """Alert rows from the maintained verdict table."""
-    return verdicts.where(F.col("alert")).select(
-        "order_id",
-        _ntz_of_ms("created_ms").alias("created_at"),
-        _ntz_of_ms("finished_ms").alias("finished_at"),
-        F.floor((F.col("finished_ms") - F.col("created_ms")) / F.lit(60_000)).cast("long").alias("minutes_open"),
+
+def stuck_order_alerts(parts: DataFrame) -> DataFrame:
+    """Orders not finished within 60 minutes of creation, from the combined partial results."""
+    minutes = F.timestamp_diff("MINUTE", F.col("created_at"), F.col("finished_at"))
+    late = F.col("finished_at").isNull() | (F.col("finished_at") > F.col("created_at") + F.expr(STUCK_AFTER))
+    return parts.where(F.col("created_at").isNotNull() & late).select(
+        "order_id", "created_at", "finished_at", minutes.cast("long").alias("minutes_open")
     )
 
 
-# Bump when a view's state layout changes, so it starts from a fresh checkpoint.
-STATE_VERSION = 1
+def overdue_orders(created: DataFrame, finished: DataFrame) -> DataFrame:
+    """One alert per order once event time shows that no finish came within 60 minutes of its creation.
 
+    Both arguments are streams of status logs.  An order without a match is
+    released by the watermark, after which its state is dropped.
+    """
+    c = with_event_time(created.where(F.col("status") == "created"), "status_datetime").dropDuplicates(["order_id", EVENT])
+    f = with_event_time(finished.where(F.col("status").isin(*FINAL_STATUSES)), "status_datetime")
+    f = f.select(F.col("order_id").alias("_id"), F.col(EVENT).alias("_finished"))
+    in_time = (F.col("order_id") == F.col("_id")) & (F.col("_finished") <= F.col(EVENT) + F.expr(STUCK_AFTER)) & (F.col("_finished") >= F.col(EVENT))
+    joined = c.join(f, in_time, "left_outer")
+    return joined.where("_id IS NULL").select("order_id", F.col("status_datetime").alias("created_at"))
 
-def _code_fingerprint() -> str:
-    """Hash of the code that defines the live views' logic and state."""
-    from .. import functions as expressions
-    from . import sink
 
-    digest = hashlib.sha1()
-    for module in (sys.modules[__name__], sink, expressions):
-        with open(module.__file__, "rb") as f:
-            digest.update(f.read())
-    return digest.hexdigest()
+# Bump when a view's state layout changes, so it starts from a fresh checkpoint.
+STATE_VERSION = 2
 
 
 class LiveJobs:
@@ -330,15 +243,12 @@ class LiveJobs:
 
     @staticmethod
     def tagged(name: str, stream: DataFrame) -> str:
-        """A view's name keyed by its code and the layout of its output.
+        """A view's name keyed by the version of its state and the layout of its output.
 
-        When the code of the views or their output columns change, the
-        checkpoint and the result table get new names, so the view is rebuilt
-        from its sources instead of failing on incompatible state or keeping
-        results computed by other code.  Unchanged code resumes from its
-        checkpoint.
+        A change of either starts the view anew from its sources; any other
+        change of code resumes from the checkpoint.
         """
-        key = f"{STATE_VERSION}:{_code_fingerprint()}:{stream.schema.simpleString()}"
+        key = f"{STATE_VERSION}:{stream.schema.simpleString()}"
         return f"{name}_{hashlib.sha1(key.encode()).hexdigest()[:8]}"
 
     def checkpoint(self, tagged_name: str) -> str:
@@ -350,16 +260,19 @@ class LiveJobs:
         run_upserting(self.spark, stream, self.store, table, keys, self.checkpoint(table))
         return read_result(self.spark, self.store, table, stream.schema)
 
-    def _run_changelog(self, name: str, stream: DataFrame, keys: list[str]) -> DataFrame:
-        """Maintain a large per-key view (one row per order) as a change log."""
+    def _run_changelog(self, name: str, stream: DataFrame, summarise, combine: dict) -> DataFrame:
+        """Maintain a view with one row per order from the partial results of its micro-batches."""
         table = self.tagged(name, stream)
-        log = ChangeLog(self.store, table, keys)
-        run_changelog(stream, log, self.checkpoint(table))
-        return log.read(stream.schema)
+        log = ChangeLog(self.store, table, ["order_id"], combine)
+        run_changelog(stream, log, self.checkpoint(table), summarise)
+        return log.read(summarise(self.spark.createDataFrame([], stream.schema)).schema)
+
+    def _status_logs(self, logs_path: str) -> DataFrame:
+        return read_stream(self.spark, logs_path, "order_status_logs", self.max_files)
 
     def order_status(self, logs_path: str) -> DataFrame:
-        stream = order_status_updates(read_stream(self.spark, logs_path, "order_status_logs", self.max_files))
-        return self._run_changelog("live_order_status", stream, ["order_id"])
+        parts = self._run_changelog("live_order_status", self._status_logs(logs_path), order_status_parts, order_status_combined())
+        return current_order_status(parts)
 
     def zone_demand(self, orders_path: str) -> DataFrame:
         stream = zone_demand_updates(read_stream(self.spark, orders_path, "order_transactions", self.max_files))
@@ -410,10 +323,23 @@ class LiveJobs:
             (F.try_divide(sessions["_secs"], sessions["_timed"].cast("double")) / F.lit(60.0)).alias("avg_minutes"),
         )
 
+    def _append(self, name: str, rows: DataFrame) -> DataFrame:
+        """Append a stream's rows to a table by the file sink, whose commit log keeps restarts exactly-once."""
+        table = self.tagged(name, rows)
+        path = f"{self.store.root}/{table}"
+        writer = rows.writeStream.format("parquet").outputMode("append").option("checkpointLocation", self.checkpoint(table))
+        writer.trigger(availableNow=True).start(path).awaitTermination()
+        return self.spark.read.schema(rows.schema).parquet(path)
+
+    def overdue_alerts(self, logs_path: str) -> DataFrame:
+        """Alerts written so far, each once, when event time passed the order's limit."""
+        return self._append("live_overdue_alerts", overdue_orders(self._status_logs(logs_path), self._status_logs(logs_path)))
+
     def stuck_orders(self, logs_path: str) -> DataFrame:
-        stream = stuck_order_updates(read_stream(self.spark, logs_path, "order_status_logs", self.max_files))
-        verdicts = self._run_changelog("live_stuck_order_verdicts", stream, ["order_id"])
-        return stuck_order_alerts(verdicts)
+        """Write the alerts that are due, then return the state after all logs."""
+        self.overdue_alerts(logs_path)
+        parts = self._run_changelog("live_stuck_orders", self._status_logs(logs_path), stuck_order_parts, stuck_order_combined())
+        return stuck_order_alerts(parts)
 
     def interaction_dedup(self, interactions_path: str) -> DataFrame:
         """Each interaction exactly once, appended to a clean table by the file sink.
@@ -423,15 +349,4 @@ class LiveJobs:
         """
         stream = read_stream(self.spark, interactions_path, "campaign_interactions", self.max_files)
         deduped = with_event_time(stream, "interaction_datetime").dropDuplicates(["interaction_id", EVENT])
-        name = self.tagged("live_interaction_dedup", deduped)
-        path = f"{self.store.root}/{name}"
-        query = (
-            deduped.drop(EVENT)
-            .writeStream.format("parquet")
-            .outputMode("append")
-            .option("checkpointLocation", self.checkpoint(name))
-            .trigger(availableNow=True)
-            .start(path)
-        )
-        query.awaitTermination()
-        return self.spark.read.schema(source_schema("campaign_interactions")).parquet(path)
+        return self._append("live_interaction_dedup", deduped.drop(EVENT))

@@ -88,10 +88,12 @@ class ChangeLog:
     the batches written since that snapshot.
     """
 
-    def __init__(self, store: TableStore, name: str, keys: list[str]):
+    def __init__(self, store: TableStore, name: str, keys: list[str], combine: dict | None = None):
+        """``combine`` maps each value column to the aggregate that joins a key's partial results; without it the latest batch wins."""
         self.store = store
         self.name = name
         self.keys = keys
+        self.combine = combine
 
     def _batch_table(self, batch_id: int) -> str:
         return f"{self.name}/changes/{batch_id // EPOCH:09d}/{batch_id:012d}"
@@ -99,7 +101,7 @@ class ChangeLog:
     def append(self, batch: DataFrame, batch_id: int) -> None:
         self.store.write(batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long")), self._batch_table(batch_id))
         if (batch_id + 1) % COMPACT_AFTER == 0:
-            self.compact()
+            self.compact(batch_id)
 
     def _latest_versions(self, pattern: str, after_batch: int | None = None) -> list[tuple[str, str]]:
         """(table, version) of the latest commit of each table matching ``pattern``."""
@@ -119,14 +121,13 @@ class ChangeLog:
         commit = self.store.current(f"{self.name}/snapshot")
         if commit is None:
             return None, -1
-        base = self.store.read_version(commit.table_name, commit.version)
-        covered = base.agg(F.max(BATCH_COLUMN)).first()[0]
-        return base, (-1 if covered is None else covered)
+        # The run that wrote a snapshot is the last batch it covers, whether or not that batch changed a row.
+        return self.store.read_version(commit.table_name, commit.version), int(commit.run_id)
 
     def _resolve(self) -> DataFrame | None:
         base, covered = self._snapshot()
         first_epoch = (covered + 1) // EPOCH
-        epochs = ",".join(f"{e:09d}" for e in range(first_epoch, first_epoch + 2))
+        epochs = ",".join(f"{e:09d}" for e in range(first_epoch, first_epoch + COMPACT_AFTER // EPOCH + 2))
         pending = self._latest_versions(f"{self.name}/changes/{{{epochs}}}/*", after_batch=covered)
         parts = [self.store.read_version(t, v) for t, v in pending]
         if base is not None:
@@ -137,15 +138,17 @@ class ChangeLog:
         for part in parts[1:]:
             rows = rows.unionByName(part)
         values = [c for c in rows.columns if c not in self.keys]
+        if self.combine:
+            return rows.groupBy(*self.keys).agg(*[f.alias(c) for c, f in self.combine.items()], F.max(BATCH_COLUMN).alias(BATCH_COLUMN))
         return rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_row")).select(
             *self.keys, *[F.col(f"_row.{c}").alias(c) for c in values]
         )
 
-    def compact(self) -> None:
-        """Write the latest row per key as a new snapshot."""
+    def compact(self, batch_id: int) -> None:
+        """Write the latest row per key as a new snapshot that covers all batches up to ``batch_id``."""
         latest = self._resolve()
         if latest is not None:
-            self.store.write(latest, f"{self.name}/snapshot")
+            self.store.write(latest, f"{self.name}/snapshot", run_id=str(batch_id))
 
     def read(self, schema) -> DataFrame:
         latest = self._resolve()
@@ -154,11 +157,11 @@ class ChangeLog:
         return latest.drop(BATCH_COLUMN)
 
 
-def run_changelog(stream: DataFrame, log: ChangeLog, checkpoint: str) -> StreamingQuery:
-    """Run ``stream`` in update mode, appending each micro-batch to ``log``."""
+def run_changelog(stream: DataFrame, log: ChangeLog, checkpoint: str, summarise=lambda batch: batch) -> StreamingQuery:
+    """Run ``stream`` in update mode, appending what ``summarise`` makes of each micro-batch to ``log``."""
     query = (
         stream.writeStream.outputMode("update")
-        .foreachBatch(log.append)
+        .foreachBatch(lambda batch, batch_id: log.append(summarise(batch), batch_id))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

@@ -74,7 +74,7 @@ def test_resume_after_a_stop_matches_an_uninterrupted_run(spark, sf0001, warehou
     assert "report_driver_performance" not in before and "int_driver_performance" in before
 
     monkeypatch.setattr(refresh, "build_model", original)
-    status = refresh.resume_warehouse_refresh(spark, sf0001, warehouse).collect()
+    status = refresh.resume_warehouse_refresh(spark, sf0001, warehouse, gate=False).collect()
     assert all(r.status == "written" for r in status)
     assert {r.table_name: r.row_count for r in status} == _expected_counts(spark, sf0001)
     after = {c.table_name: c.version for c in store.commits().collect()}
