@@ -28,6 +28,8 @@ def test_an_order_that_finishes_a_week_later_keeps_its_history_and_alert(spark):
         [_log(4, 3, "created", days=6), _log(5, 3, "completed", days=6, minutes=61)],
         [_log(6, 4, "created", days=12), _log(1, 1, "created")],
         [_log(7, 1, "completed", days=8), _log(8, 5, "completed", days=12)],
+        [_log(9, 6, "completed", days=12), _log(11, 8, "created", days=12)],  # released by the batches that follow
+        [_log(10, 7, "completed", days=12), _log(12, 9, "created", days=12)],
     ]
     for k, rows in enumerate(files):
         part = os.path.join(tempfile.mkdtemp(prefix="live-part-"), "p")
@@ -38,9 +40,9 @@ def test_an_order_that_finishes_a_week_later_keeps_its_history_and_alert(spark):
         stuck = {r.order_id: r.minutes_open for r in jobs.stuck_orders(incoming).collect()}
     first = status[1]
     assert (first.current_status, first.first_seen, first.log_rows) == ("completed", START, 2)
-    assert stuck == {1: 8 * 24 * 60, 3: 61, 4: None}
+    assert stuck == {1: 8 * 24 * 60, 3: 61, 4: None, 8: None, 9: None}
     alerts = [r.order_id for r in jobs.overdue_alerts(incoming).collect()]
-    # Order 4 is new, so event time hasn't passed its limit yet.
+    # The others are new, so event time hasn't passed their limit yet.
     assert sorted(alerts) == [1, 3]
 
 
