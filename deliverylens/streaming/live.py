@@ -215,7 +215,8 @@ def overdue_orders(created: DataFrame, finished: DataFrame) -> DataFrame:
     """One alert per order once event time shows that no finish came within 60 minutes of its creation.
 
     Both arguments are streams of status logs.  An order without a match is
-    released by the watermark, after which its state is dropped.
+    released by the watermark, after which its state is dropped.  Event time moves
+    on only while both new and finished orders arrive.
     """
     c = with_event_time(created.where(F.col("status") == "created"), "status_datetime").dropDuplicates(["order_id", EVENT])
     f = with_event_time(finished.where(F.col("status").isin(*FINAL_STATUSES)), "status_datetime")
