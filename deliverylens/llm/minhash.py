@@ -122,17 +122,25 @@ def links_beyond_leaders(tested: DataFrame, groups: DataFrame, percent: int) ->
     outside = placed.where("group <> group_a").select("leader", F.col("b").alias("a"), F.col("group").alias("ga"), F.size("edits").alias("ea"), F.col("n").alias("na"), F.explode("edits").alias("edit"))
     outside = saved(outside)
     common = outside.groupBy("leader", "edit").agg(F.count("*").alias("times"))
-    # Shared edits >= (edits + q (n_a - n)) / 2 with q = (1 - similarity) / (1 + similarity); one less guards against rounding.
+    # Shared edits >= (edits + q (n_a - n)) / 2 with q = (1 - similarity) / (1 + similarity); a little less guards against rounding.
     size, q = F.size("edits"), (100 - percent) / (100 + percent)
     least = F.greatest(F.ceil((size + q * (F.col("n_a") - F.col("n"))) / 2 - 1e-6), F.lit(1))
     members = placed.join(outside.select("leader").distinct(), "leader", "left_semi").select(
-        "leader", "b", "group", (size - least + 1).alias("tries"), size.alias("eb"), F.col("n").alias("nb"), F.explode("edits").alias("edit")
+        "leader", "b", F.col("group").alias("gb"), (size - least + 1).alias("tries"), size.alias("eb"), F.col("n").alias("nb"), F.explode("edits").alias("edit")
     )
-    rarest = F.row_number().over(Window.partitionBy("leader", "b").orderBy(F.coalesce("times", F.lit(0)), "edit"))
-    keys = members.join(common, ["leader", "edit"], "left").withColumn("place", rarest).where("place <= tries AND times > 0")
+
+    def ranked(rows: DataFrame, node: str) -> DataFrame:
+        """Each document's edits that documents outside have, with their place among all its edits, the rarest first."""
+        rarest = F.row_number().over(Window.partitionBy("leader", node).orderBy(F.coalesce("times", F.lit(0)), "edit"))
+        return rows.join(common, ["leader", "edit"], "left").withColumn(f"place_{node}", rarest).where("times > 0").drop("times")
+
     # Documents differ at least by as many shingles as their numbers of edits do.
     near = (100 + percent) * F.abs(F.col("ea") - F.col("eb")) <= (100 - percent) * (F.col("na") + F.col("nb"))
-    pairs = keys.select("leader", "edit", "b", F.col("group").alias("gb"), "eb", "nb").join(outside, ["leader", "edit"]).where((F.col("ga") != F.col("gb")) & near)
+    # Two sets that share so many edits also share one that leaves room for the others behind it in both.
+    needed = F.greatest(F.ceil((F.col("ea") + F.col("eb") - q * (F.col("na") + F.col("nb"))) / 2 - 1e-6), F.lit(1))
+    room = (F.col("ea") - F.col("place_a") + 1 >= needed) & (F.col("eb") - F.col("place_b") + 1 >= needed)
+    keys = ranked(members, "b").where("place_b <= tries")
+    pairs = keys.join(ranked(outside, "a"), ["leader", "edit"]).where((F.col("ga") != F.col("gb")) & near & room)
     edits = lambda c: tested.select(F.col("a").alias("leader"), F.col("b").alias(c), F.col("n").alias(f"n_{c}"), F.col("edits").alias(f"edits_{c}"))
     both = pairs.groupBy("a", "b").agg(F.min("leader").alias("leader")).join(edits("a"), ["leader", "a"]).join(edits("b"), ["leader", "b"])
     apart = F.size("edits_a") + F.size("edits_b") - 2 * F.size(F.array_intersect("edits_a", "edits_b"))
