@@ -368,6 +368,90 @@ def incentive_period_performance(driver_incentive_logs: DataFrame, order_transac
     )
 
 
+def incentive_period_revenue(driver_incentive_logs: DataFrame, order_transactions: DataFrame) -> DataFrame:
+    """Revenue that an incentive program's drivers delivered in its months, beside the bonus paid.
+
+    Completed orders are summed per (driver, month) before they meet the
+    participants.  A driver in two programs in one month counts in both.
+    """
+    per_month = (
+        order_transactions.where((F.col("order_status") == COMPLETED) & F.col("driver_id").isNotNull())
+        .groupBy("order_id")
+        .agg(*[F.any_value(c).alias(c) for c in ("driver_id", "order_datetime", "total_amount")])
+        .groupBy("driver_id", F.trunc(F.col("order_datetime").cast("date"), "MM").alias("period"))
+        .agg(F.sum("total_amount").alias("in_month"))
+    )
+    per_driver = per_month.groupBy("driver_id").agg(F.sum("in_month").alias("in_all"))
+    participants = driver_incentive_logs.groupBy(
+        "incentive_program", F.trunc("applied_date", "MM").alias("period"), "driver_id"
+    ).agg(F.sum(F.when(F.col("bonus_qualified"), F.col("bonus_amount"))).alias("bonus"))
+    money = lambda total: F.coalesce(total, F.lit(0)).cast("decimal(28,2)")
+    totals = (
+        participants.join(per_month, ["driver_id", "period"], "left")
+        .join(per_driver, "driver_id", "left")
+        .groupBy("incentive_program", "period")
+        .agg(
+            F.count("driver_id").alias("drivers"),
+            money(F.sum("bonus")).alias("bonus_paid"),
+            money(F.sum("in_month")).alias("revenue"),
+            money(F.sum("in_all")).alias("in_all"),
+        )
+    )
+    return totals.select(
+        "incentive_program",
+        "period",
+        "drivers",
+        "bonus_paid",
+        "revenue",
+        ((F.col("in_all") - F.col("revenue")).cast("double") / F.lit(11.0)).alias("revenue_per_other_month"),
+        F.when(F.col("bonus_paid") > 0, ratio(F.col("revenue"), F.col("bonus_paid"))).alias("revenue_per_bonus"),
+    )
+
+
+def zone_peak_open_orders(order_transactions: DataFrame) -> DataFrame:
+    """The most orders open at once in each delivery zone and day, and when that was first reached.
+
+    Changes are summed per moment, and each day starts from the number carried
+    over midnight.  So a busy zone is spread over its days, and the running sum
+    over a whole zone has one row per day.
+    """
+    o = (
+        order_transactions.where(
+            (F.col("order_status") == COMPLETED) & (F.col("delivery_datetime") > F.col("order_datetime"))
+        )
+        .groupBy("order_id")
+        .agg(*[F.any_value(c).alias(c) for c in ("delivery_zone", "order_datetime", "delivery_datetime")])
+    )
+    changes = (
+        o.select("delivery_zone", F.explode(F.create_map("order_datetime", F.lit(1), "delivery_datetime", F.lit(-1))).alias("at", "change"))
+        .groupBy("delivery_zone", "at")
+        .agg(F.sum("change").alias("change"))
+    )
+    day = F.col("at").cast("date").alias("day")
+    by_day = Window.partitionBy("delivery_zone").orderBy("day")
+    open_after = F.sum("change").over(by_day)
+    # Days without any change still count while orders stay open.
+    last_day = F.when(F.col("after") > 0, F.date_sub("next_day", 1)).otherwise(F.col("day"))
+    days = (
+        changes.groupBy("delivery_zone", day)
+        .agg(F.sum("change").alias("change"))
+        .select("delivery_zone", "day", "change", open_after.alias("after"), F.lead("day").over(by_day).alias("next_day"))
+        .select("delivery_zone", F.col("day").alias("first_day"), "change", "after", F.explode(F.sequence("day", F.coalesce(last_day, "day"))).alias("day"))
+    )
+    carried = F.when(F.col("day") == F.col("first_day"), F.col("after") - F.col("change")).otherwise(F.col("after"))
+    midnights = days.select("delivery_zone", F.col("day").cast("timestamp_ntz").alias("at"), carried.alias("change"))
+    moments = changes.union(midnights).groupBy("delivery_zone", "at").agg(F.sum("change").alias("change"))
+    within_day = Window.partitionBy("delivery_zone", "day").orderBy("at")
+    return (
+        moments.select("delivery_zone", day, "at", "change")
+        .select("delivery_zone", "day", "at", F.sum("change").over(within_day).alias("n"))
+        .groupBy("delivery_zone", "day")
+        .agg(F.min(F.struct((-F.col("n")).alias("less"), "at")).alias("peak"))
+        .where("peak.less < 0")
+        .select("delivery_zone", "day", (-F.col("peak.less")).alias("peak_open_orders"), F.col("peak.at").alias("peak_at"))
+    )
+
+
 def driver_bonus_paid(driver_incentive_logs: DataFrame) -> DataFrame:
     """Incentive bonus offered and paid per driver and program."""
     di = driver_incentive_logs

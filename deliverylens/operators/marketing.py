@@ -12,10 +12,12 @@ from ..functions import (
     hours_between,
     mean_of_rounded,
     month_index,
+    month_start,
     per,
     r2,
     r4,
     rate,
+    ratio,
     sort_asc,
     sum_where,
 )
@@ -294,6 +296,128 @@ def retarget_return_gap(
     )
 
 
+def retarget_order_return_rate(
+    campaign_master: DataFrame, campaign_interactions: DataFrame, order_transactions: DataFrame
+) -> DataFrame:
+    """Share of each retargeting campaign's earlier customers who ordered again after first touch.
+
+    A customer's earliest and latest order decide both questions, so orders
+    are reduced to one row per customer before they meet the targets.
+    """
+    span = order_transactions.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+        F.min("order_datetime").alias("first_order"), F.max("order_datetime").alias("last_order")
+    )
+    previous = F.col("first_order") < F.col("first_touch")
+    counts = (
+        retargeting_targets(campaign_master, campaign_interactions)
+        .join(span, "customer_id", "left")
+        .groupBy("campaign_id")
+        .agg(
+            F.count(F.lit(1)).alias("targeted_customers"),
+            count_where(previous).alias("previous_customers"),
+            count_where(previous & (F.col("last_order") >= F.col("first_touch"))).alias("returned_customers"),
+        )
+    )
+    names = (
+        campaign_master.where(F.col("campaign_type") == "retargeting")
+        .groupBy("campaign_id")
+        .agg(F.min("campaign_name").alias("campaign_name"), F.min("targeting_strategy").alias("targeting_strategy"))
+    )
+    return counts.join(names, "campaign_id").select(
+        "campaign_id",
+        "campaign_name",
+        "targeting_strategy",
+        "targeted_customers",
+        "previous_customers",
+        "returned_customers",
+        ratio(F.col("returned_customers"), F.col("previous_customers")).alias("return_rate"),
+    )
+
+
+def campaign_last_click_revenue(order_transactions: DataFrame, campaign_interactions: DataFrame) -> DataFrame:
+    """Completed orders and their revenue, credited to the campaign the customer clicked last.
+
+    Orders without an earlier click form the group of the NULL campaign.  The
+    time of the last click comes from the as-of lookup, so a customer's orders
+    are never paired with all of their clicks.
+    """
+    placed = (
+        order_transactions.where(F.col("order_status") == "completed")
+        .groupBy("order_id")
+        .agg(*[F.any_value(c).alias(c) for c in ("customer_id", "order_datetime", "total_amount")])
+        .groupBy("customer_id", "order_datetime")
+        .agg(F.count(F.lit(1)).alias("orders"), F.sum("total_amount").alias("revenue"))
+        # A click in the moment of the order counts as earlier.
+        .withColumn("just_after", F.col("order_datetime") + F.expr("INTERVAL '0.000001' SECOND"))
+    )
+    clicks = campaign_interactions.where((F.col("event_type") == CLICK) & F.col("customer_id").isNotNull())
+    found = nearest_events(
+        placed, clicks, "customer_id", "just_after", "interaction_datetime", ["customer_id", "order_datetime"]
+    )
+    clicked = clicks.groupBy("customer_id", F.col("interaction_datetime").alias("last_before")).agg(
+        F.max_by("campaign_id", "interaction_id").alias("campaign_id")
+    )
+    return (
+        found.join(clicked, ["customer_id", "last_before"], "left")
+        .groupBy("campaign_id", month_start(F.col("order_datetime")).alias("order_month"), "customer_id")
+        .agg(F.sum("orders").alias("orders"), F.sum("revenue").alias("revenue"))
+        .groupBy("campaign_id", "order_month")
+        .agg(
+            F.sum("orders").alias("orders"),
+            F.count("customer_id").alias("customers"),
+            F.sum("revenue").cast("decimal(28,2)").alias("revenue"),
+        )
+    )
+
+
+def conversion_order_reconciliation(campaign_interactions: DataFrame, order_transactions: DataFrame) -> DataFrame:
+    """Each campaign's logged conversions and revenue beside the orders that they name.
+
+    Conversions are counted per (campaign, order, customer) before they meet
+    the orders, and then per (campaign, order), so every order counts once.
+    """
+    conversions = (
+        campaign_interactions.where(F.col("event_type") == CONVERSION)
+        .groupBy("interaction_id")
+        .agg(*[F.any_value(c).alias(c) for c in ("campaign_id", "order_id", "customer_id", "revenue")])
+        .groupBy("campaign_id", "order_id", "customer_id")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("revenue").alias("logged"))
+    )
+    named = conversions.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(F.sum("n").alias("times_named"))
+    orders = (
+        order_transactions.where(F.col("order_id").isNotNull())
+        .groupBy("order_id")
+        .agg(
+            F.any_value("customer_id").alias("buyer"),
+            F.any_value("total_amount").alias("amount"),
+            F.any_value(F.coalesce(F.col("order_status") == "completed", F.lit(False))).alias("completed"),
+        )
+        .join(named, "order_id")
+    )
+    same_customer = F.coalesce(F.col("buyer") == F.col("customer_id"), F.lit(False))
+    per_order = (
+        conversions.join(orders, "order_id", "left")
+        .groupBy("campaign_id", "order_id", "completed", "amount", "times_named")
+        .agg(
+            F.sum("n").alias("n"),
+            F.sum("logged").alias("logged"),
+            sum_where(F.col("completed").isNotNull() & ~same_customer, F.col("n")).alias("other"),
+        )
+    )
+    known = F.col("completed").isNotNull()
+    money = lambda total: F.coalesce(total, F.lit(0)).cast("decimal(28,2)")
+    return per_order.groupBy("campaign_id").agg(
+        F.sum("n").alias("conversions"),
+        sum_where(~known, F.col("n")).alias("no_order"),
+        sum_where(~F.col("completed"), F.col("n")).alias("not_completed"),
+        F.sum("other").alias("other_customer"),
+        count_where(known).alias("named_orders"),
+        count_where(F.col("times_named") > 1).alias("shared_orders"),
+        money(F.sum("logged")).alias("logged_revenue"),
+        money(F.sum(F.when(F.col("completed"), F.col("amount")))).alias("order_revenue"),
+    )
+
+
 def retarget_retention_by_month(
     stg_campaigns: DataFrame, stg_campaign_interactions: DataFrame, stg_orders: DataFrame
 ) -> DataFrame:

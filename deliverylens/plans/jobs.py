@@ -476,3 +476,32 @@ def incentive_period_acceptance(spark: SparkSession, source_dir: str) -> DataFra
     """Acceptance in each incentive record's month versus other months."""
     s = Sources(spark, source_dir)
     return fleet.incentive_period_acceptance(s.driver_incentive_logs, s.order_transactions, s.order_status_logs)
+
+
+def incentive_period_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue of participating drivers per incentive program and month, against the bonus paid."""
+    s = Sources(spark, source_dir)
+    return fleet.incentive_period_revenue(s.driver_incentive_logs, s.order_transactions)
+
+
+def zone_peak_open_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Most orders open at once per delivery zone and day, and when."""
+    return fleet.zone_peak_open_orders(Sources(spark, source_dir).order_transactions)
+
+
+def retarget_order_return_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of earlier customers who ordered again after a retargeting campaign reached them."""
+    s = Sources(spark, source_dir)
+    return marketing.retarget_order_return_rate(s.campaign_master, s.campaign_interactions, s.order_transactions)
+
+
+def campaign_last_click_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order revenue per month, credited to the campaign each customer clicked last."""
+    s = Sources(spark, source_dir)
+    return marketing.campaign_last_click_revenue(s.order_transactions, s.campaign_interactions)
+
+
+def conversion_order_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Logged conversions and revenue per campaign, checked against the orders they name."""
+    s = Sources(spark, source_dir)
+    return marketing.conversion_order_reconciliation(s.campaign_interactions, s.order_transactions)
