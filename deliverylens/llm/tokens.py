@@ -12,8 +12,13 @@ _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: White space and the word after it.  The tokenizers used here never join a word with the space that follows.
 _CHUNK = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 
-#: ASCII letters with at most one space before them.
-_PLAIN = re.compile(" ?[a-zA-Z]+")
+#: Letters that are one character in every Unicode normal form used here.
+_LETTERS = "a-zA-ZÀ-ÖØ-öø-ÿ"
+#: Letters with at most one space before them.
+_PLAIN = re.compile(f" ?[{_LETTERS}]+")
+#: Words in which letters, digits and other signs are encoded apart, as no apostrophe binds them.
+_MIXED = re.compile(f" ?[!-&(-~{_LETTERS}]+")
+_RUN = re.compile(f" ?(?:[{_LETTERS}]+|[0-9]+|[^ 0-9{_LETTERS}]+)")
 
 #: Distinct words whose ids a Python worker keeps.
 KEPT_WORDS = 600_000
@@ -29,21 +34,25 @@ class _WordIds(dict):
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # control strings in a text stay ordinary text
         # A plain word is one unit of the model, which can be asked directly: much faster, with equal ids.
-        lower = self.tokenizer.encode("A", add_special_tokens=False).ids == self.tokenizer.encode("a", add_special_tokens=False).ids
-        self.model, self.plain = self.tokenizer.model, (lambda w: w.strip(" ").lower()) if lower else (lambda w: w.replace(" ", "Ġ"))
+        self.lower = self.tokenizer.encode("A", add_special_tokens=False).ids == self.tokenizer.encode("a", add_special_tokens=False).ids
+        self.model, as_bytes = self.tokenizer.model, ByteLevel(add_prefix_space=False, use_regex=False)
+        self.signs = {k: as_bytes.pre_tokenize_str(chr(k))[0][0] for k in range(32, 256) if _PLAIN.fullmatch(chr(k) + "a")}
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= KEPT_WORDS:
             self.clear()
         if _PLAIN.fullmatch(word):
-            found = [token.id for token in self.model.tokenize(self.plain(word))]
+            plain = word.strip(" ").lower() if self.lower else word
+            ids = array("I", [token.id for token in self.model.tokenize(plain.translate(self.signs))]).tobytes()
+        elif _MIXED.fullmatch(word) and len(runs := _RUN.findall(word)) > 1:
+            ids = b"".join(map(self.__getitem__, runs))
         else:
-            found = self.tokenizer.encode(word, add_special_tokens=False).ids
-        ids = array("I", found).tobytes()
+            ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
         if len(word) <= 64:
             self[word] = ids
         return ids
