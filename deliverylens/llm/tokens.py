@@ -11,6 +11,8 @@ from .common import per_worker
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: White space and the word after it.  The tokenizers used here never join a word with the space that follows.
 _CHUNK = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
+#: The word alone, for a tokenizer that drops white space.
+_BARE = re.compile(f"[^{_SPACE}]+")
 
 #: Letters that are one character in every Unicode normal form used here.
 _LETTERS = "a-zA-ZÀ-ÖØ-öø-ÿ"
@@ -38,8 +40,9 @@ class _WordIds(dict):
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # control strings in a text stay ordinary text
+        same = lambda a, b: self.tokenizer.encode(a, add_special_tokens=False).ids == self.tokenizer.encode(b, add_special_tokens=False).ids
+        self.lower, self.words = same("A", "a"), _BARE if same(" a\n", "a") else _CHUNK
         # A plain word is one unit of the model, which can be asked directly: much faster, with equal ids.
-        self.lower = self.tokenizer.encode("A", add_special_tokens=False).ids == self.tokenizer.encode("a", add_special_tokens=False).ids
         self.model, as_bytes = self.tokenizer.model, ByteLevel(add_prefix_space=False, use_regex=False)
         self.signs = {k: as_bytes.pre_tokenize_str(chr(k))[0][0] for k in range(32, 256) if _PLAIN.fullmatch(chr(k) + "a")}
 
@@ -47,8 +50,9 @@ class _WordIds(dict):
         if len(self) >= KEPT_WORDS:
             self.clear()
         if _PLAIN.fullmatch(word):
-            plain = word.strip(" ").lower() if self.lower else word
-            ids = array("I", [token.id for token in self.model.tokenize(plain.translate(self.signs))]).tobytes()
+            plain = word.lower() if self.lower else word
+            plain = plain.replace(" ", self.signs[32]) if plain.isascii() else plain.translate(self.signs)
+            ids = array("I", [token.id for token in self.model.tokenize(plain)]).tobytes()
         elif _MIXED.fullmatch(word) and len(runs := _RUN.findall(word)) > 1:
             ids = b"".join(map(self.__getitem__, runs))
         else:
@@ -65,4 +69,4 @@ def id_encoder(path: str):
     where white space begins, where no token of the byte-pair tokenizers crosses.
     """
     known = per_worker(("word ids", path), lambda: _WordIds(path))
-    return lambda text: b"".join(map(known.__getitem__, _CHUNK.findall(text or "")))
+    return lambda text: b"".join(map(known.__getitem__, known.words.findall(text or "")))

@@ -54,7 +54,7 @@ class WaveletMatrix:
             packed = np.packbits(bit, bitorder="little")
             plane[: len(packed)] = packed
             planes.append(plane)
-            rest = np.concatenate([rest[~bit], rest[bit]])
+            rest = np.concatenate([rest.take(np.flatnonzero(~bit)), rest.take(np.flatnonzero(bit))])
         return cls(len(ids), planes)
 
     def to_bytes(self) -> bytes:
@@ -129,9 +129,10 @@ class WaveletMatrix:
         rest = np.zeros(self.n, kind)
         for k, plane in enumerate(reversed(self.planes)):
             bit = np.unpackbits(plane, count=self.n, bitorder="little").astype(bool)
-            above, zeros = np.empty(self.n, kind), self.n - int(np.count_nonzero(bit))
-            above[~bit] = rest[:zeros]
-            above[bit] = rest[zeros:] | kind(1 << k)
+            above, ones = np.empty(self.n, kind), np.flatnonzero(bit)
+            zeros = self.n - len(ones)
+            above[np.flatnonzero(~bit)] = rest[:zeros]
+            above[ones] = rest[zeros:] | kind(1 << k)
             rest = above
         return rest
 
