@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 #: Rows of one Arrow batch that are handled at a time, to bound memory with long texts.
@@ -56,8 +57,13 @@ def map_slices(df: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], pa.R
 
 
 def per_worker(key: tuple, make: Callable[[], object]) -> object:
-    """An object kept for the life of a Python worker, shared by its tasks."""
-    store = vars(sys).setdefault("_llm_worker_objects", {})
+    """An object that a Python worker's tasks of one stage share; the next stage's first use frees it."""
+    task = TaskContext.get()
+    stage = task.stageId() if task else None
+    held, store = vars(sys).get("_llm_worker_objects", (None, None))
+    if store is None or held != stage:
+        store = {}
+        vars(sys)["_llm_worker_objects"] = stage, store
     if key not in store:
         store[key] = make()
     return store[key]
