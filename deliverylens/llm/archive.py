@@ -44,11 +44,8 @@ def write_archive(pages: DataFrame, folder: str) -> None:
         F.lit("\r\n"),
     )
     known.select("page_id", "digest", header.alias("header")).write.parquet(f"{folder}/records")
-    # The payload comes from the row that came first, found by its own id: no digest gathers its copies.
-    stored = rows.select("page_id", "digest", "payload").join(
-        firsts.select(F.col("first_id").alias("page_id"), "digest"), ["page_id", "digest"], "left_semi"
-    )
-    stored.select("digest", "payload").write.parquet(f"{folder}/payloads")
+    # Copies meet within each task first, so a digest held by many rows sends few payloads.
+    rows.select("digest", "payload").dropDuplicates(["digest"]).write.parquet(f"{folder}/payloads")
 
 
 def read_archive(spark, folder: str) -> DataFrame:

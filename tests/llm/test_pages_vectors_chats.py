@@ -52,6 +52,16 @@ def test_archive_returns_original_records(spark):
     assert archive.archived_pages(table.limit(0)).count() == 0
 
 
+def test_archive_keeps_repeated_rows_and_rows_without_id(spark):
+    texts = {"repeated": "<p>a</p>" * 40, "nameless": "<p>b</p>" * 40, "both": "<p>c</p>" * 40}
+    rows = [*[(1, "u", texts["repeated"], None)] * 3, *[(None, "v", texts["nameless"], None)] * 2, (None, "w", texts["both"], None), (2, "w", texts["both"], None)]
+    table, folder = spark.createDataFrame(rows, PAGES).repartition(3), work_folder(spark)
+    archive.write_archive(table, folder)
+    assert spark.read.parquet(f"{folder}/payloads").count() == 3
+    found = sorted((str(r.page_id), bytes(r.payload).decode()) for r in archive.read_archive(spark, folder).collect())
+    assert found == sorted((str(page), html) for page, _, html, _ in rows)
+
+
 def test_nearest_equal_brute_force(spark):
     draw = np.random.default_rng(3)
     vectors = draw.normal(size=(300, 8)).astype(np.float32)
