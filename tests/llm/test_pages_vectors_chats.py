@@ -34,6 +34,23 @@ def test_main_text_follows_markup_and_repetition(spark):
     assert pages.main_text(table.limit(0)).count() == 0
 
 
+def test_main_text_keeps_own_blocks_beside_an_article_and_on_copied_pages(spark):
+    notice = "All rights reserved by the small company that made this page in spring"
+    copied = "A long text that stands on two addresses of one host without any declared article"
+    rows = [
+        (1, "http://a.example/1", f"<h1>First headline</h1><article>One</article><div>{notice}</div>", None),
+        (2, "http://a.example/2", f"<div>{copied.upper()} once</div><article>Teaser</article><div>{notice}</div>", None),
+        (3, "http://b.example/1", f"<nav>Here</nav><div>{copied}</div>", None), (4, "http://b.example/2", f"<nav>There</nav><div>{copied}</div>", None),
+        (5, "http://c.example/1", f"<div>{copied} as first stored</div>", None), (5, "http://c.example/1", f"<div>{copied} as stored again</div>", None),
+        (None, "http://d.example/1", f"<p>Own<p>{notice}", None), (None, "http://d.example/2", f"<p>Other<p>{notice}", None),
+    ]
+    found = sorted((r.page_id or 9, r.text) for r in pages.main_text(spark.createDataFrame(rows, PAGES)).collect())
+    assert found == [
+        (1, "First headline\nOne"), (2, f"{copied.upper()} once\nTeaser"), (3, copied), (4, copied),
+        (5, f"{copied} as first stored"), (5, f"{copied} as stored again"), (9, "Other"), (9, "Own"),
+    ]
+
+
 def test_archive_returns_original_records(spark):
     long = "<p>é</p>" * 40
     rows = [(3, "u3", long, None), (1, "u1", long, "x"), (2, "u2", "short", None), (4, "u4", "short", None), (5, None, None, None), (6, "a\r\nb", long, None)]
