@@ -5,7 +5,10 @@ from __future__ import annotations
 import hashlib
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from deliverylens.llm import archive, chat, neighbours, pages
 from deliverylens.llm.common import work_folder
@@ -99,6 +102,31 @@ def test_nearest_equal_brute_force(spark):
     assert neighbours.nearest_of_fiftieth(table.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("axes", [32, 64])  # the first needs a wider reach, the second all rows
+def test_nearest_meets_neighbours_across_many_blocks(spark, tmp_path, monkeypatch, axes):
+    monkeypatch.setattr(neighbours, "PASS_NUMBERS", 1 << 12)  # several passes
+    size = 250_000
+    vectors = np.random.default_rng(5).normal(size=(size, axes)).astype(np.float32)
+    column = pa.FixedSizeListArray.from_arrays(pa.array(vectors.ravel()), axes).cast(pa.list_(pa.float32()))
+    pq.write_table(pa.table({"vec_id": np.arange(size), "embedding": column}), tmp_path / "vectors.parquet")
+    found: dict[int, set] = {}
+    for r in neighbours.nearest(spark.read.parquet(str(tmp_path / "vectors.parquet")), F.col("vec_id") % 1_000 == 0).collect():
+        found.setdefault(r.query_id, set()).add(r.vec_id)
+    unit = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
+    scores = unit[::1_000] @ unit.T
+    scores[np.arange(250), np.arange(0, size, 1_000)] = -9
+    best = np.argpartition(-scores, 5, 1)[:, :5]
+    met = [len(found[1_000 * k] & {*row}) / 5 for k, row in enumerate(best.tolist())]
+    assert np.mean(met) >= 0.9
+
+
+def test_borders_of_a_curve_differ_where_many_vectors_share_a_place():
+    sample = np.random.default_rng(6).normal(size=(3_000, 8))
+    sample[:2_000] = sample[0] + sample[:2_000] * 1e-9
+    for borders in neighbours.Curves(8, sample, 60).borders:
+        assert len(borders) > 10 and (borders[1:] > borders[:-1]).all()
+
+
 def test_neighbouring_places_of_a_hilbert_curve_touch():
     points = np.stack(np.meshgrid(*[np.arange(8)] * 3), -1).reshape(-1, 3)
     order = points[np.argsort(neighbours.hilbert_keys(points, 3))].astype(int)
