@@ -215,8 +215,13 @@ def predicted_languages(docs: DataFrame, vocabulary: str) -> DataFrame:
 
 
 def in_known_language(docs: DataFrame, vocabulary: str, least_score: float = 0.5) -> DataFrame:
-    """``docs`` whose language is recognised; texts without letters or without a likely language go."""
+    """``docs`` whose language is recognised; texts without letters or without a likely language go.
+
+    Where no document tells its language there is none to recognise, and all texts with letters stay.
+    """
     model = train(docs.where(~held_out()), vocabulary)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     name = "_language"
     kept = with_language(docs, model, name).where((F.col(f"{name}.lang_pred") != "und") & (F.col(f"{name}.score") >= least_score))
     return kept.select(*docs.columns)

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from deliverylens.llm import decontamination, language, licences, minhash, packing, wavelet
@@ -187,6 +188,8 @@ def test_languages_of_unseen_documents(spark, sf001, docs, empty):
     found = {r.doc_id: r for r in language.predicted_languages(docs, path).collect()}
     assert [found[k].lang_pred for k in range(5)] == ["und"] * 4 + ["en"]
     assert language.in_known_language(docs, path).columns == docs.columns
+    unlabelled = language.in_known_language(docs.withColumn("lang", F.lit(None).cast("string")), path)
+    assert unlabelled.count() == docs.where(F.col("text").rlike("[a-zA-Z]")).count() > 0
     assert language.predicted_languages(empty, path).count() == 0
 
 
