@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from .common import alnum_words, per_worker
+from .common import alnum_words, per_worker, saved
 
 #: Consecutive words that count as a copied passage; shorter items count whole.
 WINDOW = 13
@@ -165,15 +165,23 @@ def with_passages(docs: DataFrame, items: DataFrame, name: str = "passages", win
     It holds n_words, spans (word places, from start up to but without stop) and
     the ids of the items found, sorted as strings.  A null text has no words.  One
     pass serves items of up to ``block_words`` words; further items are matched in
-    further passes, so the data sent to executors at once stays bounded.
+    further passes, each from the written result of the one before, so only one
+    block of items is held at once.
     """
     empty = "named_struct('n_words', 0L, 'spans', array(), 'items', array())"
     found = docs.withColumn(name, F.expr(empty).cast(StructType.fromDDL(MATCH)))
-    for block in [*item_blocks(items, block_words)] or [[]]:
+    blocks = item_blocks(items, block_words)
+    block = next(blocks, [])
+    while block is not None:
         shared = docs.sparkSession.sparkContext.broadcast(block)
         key = ("automaton", window, hashlib.sha256(repr(block).encode()).hexdigest())
 
         found = found.withColumn(name, F.arrow_udf(_matcher(shared, key, window), StructType.fromDDL(MATCH))("text", name))
+        block = None  # freed before the next one is read
+        block = next(blocks, None)
+        if block is not None:
+            found = saved(found)
+            shared.unpersist()
     return found
 
 

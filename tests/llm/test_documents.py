@@ -146,6 +146,8 @@ def test_contamination_equals_brute_force(spark, docs, empty):
         for k in range(len(words) - size + 1 if words else 0):
             windows.setdefault(words[k : k + size], set()).add(str(item.item_id))
     texts = {r.doc_id: r.text for r in docs.collect()}
+    passes = decontamination.with_passages(docs, items, block_words=5)
+    assert passes._jdf.queryExecution().analyzed().toString().count("match(") == 1  # earlier passes are written
     for block in (decontamination.AUTOMATON_WORDS, 5):
         for row in decontamination.with_passages(docs, items, block_words=block).collect():
             words, hit, names = tuple(WORD.findall(lowered(texts[row.doc_id]))), set(), set()
