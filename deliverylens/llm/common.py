@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
@@ -56,6 +57,18 @@ def map_slices(df: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], pa.R
     return df.mapInArrow(run, schema)
 
 
+def size_slices(texts: pa.Array, size: int) -> Iterator[pa.Array]:
+    """Neighbouring texts of about ``size`` bytes together, or one longer text."""
+    at, held = 0, 0
+    for k, length in enumerate(pc.fill_null(pc.binary_length(texts), 0).to_pylist()):
+        if held and held + length > size:
+            yield texts[at:k]
+            at, held = k, 0
+        held += length
+    if at < len(texts):
+        yield texts[at:]
+
+
 def per_worker(key: tuple, make: Callable[[], object]) -> object:
     """An object that a Python worker's tasks of one stage share; the next stage's first use frees it."""
     task = TaskContext.get()

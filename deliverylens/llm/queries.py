@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from . import archive, decontamination, language, licences, minhash, neighbours, packing, pages, wavelet
+from . import archive, decontamination, divergence, language, licences, minhash, neighbours, packing, pages, rules, wavelet
 from .tokens import tokenizer_file
 
 
@@ -58,3 +58,13 @@ def web_archive(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Extract the main text of all pages."""
     return pages.main_text(table(spark, folder, "pages"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """Compare the word frequencies of each language's sources."""
+    return divergence.source_differences(table(spark, folder, "documents"))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Judge every document by the quality rules."""
+    return rules.rule_verdicts(table(spark, folder, "documents"))
