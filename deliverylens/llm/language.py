@@ -78,16 +78,15 @@ class PieceModel:
         out = np.zeros((len(words), self.p.shape[1]))
         for chosen, same, lengths in _chunks(words):
             ahead = np.zeros((lengths[-1] + 1, len(same), self.p.shape[1]))
-            ahead[0], scale, scaled = 1, np.zeros(len(same)), 0
+            ahead[0], scale, scaled = 1, np.zeros(ahead.shape[1:]), 0
             for end, size, w, piece in self._steps(same):
                 if end > scaled + SCALED:  # keep what later pieces can start from within the range of numbers
                     scaled = end - 1
-                    most = ahead[scaled].max(1)
-                    most[most == 0] = 1
-                    ahead[max(0, end - self.longest) : end] /= most[:, None]
+                    most = np.where(ahead[scaled] > 0, ahead[scaled], 1)
+                    ahead[max(0, end - self.longest) : end] /= most
                     scale += np.log(most)
                 ahead[end, w] += ahead[end - size, w] * self.p[piece]
-            out[chosen] = np.log(ahead[lengths, np.arange(len(same))]) + scale[:, None]
+            out[chosen] = np.log(ahead[lengths, np.arange(len(same))]) + scale
         return out
 
     def expected(self, words: list[str], counts: np.ndarray, language: int) -> np.ndarray:
