@@ -20,16 +20,16 @@ from ..functions import (
     sort_asc,
     sum_where,
 )
+from .partials import DRIVER_ACCEPTANCE, DRIVER_ORDERS, DRIVER_TICKETS, mean_of
 
 COMPLETED, CANCELED, FAILED = "completed", "canceled", "failed"
 
 
-def _order_outcomes(stg_orders: DataFrame, keys: list[str], with_drivers: bool = False) -> DataFrame:
-    """Order counts, completed-only means and lateness per group of ``keys``."""
+def _zone_outcomes(stg_orders: DataFrame) -> DataFrame:
+    """Order counts, completed-only means, lateness and active drivers per zone and month."""
     o = stg_orders
     completed = o.order_status == COMPLETED
-    extra = [F.count_distinct(o.driver_id).alias("active_drivers")] if with_drivers else []
-    return o.groupBy(*keys).agg(
+    return o.groupBy("delivery_zone", "order_month").agg(
         F.count(F.lit(1)).alias("total_orders"),
         count_where(completed).alias("completed_orders"),
         count_where(o.order_status == CANCELED).alias("canceled_orders"),
@@ -37,15 +37,14 @@ def _order_outcomes(stg_orders: DataFrame, keys: list[str], with_drivers: bool =
         exact_mean(F.when(completed, o.delivery_time_min)).alias("_mean_delivery"),
         exact_mean(F.when(completed, o.total_time_min)).alias("_mean_total"),
         count_where(o.is_late_delivery).alias("late_deliveries"),
-        sum_where(completed, o.total_amount).alias("_revenue_or_zero"),
         F.sum(F.when(completed, o.total_amount)).alias("_revenue"),
         exact_mean(F.when(completed, o.delivery_distance_km)).alias("_mean_distance"),
-        *extra,
+        F.count_distinct(o.driver_id).alias("active_drivers"),
     )
 
 
 def order_acceptance(stg_orders: DataFrame, stg_order_status_logs: DataFrame) -> DataFrame:
-    """Per driver: orders with any log, orders accepted and mean minutes to accept.
+    """Per driver: orders with any log, orders accepted and minutes to accept.
 
     Logs are first reduced to one row per order (earliest ``created`` and
     earliest ``accepted``), so the join to orders moves one row per order
@@ -65,12 +64,8 @@ def order_acceptance(stg_orders: DataFrame, stg_order_status_logs: DataFrame) ->
         .repartition("order_id")
         .dropDuplicates(["order_id", "driver_id"])
     )
-    joined = assignments.join(per_order, "order_id")
-    return joined.groupBy("driver_id").agg(
-        F.count(F.lit(1)).alias("orders_with_logs"),
-        F.count("accepted_at").alias("orders_accepted"),
-        exact_mean(minutes_between(F.col("created_at"), F.col("accepted_at"))).alias("_mean_accept"),
-    )
+    minutes = minutes_between(F.col("created_at"), F.col("accepted_at"))
+    return DRIVER_ACCEPTANCE.of(assignments.join(per_order, "order_id").withColumn("accept_min", minutes))
 
 
 def int_driver_performance(
@@ -82,8 +77,15 @@ def int_driver_performance(
     and revenue but rates of 0.  ``late_delivery_rate`` divides late orders of
     any status by completed orders, so it can exceed 1.
     """
-    outcomes = _order_outcomes(stg_orders.where(F.col("driver_id").isNotNull()), ["driver_id"]).alias("m")
-    acceptance = order_acceptance(stg_orders, stg_order_status_logs).alias("a")
+    assigned = stg_orders.where(F.col("driver_id").isNotNull())
+    return driver_performance(stg_drivers, DRIVER_ORDERS.of(assigned), order_acceptance(stg_orders, stg_order_status_logs))
+
+
+def driver_performance(stg_drivers: DataFrame, order_totals: DataFrame, acceptance: DataFrame) -> DataFrame:
+    """:func:`int_driver_performance` from the drivers' totals."""
+    means = {f"_mean_{name}": mean_of(name) for name in ("delivery", "total", "distance")}
+    outcomes = order_totals.withColumns(means).alias("m")
+    acceptance = acceptance.withColumn("_mean_accept", mean_of("accept")).alias("a")
     d = stg_drivers.alias("d")
     j = d.join(outcomes, F.col("d.driver_id") == F.col("m.driver_id"), "left").join(
         acceptance, F.col("d.driver_id") == F.col("a.driver_id"), "left"
@@ -104,7 +106,7 @@ def int_driver_performance(
         "m.late_deliveries",
         rate(F.col("m.late_deliveries"), F.col("m.completed_orders")).alias("late_delivery_rate"),
         rate(F.col("m.completed_orders"), F.col("m.total_orders")).alias("completion_rate"),
-        F.col("m._revenue_or_zero").cast("decimal(28,2)").alias("total_revenue_delivered"),
+        F.col("m.revenue_or_zero").cast("decimal(28,2)").alias("total_revenue_delivered"),
         r2(F.col("m._mean_distance")).alias("avg_delivery_distance_km"),
         r2(F.col("a._mean_accept")).alias("avg_acceptance_time_min"),
         rate(F.col("a.orders_accepted"), F.col("a.orders_with_logs")).alias("acceptance_rate"),
@@ -118,13 +120,14 @@ def report_driver_performance(int_driver_performance: DataFrame, stg_support_tic
     ``complaint_to_order_ratio`` divides by completed orders (0 when there are
     none), unlike the driver-complaints report, which divides by all orders.
     """
-    t = stg_support_tickets.where(F.col("driver_id").isNotNull())
-    tickets = t.groupBy("driver_id").agg(
-        F.count(F.lit(1)).alias("_complaints"),
-        exact_mean(t.csat_score).alias("_mean_csat"),
-    ).alias("t")
+    return driver_scorecard(int_driver_performance, DRIVER_TICKETS.of(stg_support_tickets.where(F.col("driver_id").isNotNull())))
+
+
+def driver_scorecard(int_driver_performance: DataFrame, ticket_totals: DataFrame) -> DataFrame:
+    """:func:`report_driver_performance` from the drivers' ticket totals."""
+    tickets = ticket_totals.withColumn("_mean_csat", mean_of("csat")).alias("t")
     p = int_driver_performance.alias("p")
-    complaints = F.coalesce(F.col("t._complaints"), F.lit(0)).cast("long")
+    complaints = F.coalesce(F.col("t.complaints"), F.lit(0)).cast("long")
     return (
         p.join(tickets, F.col("p.driver_id") == F.col("t.driver_id"), "left")
         .select(
@@ -161,7 +164,7 @@ def report_delivery_zone_heatmap(stg_orders: DataFrame, stg_drivers: DataFrame)
     Registered drivers are counted per region regardless of status and joined
     on exact text equality with the zone, so they are the same every month.
     """
-    zones = _order_outcomes(stg_orders, ["delivery_zone", "order_month"], with_drivers=True).alias("z")
+    zones = _zone_outcomes(stg_orders).alias("z")
     registered = stg_drivers.groupBy("region").agg(F.count(F.lit(1)).alias("_registered")).alias("r")
     total = F.col("z.total_orders")
     return (

@@ -21,6 +21,7 @@ from ..functions import (
     sort_asc,
     sum_where,
 )
+from .partials import CUSTOMER_ORDERS, FIRST_TOUCHES, RETARGETED
 from .temporal import nearest_events
 
 IMPRESSION, CLICK, CONVERSION = "impression", "click", "conversion"
@@ -120,11 +121,6 @@ def report_campaign_effectiveness(int_campaign_performance: DataFrame) -> DataFr
     ).orderBy(*sort_asc("campaign_id", "report_month"))
 
 
-def campaign_costs(stg_campaign_interactions: DataFrame) -> DataFrame:
-    """Whole ad cost per campaign over all its interactions."""
-    return stg_campaign_interactions.groupBy("campaign_id").agg(F.sum("ad_cost").alias("campaign_cost"))
-
-
 def report_customer_acquisition(
     stg_campaign_interactions: DataFrame, int_customer_orders: DataFrame, stg_campaigns: DataFrame
 ) -> DataFrame:
@@ -138,12 +134,15 @@ def report_customer_acquisition(
     precede the touch.
     """
     i = stg_campaign_interactions
-    touches = (
-        i.where(i.is_new_customer)
-        .groupBy("campaign_id", "customer_id", "platform")
-        .agg(F.min("interaction_datetime").alias("first_touch"))
-        .alias("t")
-    )
+    costs = i.groupBy("campaign_id").agg(F.sum("ad_cost").alias("campaign_cost"))
+    return customer_acquisition(FIRST_TOUCHES.of(i.where(i.is_new_customer)), int_customer_orders, stg_campaigns, costs)
+
+
+def customer_acquisition(
+    first_touches: DataFrame, int_customer_orders: DataFrame, stg_campaigns: DataFrame, campaign_costs: DataFrame
+) -> DataFrame:
+    """:func:`report_customer_acquisition` from first touches and the campaigns' whole costs."""
+    touches = first_touches.alias("t")
     co = int_customer_orders.alias("co")
     enriched = touches.join(co, F.col("t.customer_id") == F.col("co.customer_id"), "left")
     grouped = enriched.groupBy(F.col("t.campaign_id").alias("campaign_id"), F.col("t.platform").alias("platform")).agg(
@@ -158,7 +157,7 @@ def report_customer_acquisition(
             "avg_hours_to_first_purchase"
         ),
     ).alias("g")
-    costs = campaign_costs(i).alias("cc")
+    costs = campaign_costs.alias("cc")
     campaigns = stg_campaigns.select("campaign_id", "campaign_name", "campaign_type", "channel").alias("k")
     cost = F.col("cc.campaign_cost")
     return (
@@ -185,21 +184,10 @@ def report_customer_acquisition(
     )
 
 
-def retargeting_units(stg_campaigns: DataFrame, stg_campaign_interactions: DataFrame) -> DataFrame:
-    """Interactions of retargeting campaigns reduced per (campaign, customer, new flag).
-
-    A NULL flag forms its own unit.  Revenue counts conversions only, other
-    events adding 0.
-    """
+def retargeting_interactions(stg_campaigns: DataFrame, stg_campaign_interactions: DataFrame) -> DataFrame:
+    """Interactions of retargeting campaigns."""
     retargeting = stg_campaigns.where(F.col("campaign_type") == "retargeting").select("campaign_id")
-    i = stg_campaign_interactions.join(retargeting, "campaign_id", "left_semi")
-    is_conv = i.event_type == CONVERSION
-    return i.groupBy("campaign_id", "customer_id", "is_new_customer").agg(
-        F.min("interaction_datetime").alias("first_touch"),
-        count_where(is_conv).alias("conversions"),
-        sum_where(is_conv, i.revenue).alias("conversion_revenue"),
-        F.sum("ad_cost").alias("ad_cost"),
-    )
+    return stg_campaign_interactions.join(retargeting, "campaign_id", "left_semi")
 
 
 def report_retargeting_performance(
@@ -213,12 +201,16 @@ def report_retargeting_performance(
     with different new-customer flags forms several units and weighs more in
     the means.
     """
-    units = retargeting_units(stg_campaigns, stg_campaign_interactions).alias("u")
-    history = (
-        stg_orders.groupBy("customer_id")
-        .agg(F.max("order_datetime").alias("last_order"), F.count(F.lit(1)).alias("order_count"))
-        .alias("h")
-    )
+    units = RETARGETED.of(retargeting_interactions(stg_campaigns, stg_campaign_interactions))
+    return retargeting_performance(units, CUSTOMER_ORDERS.of(stg_orders), stg_campaigns)
+
+
+def retargeting_performance(units: DataFrame, order_totals: DataFrame, stg_campaigns: DataFrame) -> DataFrame:
+    """:func:`report_retargeting_performance` from totals per targeted customer and the customers' order totals."""
+    units = units.alias("u")
+    history = order_totals.select(
+        "customer_id", F.col("last_order_datetime").alias("last_order"), F.col("total_orders").alias("order_count")
+    ).alias("h")
     j = units.join(history, F.col("u.customer_id") == F.col("h.customer_id"), "left")
     revenue, cost = F.sum("u.conversion_revenue"), F.sum("u.ad_cost")
     grouped = j.groupBy(F.col("u.campaign_id").alias("campaign_id")).agg(

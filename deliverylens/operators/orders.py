@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions import count_where, days_between, exact_mean, r2, sum_where
-
-COMPLETED = "completed"
+from ..functions import days_between, r2
+from .partials import CUSTOMER_ORDERS, mean_of
 
 
 def int_order_enriched(
@@ -67,24 +66,6 @@ def int_order_enriched(
     )
 
 
-def customer_order_totals(stg_orders: DataFrame) -> DataFrame:
-    """Per customer ID in orders (NULL as its own group): counts, spend and span.
-
-    Partial aggregation runs before the shuffle, so a shared guest account with a
-    large share of all orders costs one partial row per input partition.
-    """
-    o = stg_orders
-    completed = o.order_status == COMPLETED
-    return o.groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("total_orders"),
-        count_where(completed).alias("completed_orders"),
-        sum_where(completed, o.total_amount).alias("total_spend"),
-        exact_mean(F.when(completed, o.total_amount)).alias("_mean_value"),
-        F.min("order_datetime").alias("first_order_datetime"),
-        F.max("order_datetime").alias("last_order_datetime"),
-    )
-
-
 def int_customer_orders(stg_orders: DataFrame, stg_customers: DataFrame) -> DataFrame:
     """Lifetime orders, spend, active span and repeat flag per customer ID in orders.
 
@@ -93,7 +74,12 @@ def int_customer_orders(stg_orders: DataFrame, stg_customers: DataFrame) -> Data
     completed with a NULL amount.  ``active_days_span`` counts midnights crossed
     between the first and last order of any status.
     """
-    totals = customer_order_totals(stg_orders).alias("t")
+    return customer_orders(CUSTOMER_ORDERS.of(stg_orders), stg_customers)
+
+
+def customer_orders(totals: DataFrame, stg_customers: DataFrame) -> DataFrame:
+    """:func:`int_customer_orders` from the customers' order totals."""
+    totals = totals.withColumn("_mean_value", mean_of("amount")).alias("t")
     customers = stg_customers.alias("c")
     return totals.join(customers, F.col("t.customer_id") == F.col("c.customer_id"), "left").select(
         F.col("t.customer_id").alias("customer_id"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import count_where, exact_mean, minutes_between, month_start, r2, rate, sort_asc
+from .partials import DRIVER_ORDERS, LATEST_ORDERS, RESTAURANT_ORDERS
 
 
 def int_ticket_enriched(
@@ -80,11 +81,6 @@ def report_complaint_summary(int_ticket_enriched: DataFrame) -> DataFrame:
     )
 
 
-def orders_per(stg_orders: DataFrame, key: str) -> DataFrame:
-    """Order rows (any status, repeats counted) per non-NULL value of ``key``."""
-    return stg_orders.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("total_orders"))
-
-
 def report_driver_complaints(
     int_ticket_enriched: DataFrame, stg_drivers: DataFrame, stg_orders: DataFrame
 ) -> DataFrame:
@@ -94,6 +90,11 @@ def report_driver_complaints(
     divides by all the driver's order rows.  Tickets are aggregated before the
     driver attributes are attached, so the joins move one row per driver.
     """
+    return driver_complaints(int_ticket_enriched, stg_drivers, DRIVER_ORDERS.of(stg_orders))
+
+
+def driver_complaints(int_ticket_enriched: DataFrame, stg_drivers: DataFrame, order_totals: DataFrame) -> DataFrame:
+    """:func:`report_driver_complaints` from the drivers' order totals."""
     t = int_ticket_enriched.where(F.col("driver_id").isNotNull())
     grouped = t.groupBy("driver_id").agg(
         F.count(F.lit(1)).alias("total_complaints"),
@@ -108,7 +109,7 @@ def report_driver_complaints(
         F.sum("compensation_amount").cast("decimal(28,2)").alias("total_compensation"),
     ).alias("g")
     drivers = stg_drivers.select("driver_id", "vehicle_type", "region", "driver_rating", "active_status").alias("d")
-    orders = orders_per(stg_orders, "driver_id").alias("o")
+    orders = order_totals.select("driver_id", "total_orders").alias("o")
     return (
         grouped.join(drivers, F.col("g.driver_id") == F.col("d.driver_id"), "left")
         .join(orders, F.col("g.driver_id") == F.col("o.driver_id"), "left")
@@ -135,21 +136,6 @@ def report_driver_complaints(
     )
 
 
-def latest_orders(stg_orders: DataFrame) -> DataFrame:
-    """Latest order time (any status) per (customer, restaurant).
-
-    Reducing orders to this pair-level maximum answers "is there any order
-    strictly after this ticket was opened" with one equi-join instead of a
-    correlated subquery over every order; the maximum is partially aggregated,
-    so a customer's many reorders collapse before the shuffle.
-    """
-    return (
-        stg_orders.where(F.col("customer_id").isNotNull() & F.col("restaurant_id").isNotNull())
-        .groupBy("customer_id", "restaurant_id")
-        .agg(F.max("order_datetime").alias("_latest_order"))
-    )
-
-
 def report_restaurant_quality(
     int_ticket_enriched: DataFrame, stg_restaurants: DataFrame, stg_orders: DataFrame
 ) -> DataFrame:
@@ -157,12 +143,21 @@ def report_restaurant_quality(
 
     A complainant counts as reordering when they have an order at the
     restaurant, of any status and with no time limit, strictly after one of
-    their tickets there was opened.
+    their tickets there was opened.  Orders are reduced to the latest one per
+    customer and restaurant, which answers that with one equi-join.
     """
+    known = stg_orders.where(F.col("customer_id").isNotNull() & F.col("restaurant_id").isNotNull())
+    return restaurant_quality(int_ticket_enriched, stg_restaurants, RESTAURANT_ORDERS.of(stg_orders), LATEST_ORDERS.of(known))
+
+
+def restaurant_quality(
+    int_ticket_enriched: DataFrame, stg_restaurants: DataFrame, order_totals: DataFrame, latest_orders: DataFrame
+) -> DataFrame:
+    """:func:`report_restaurant_quality` from order totals and latest orders."""
     t = int_ticket_enriched.where(F.col("restaurant_id").isNotNull()).join(
-        latest_orders(stg_orders), ["customer_id", "restaurant_id"], "left"
+        latest_orders, ["customer_id", "restaurant_id"], "left"
     )
-    reordered_after = F.col("_latest_order") > F.col("opened_datetime")
+    reordered_after = F.col("latest_order") > F.col("opened_datetime")
     grouped = t.groupBy("restaurant_id").agg(
         F.count(F.lit(1)).alias("total_complaints"),
         count_where(t.issue_type == "food").alias("food_complaints"),
@@ -179,7 +174,7 @@ def report_restaurant_quality(
     restaurants = stg_restaurants.select(
         "restaurant_id", "restaurant_name", F.col("category").alias("restaurant_category"), "city", "average_rating"
     ).alias("r")
-    orders = orders_per(stg_orders, "restaurant_id").alias("o")
+    orders = order_totals.alias("o")
     reordered = F.col("g._reordered")
     return (
         grouped.join(restaurants, F.col("g.restaurant_id") == F.col("r.restaurant_id"), "left")
