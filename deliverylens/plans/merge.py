@@ -21,5 +21,5 @@ def merge_batch(store: TableStore, name: str, batch: DataFrame, keys: list[str],
     current = store.current(name)
     if current is None:
         return store.replace(updates, name)
-    merged = merge_rows(store.read_version(name, current.version), updates, keys)
+    merged = merge_rows(store.read_commit(current), updates, keys)
     return store.replace(merged, name)
