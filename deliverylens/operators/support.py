@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions import count_where, exact_mean, minutes_between, month_start, r2, rate, sort_asc
+from ..functions import count_where, day_index, exact_mean, minutes_between, month_start, r2, r4, rate, ratio, sort_asc
 from .partials import DRIVER_ORDERS, LATEST_ORDERS, RESTAURANT_ORDERS
 
 
@@ -308,3 +308,60 @@ def escalated_ticket_backlog(support_ticket_status_logs: DataFrame) -> DataFrame
         "resolved",
         F.sum(F.col("newly_escalated") - F.col("resolved")).over(running).cast("long").alias("backlog"),
     )
+
+
+RATING_DAYS = 30
+
+
+def driver_rating_around_complaints(
+    support_tickets: DataFrame, driver_ratings: DataFrame, drivers_master: DataFrame, days: int = RATING_DAYS
+) -> DataFrame:
+    """How customers rated each driver before and after complaints about them.
+
+    For each ticket that names a driver, their star ratings of the ``days``
+    calendar days before the day it was opened are set against those of the
+    ``days`` days after it.  Ratings of that day itself belong to neither side,
+    as the complaint may be about any of its deliveries.  One row per driver
+    named on a ticket, also if unknown to the master:
+
+    * ``complaints``: their tickets; ``compared_complaints``: those with a rating on both sides.
+    * ``avg_rating_before``, ``avg_rating_after``: mean over the compared
+      complaints of each side's mean rating; ``rating_change``: their difference.
+      All three are NULL if no complaint could be compared.
+
+    Repeated tickets and ratings count once, and ratings without a value not at
+    all.  Both are summed per driver and day first, so that the sums over days
+    hold one row per day however many deliveries a driver makes.
+    """
+    tickets = support_tickets.where(F.col("driver_id").isNotNull()).dropDuplicates(["ticket_id"])
+    ratings = driver_ratings.where(F.col("driver_id").isNotNull() & F.col("rating").isNotNull()).dropDuplicates(["rating_id"])
+    zero = F.lit(0).cast("long")
+    daily = (
+        tickets.select("driver_id", day_index(F.col("opened_datetime")).alias("day"), F.lit(1).cast("long").alias("complaints"), zero.alias("stars"), zero.alias("ratings"))
+        .unionByName(ratings.select("driver_id", day_index(F.col("rated_at")).alias("day"), zero.alias("complaints"), F.col("rating").cast("long").alias("stars"), F.lit(1).cast("long").alias("ratings")))
+        .groupBy("driver_id", "day")
+        .agg(*(F.sum(c).alias(c) for c in ("complaints", "stars", "ratings")))
+    )
+    by_day = Window.partitionBy("driver_id").orderBy("day")
+    side = {"before": by_day.rangeBetween(-days, -1), "after": by_day.rangeBetween(1, days)}
+    # A mean in billionths is a whole number, so that sums don't depend on their order.
+    means = {n: F.round(ratio(F.sum("stars").over(w), F.sum("ratings").over(w)) * F.lit(1e9)).cast("long") for n, w in side.items()}
+    compared = F.col("before").isNotNull() & F.col("after").isNotNull()
+    per_driver = (
+        daily.select("driver_id", "complaints", *(m.alias(n) for n, m in means.items()))
+        .where(F.col("complaints") > 0)
+        .groupBy("driver_id")
+        .agg(
+            F.sum("complaints").alias("complaints"),
+            F.sum(F.when(compared, F.col("complaints")).otherwise(0)).alias("compared_complaints"),
+            *(F.sum(F.when(compared, F.col("complaints") * F.col(n))).alias(n) for n in side),
+        )
+        .alias("t")
+    )
+    mean = lambda total: r4(ratio(total, F.col("compared_complaints") * F.lit(1e9)))
+    drivers = drivers_master.select("driver_id", "vehicle_type", "region", "driver_rating").alias("d")
+    return per_driver.join(drivers, F.col("t.driver_id") == F.col("d.driver_id"), "left").select(
+        "t.driver_id", "d.vehicle_type", "d.region", "d.driver_rating", "complaints", "compared_complaints",
+        mean(F.col("before")).alias("avg_rating_before"), mean(F.col("after")).alias("avg_rating_after"),
+        mean(F.col("after") - F.col("before")).alias("rating_change"),
+    )

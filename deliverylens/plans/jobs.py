@@ -15,9 +15,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import customers, fleet, marketing, quality, sketches, support
+from ..operators import customers, fleet, learned, marketing, quality, sketches, support
 from ..sources import EVENT_SOURCE_KEYS, SOURCE_NAMES, Sources, TableStore, warehouse_for_sources
-from ..sources.reader import check_source_schema
+from ..sources.reader import check_every_file
 from ..sources.tables import new_version
 from ..streaming.live import LiveJobs
 from . import refresh
@@ -230,12 +230,12 @@ SOURCE_COUNT_SCHEMA = "source_name STRING, row_count BIGINT, column_count INT"
 def source_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land the eleven raw sources as raw tables with their declared schemas.
 
-    Every source is validated before anything is written, so a missing or
-    mistyped column fails the job without landing any table.  Row counts are
+    Every file of every source is validated before anything is written, so a
+    missing or mistyped column fails the job without landing any table.  Row counts are
     observed during the writes.
     """
     for name in SOURCE_NAMES:
-        check_source_schema(spark, source_dir, name)
+        check_every_file(spark, source_dir, name)
     sources = Sources(spark, source_dir, validate=False)
     frames = {name: sources.table(name) for name in SOURCE_NAMES}
     commits = store_for(spark, source_dir).write_all({f"raw_{n}": df for n, df in frames.items()})
@@ -413,6 +413,30 @@ def ticket_status_milestones(spark: SparkSession, source_dir: str) -> DataFrame:
     return support.ticket_status_milestones(s.support_ticket_status_logs, s.support_tickets)
 
 
+def restaurant_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ten restaurants for each customer that they haven't ordered from yet."""
+    s = Sources(spark, source_dir)
+    return learned.restaurant_recommendations(s.order_transactions, s.restaurants_master)
+
+
+def late_delivery_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Chance of a late delivery for the latest fifth of orders, learned from those before."""
+    s = Sources(spark, source_dir)
+    return learned.late_delivery_chances(s.order_transactions, s.restaurants_master, s.drivers_master)
+
+
+def customer_segments_kmeans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers grouped by how often, how much and how lately they order and use the app."""
+    s = Sources(spark, source_dir)
+    return learned.customer_segments(s.customers_master, s.order_transactions, s.customer_app_sessions)
+
+
+def driver_rating_around_complaints(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer ratings of each driver in the 30 days before and after their complaints."""
+    s = Sources(spark, source_dir)
+    return support.driver_rating_around_complaints(s.support_tickets, s.driver_ratings, s.drivers_master)
+
+
 def agent_workload(spark: SparkSession, source_dir: str) -> DataFrame:
     """Tickets resolved, speed and compensation per agent and month."""
     return support.agent_workload(Sources(spark, source_dir).support_tickets)

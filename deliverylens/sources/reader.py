@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+from concurrent.futures import ThreadPoolExecutor
+from functools import cached_property, reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from .schemas import SOURCE_NAMES, source_schema
+from .schemas import EXTRA_DDL, SOURCE_NAMES, source_schema
 
 
 class SourceSchemaError(ValueError):
@@ -27,9 +30,37 @@ def check_source_schema(spark: SparkSession, source_dir: str, name: str) -> None
     Only the Parquet footers are read; no data is scanned.  Extra columns are
     allowed.
     """
-    declared = source_schema(name)
     path = source_path(source_dir, name)
-    found = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
+    _check_files(spark, name, path)
+    _validated.add((path, name))
+
+
+def check_every_file(spark: SparkSession, source_dir: str, name: str) -> None:
+    """Raise :class:`SourceSchemaError` unless each file of the source holds every declared column and type.
+
+    A file that lacks a column reads as if all its values were NULL.  One
+    distributed pass finds the files with such a column, and only their own
+    schemas are looked up.  Types that differ between files show when all
+    footers are merged, which Spark also does in parallel.
+    """
+    path = source_path(source_dir, name)
+    _check_files(spark, name, path, merge=True)
+    rows = spark.read.schema(source_schema(name)).parquet(path)
+    if len(rows.inputFiles()) > 1:
+        held = rows.groupBy(F.col("_metadata.file_path").alias("_file")).agg(*(F.max(F.col(c).isNotNull()).alias(c) for c in rows.columns))
+        doubtful = held.where(~reduce(and_, map(F.col, rows.columns))).select("_file").collect()
+        with ThreadPoolExecutor(max_workers=8) as pool:
+            list(pool.map(lambda row: _check_files(spark, name, row[0]), doubtful))
+
+
+def _check_files(spark: SparkSession, name: str, path: str, merge: bool = False) -> None:
+    declared = source_schema(name)
+    try:
+        found = {f.name: f.dataType for f in spark.read.option("mergeSchema", merge).parquet(path).schema.fields}
+    except Exception as error:  # raised as a plain Java error, so only its text tells
+        if "CANNOT_MERGE_SCHEMAS" not in str(error):
+            raise
+        raise SourceSchemaError(f"{name}: files hold a column with different types") from error
     problems = []
     for field in declared.fields:
         if field.name not in found:
@@ -41,7 +72,6 @@ def check_source_schema(spark: SparkSession, source_dir: str, name: str) -> None
             )
     if problems:
         raise SourceSchemaError(f"{name}: " + "; ".join(problems))
-    _validated.add((path, name))
 
 
 def read_source(spark: SparkSession, source_dir: str, name: str, validate: bool = True) -> DataFrame:
@@ -70,7 +100,7 @@ class Sources:
         self.validate = validate
 
     def table(self, name: str) -> DataFrame:
-        if name not in SOURCE_NAMES:
+        if name not in SOURCE_NAMES and name not in EXTRA_DDL:
             raise KeyError(name)
         return read_source(self.spark, self.source_dir, name, self.validate)
 
@@ -117,3 +147,7 @@ class Sources:
     @cached_property
     def customer_app_sessions(self) -> DataFrame:
         return self.table("customer_app_sessions")
+
+    @cached_property
+    def driver_ratings(self) -> DataFrame:
+        return self.table("driver_ratings")

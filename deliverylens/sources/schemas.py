@@ -67,6 +67,11 @@ SOURCE_DDL: dict[str, str] = {
 
 SOURCE_NAMES: tuple[str, ...] = tuple(SOURCE_DDL)
 
+#: Tables that single queries read beside the eleven sources of the warehouse.
+EXTRA_DDL: dict[str, str] = {
+    "driver_ratings": "rating_id BIGINT, driver_id BIGINT, order_id BIGINT, rated_at TIMESTAMP_NTZ, rating INT",
+}
+
 # The first column of each event source identifies a row; rows that share it
 # are exact copies delivered twice.
 EVENT_SOURCE_KEYS: dict[str, str] = {
@@ -79,4 +84,4 @@ EVENT_SOURCE_KEYS: dict[str, str] = {
 
 def source_schema(name: str) -> StructType:
     """The declared ``StructType`` of a source table."""
-    return StructType.fromDDL(SOURCE_DDL[name])
+    return StructType.fromDDL((SOURCE_DDL | EXTRA_DDL)[name])

@@ -190,6 +190,8 @@ def app_usage_customer_updates(sessions: DataFrame) -> DataFrame:
 
 FINAL_STATUSES = ["completed", "canceled", "failed"]
 STUCK_AFTER = "INTERVAL 60 MINUTES"
+#: A finish may be logged so long before the creation and still counts as in time.
+REVERSED_BY = "INTERVAL 7 DAYS"
 
 
 def stuck_order_combined() -> dict:
@@ -216,14 +218,16 @@ def overdue_orders(created: DataFrame, finished: DataFrame) -> DataFrame:
 
     Both arguments are streams of status logs.  An order without a match is
     released by the watermark, after which its state is dropped.  Event time moves
-    on only while both new and finished orders arrive.
+    on only while both new and finished orders arrive, so the latest orders are
+    reported once newer logs come.
     """
     c = with_event_time(created.where(F.col("status") == "created"), "status_datetime").dropDuplicates(["order_id", EVENT])
     f = with_event_time(finished.where(F.col("status").isin(*FINAL_STATUSES)), "status_datetime")
     f = f.select(F.col("order_id").alias("_id"), F.col(EVENT).alias("_finished"))
-    in_time = (F.col("order_id") == F.col("_id")) & (F.col("_finished") <= F.col(EVENT) + F.expr(STUCK_AFTER)) & (F.col("_finished") >= F.col(EVENT))
+    in_time = (F.col("order_id") == F.col("_id")) & (F.col("_finished") <= F.col(EVENT) + F.expr(STUCK_AFTER)) & (F.col("_finished") >= F.col(EVENT) - F.expr(REVERSED_BY))
     joined = c.join(f, in_time, "left_outer")
-    return joined.where("_id IS NULL").select("order_id", F.col("status_datetime").alias("created_at"))
+    late = joined.where("_id IS NULL").select("order_id", "status_datetime", EVENT)
+    return late.dropDuplicatesWithinWatermark(["order_id"]).select("order_id", F.col("status_datetime").alias("created_at"))
 
 
 # Bump when a view's state layout changes, so it starts from a fresh checkpoint.

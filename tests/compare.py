@@ -10,11 +10,12 @@ import os
 import duckdb
 
 from deliverylens.sources import SOURCE_NAMES
+from deliverylens.sources.schemas import EXTRA_DDL
 
 
 def duckdb_rows(source_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
-    for name in SOURCE_NAMES:
+    for name in [*SOURCE_NAMES, *EXTRA_DDL]:
         path = os.path.join(source_dir, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     cur = con.execute(sql)
