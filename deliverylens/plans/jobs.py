@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import customers, fleet, learned, marketing, quality, sketches, support
+from ..operators import attribution, customers, fleet, learned, marketing, outcomes, quality, series, sketches, support
 from ..sources import EVENT_SOURCE_KEYS, SOURCE_NAMES, Sources, TableStore, warehouse_for_sources
 from ..sources.reader import check_every_file
 from ..sources.tables import new_version
@@ -529,3 +529,30 @@ def conversion_order_reconciliation(spark: SparkSession, source_dir: str) -> Dat
     """Logged conversions and revenue per campaign, checked against the orders they name."""
     s = Sources(spark, source_dir)
     return marketing.conversion_order_reconciliation(s.campaign_interactions, s.order_transactions)
+
+
+def campaign_path_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Conversion revenue credited to all campaigns on the customers' paths."""
+    return attribution.campaign_path_attribution(Sources(spark, source_dir).campaign_interactions)
+
+
+def incentive_effect(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Deliveries that each incentive program added, against drivers without incentives."""
+    s = Sources(spark, source_dir)
+    return outcomes.incentive_effect(s.driver_incentive_logs, s.order_transactions, s.drivers_master)
+
+
+def customer_active_lifetime(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How long customers stay active after their first order, per referral source."""
+    s = Sources(spark, source_dir)
+    return outcomes.customer_active_lifetime(s.order_transactions, s.customers_master)
+
+
+def zone_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hourly orders to expect per delivery zone over two weeks."""
+    return series.zone_demand_forecast(Sources(spark, source_dir).order_transactions)
+
+
+def complaint_trend_breaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days on which the number of complaints of a category lastingly changed."""
+    return series.complaint_trend_breaks(Sources(spark, source_dir).support_tickets)
