@@ -6,6 +6,8 @@ original WARC records back, byte for byte.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,17 +15,21 @@ from .common import work_folder
 
 #: Smaller payloads are not worth a reference to another record.
 LEAST_REVISIT_BYTES = 100
+#: Says of a revisit record that its payload equals that of the record it refers to.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
-def write_archive(pages: DataFrame, folder: str) -> None:
+def write_archive(pages: DataFrame, folder: str, captured: dt.datetime | None = None) -> None:
     """Archive ``pages`` (page_id, url, html) under ``folder``; null html is empty.
 
     Of pages with equal payloads of at least LEAST_REVISIT_BYTES, that with the
     smallest page_id becomes a response record and the others revisit it; smaller
     payloads are all responses.  ``payloads`` gets each digest's bytes once,
     ``records`` the exact header block of each page.  Rows with equal page_id are
-    records of their own; a null page_id or url gives an empty field.
+    records of their own; a null page_id or url gives an empty field.  All records
+    are dated ``captured``, in UTC, by default the time of this call.
     """
+    date = (captured or dt.datetime.now(dt.timezone.utc)).strftime("%Y-%m-%dT%H:%M:%SZ")
     rows = pages.select("page_id", "url", F.encode(F.coalesce("html", F.lit("")), "UTF-8").alias("payload")).select(
         "*", F.sha2("payload", 256).alias("digest"), F.length("payload").cast("long").alias("size")
     )
@@ -36,9 +42,10 @@ def write_archive(pages: DataFrame, folder: str) -> None:
         F.lit("WARC/1.1\r\n"),
         line("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
         line("WARC-Record-ID", F.concat(F.lit("<urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("")), F.lit(">"))),
+        line("WARC-Date", F.lit(date)),
         line("WARC-Target-URI", F.regexp_replace("url", r"[\r\n]", "")),
         line("WARC-Payload-Digest", F.concat(F.lit("sha256:"), "digest")),
-        F.when(revisit, line("WARC-Refers-To", F.concat(F.lit("<urn:page:"), F.col("first_id").cast("string"), F.lit(">")))).otherwise(""),
+        F.when(revisit, F.concat(line("WARC-Refers-To", F.concat(F.lit("<urn:page:"), F.col("first_id").cast("string"), F.lit(">"))), line("WARC-Profile", F.lit(SAME_PAYLOAD)))).otherwise(""),
         line("Content-Type", F.lit("text/html; charset=utf-8")),
         line("Content-Length", F.when(revisit, 0).otherwise(F.col("size"))),
         F.lit("\r\n"),

@@ -121,7 +121,7 @@ def links_beyond_leaders(tested: DataFrame, groups: DataFrame, percent: int) ->
     )
     outside = placed.where("group <> group_a").select("leader", F.col("b").alias("a"), F.col("group").alias("ga"), F.size("edits").alias("ea"), F.col("n").alias("na"), F.explode("edits").alias("edit"))
     outside = saved(outside)
-    common = outside.groupBy("leader", "edit").agg(F.count("*").alias("times"))
+    common = outside.groupBy("leader", "edit").agg(F.count("*").alias("times"), F.min("ga").alias("low"), F.max("ga").alias("high"))
     # Shared edits >= (edits + q (n_a - n)) / 2 with q = (1 - similarity) / (1 + similarity); a little less guards against rounding.
     size, q = F.size("edits"), (100 - percent) / (100 + percent)
     least = F.greatest(F.ceil((size + q * (F.col("n_a") - F.col("n"))) / 2 - 1e-6), F.lit(1))
@@ -139,7 +139,8 @@ def links_beyond_leaders(tested: DataFrame, groups: DataFrame, percent: int) ->
     # Two sets that share so many edits also share one that leaves room for the others behind it in both.
     needed = F.greatest(F.ceil((F.col("ea") + F.col("eb") - q * (F.col("na") + F.col("nb"))) / 2 - 1e-6), F.lit(1))
     room = (F.col("ea") - F.col("place_a") + 1 >= needed) & (F.col("eb") - F.col("place_b") + 1 >= needed)
-    keys = ranked(members, "b").where("place_b <= tries")
+    # An edit that only a document's own group has outside can't link it with another group.
+    keys = ranked(members, "b").where("place_b <= tries AND (low <> gb OR high <> gb)").drop("low", "high")
     pairs = keys.join(ranked(outside, "a"), ["leader", "edit"]).where((F.col("ga") != F.col("gb")) & near & room)
     edits = lambda c: tested.select(F.col("a").alias("leader"), F.col("b").alias(c), F.col("n").alias(f"n_{c}"), F.col("edits").alias(f"edits_{c}"))
     both = pairs.groupBy("a", "b").agg(F.min("leader").alias("leader")).join(edits("a"), ["leader", "a"]).join(edits("b"), ["leader", "b"])

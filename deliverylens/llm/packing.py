@@ -60,7 +60,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id:
     schema = "doc_id BIGINT, piece INT, start BIGINT, length BIGINT, ids BINARY"
 
     def make():
-        ids_of, end = id_encoder(tokenizer), struct.pack("<I", end_id)
+        ids_of, end = id_encoder(tokenizer, control_ids=True), struct.pack("<I", end_id)
 
         def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
             rows = []
@@ -96,23 +96,26 @@ def pack(pieces: DataFrame, capacity: int = 2048, group_pieces: int = GROUP_PIEC
     return dealt.groupBy("pack_group").applyInPandas(place, "piece_key BIGINT, sequence_id BIGINT, offset BIGINT")
 
 
-def packed_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048) -> DataFrame:
+def packed_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, keep_ids: bool = False) -> DataFrame:
     """Every piece of ``docs`` with its place: doc_id, piece, start, length, ids_crc32, sequence_id, offset.
 
+    With ``keep_ids`` each piece also has its ``ids``, as little-endian 32-bit
+    numbers; joined by offset they are the training sequences.
+
     An empty table gives no rows; repeated rows are packed as often as they occur.
     """
     pieces = token_pieces(docs, tokenizer, capacity)
     places = pack(pieces.select("piece_key", "length"), capacity)
-    described = pieces.select("piece_key", "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
-    return described.join(places, "piece_key").drop("piece_key")
+    ids = ["ids"] if keep_ids else []
+    described = pieces.select("piece_key", "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), *ids)
+    return described.join(places, "piece_key").select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", *ids)
 
 
-def sequences(pieces: DataFrame, places: DataFrame) -> DataFrame:
-    """The training sequences: sequence_id and the joined ids of its pieces in order."""
+def sequences(packed: DataFrame) -> DataFrame:
+    """The training sequences of packed documents with their ids: sequence_id and the joined ids of its pieces in order."""
     ordered = F.array_sort(F.collect_list(F.struct("offset", "ids")))
     return (
-        pieces.join(places, "piece_key")
-        .groupBy("sequence_id")
+        packed.groupBy("sequence_id")
         .agg(ordered.alias("parts"))
         .select("sequence_id", F.aggregate("parts", F.lit(b""), lambda a, p: F.concat(a, p["ids"])).alias("ids"))
     )

@@ -40,6 +40,8 @@ class _WordIds(dict):
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # control strings in a text stay ordinary text
+        self.control = {token.content: array("I", [k]).tobytes() for k, token in self.tokenizer.get_added_tokens_decoder().items()}
+        self.control_strings = re.compile("|".join(map(re.escape, sorted(self.control, key=len, reverse=True))) or "(?!)")
         same = lambda a, b: self.tokenizer.encode(a, add_special_tokens=False).ids == self.tokenizer.encode(b, add_special_tokens=False).ids
         self.lower, self.words = same("A", "a"), _BARE if same(" a\n", "a") else _CHUNK
         # A plain word is one unit of the model, which can be asked directly: much faster, with equal ids.
@@ -62,11 +64,24 @@ class _WordIds(dict):
         return ids
 
 
-def id_encoder(path: str):
+def id_encoder(path: str, control_ids: bool = False):
     """A function from a text to its ids as little-endian 32-bit numbers; null counts as empty.
 
+    Where a text holds one of the tokenizer's control strings, such as an
+    end-of-text mark, ``control_ids`` gives it that token's id; otherwise it is
+    encoded like any other text.
+
     Equal to encoding the whole text at once, as tests check: a text is cut only
     where white space begins, where no token of the byte-pair tokenizers crosses.
     """
     known = per_worker(("word ids", path), lambda: _WordIds(path))
-    return lambda text: b"".join(map(known.__getitem__, known.words.findall(text or "")))
+    plain = lambda text: b"".join(map(known.__getitem__, known.words.findall(text or "")))
+
+    def with_control_ids(text: str | None) -> bytes:
+        ids, at = [], 0
+        for found in known.control_strings.finditer(text or ""):
+            ids += [plain(text[at : found.start()]), known.control[found[0]]]
+            at = found.end()
+        return b"".join([*ids, plain(text[at:])]) if at else plain(text)
+
+    return with_control_ids if control_ids else plain

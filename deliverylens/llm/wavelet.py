@@ -152,7 +152,7 @@ def write_shards(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 1,
     )
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of, end = id_encoder(tokenizer), struct.pack("<I", end_id)
+        ids_of, end = id_encoder(tokenizer, control_ids=True), struct.pack("<I", end_id)
         part, shard, start, size = 0, 0, 0, 0
         docs, texts, lengths = [], [], []
 

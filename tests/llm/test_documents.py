@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 import zlib
 from itertools import combinations
@@ -43,6 +44,12 @@ def empty(spark):
     return spark.createDataFrame([], SCHEMA)
 
 
+def library_ids(path: str):
+    """The tokenizer's own ids of a whole text, as little-endian 32-bit numbers."""
+    tokenizer = Tokenizer.from_file(path)
+    return lambda text: np.array(tokenizer.encode(text or "", add_special_tokens=False).ids, "<u4").tobytes()
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 @settings(max_examples=150, deadline=None)
 @given(text=st.text(alphabet=st.sampled_from("abcé'sT 12\n\t\r\x1c\x85 ́!<|>.漢"), max_size=40))
@@ -53,6 +60,15 @@ def test_encoding_by_word_equals_encoding_the_whole_text(name, text):
     assert np.frombuffer(id_encoder(path)(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+@settings(max_examples=150, deadline=None)
+@given(parts=st.lists(st.sampled_from(["<|endoftext|>", "<|startoftext|>", "<|EndOfText|>", "<|", " ", "\n ", "a", "B's", "é", "|>"]), max_size=9))
+def test_control_strings_get_the_ids_that_the_tokenizer_gives_them(name, parts):
+    path, text = tokenizer_file(name), "".join(parts)
+    plain = Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(id_encoder(path, control_ids=True)(text), "<u4").tolist() == plain
+
+
 @given(st.lists(st.integers(0, 70000), max_size=1500))
 @settings(max_examples=30, deadline=None)
 def test_wavelet_matrix_answers_like_the_list(ids):
@@ -69,7 +85,7 @@ def test_wavelet_matrix_answers_like_the_list(ids):
 def test_token_archive_keeps_order_and_ids(docs, empty):
     path = tokenizer_file("word_bpe_49k.json")
     rows = wavelet.token_archive(docs, path).orderBy("start").collect()
-    encode, at = id_encoder(path), 0
+    encode, at = library_ids(path), 0
     texts = {r.doc_id: r.text for r in docs.collect()}
     assert [r.doc_id for r in rows] == sorted((r.doc_id for r in docs.collect()), key=lambda x: (x is not None, x))
     for row in rows:
@@ -82,7 +98,7 @@ def test_token_archive_keeps_order_and_ids(docs, empty):
 def test_packing_places_every_token_once(docs, empty):
     path = tokenizer_file("byte_bpe_50k.json")
     rows = packing.packed_documents(docs.where("doc_id IS NOT NULL").distinct(), path, 256).collect()
-    encode = id_encoder(path)
+    encode = library_ids(path)
     used: dict[int, list] = {}
     for doc, text in enumerate(odd_texts()):
         ids, pieces = encode(text) + b"\0\0\0\0", sorted((r for r in rows if r.doc_id == doc), key=lambda r: r.piece)
@@ -97,23 +113,42 @@ def test_packing_places_every_token_once(docs, empty):
     assert packing.packed_documents(empty, path).count() == 0
 
 
+def test_packed_ids_join_to_the_training_sequences(spark):
+    path = tokenizer_file("byte_bpe_50k.json")
+    texts = ["a <|endoftext|> b", None, "one two three " * 90, "four", "four"]
+    packed = packing.packed_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id BIGINT, text STRING"), path, 64, keep_ids=True).cache()
+    whole = {r.sequence_id: bytes(r.ids) for r in packing.sequences(packed).collect()}
+    tokenizer = Tokenizer.from_file(path)
+    for doc, text in enumerate(texts):
+        pieces = sorted((r for r in packed.collect() if r.doc_id == doc), key=lambda r: r.piece)
+        placed = b"".join(whole[r.sequence_id][4 * r.offset : 4 * (r.offset + r.length)] for r in pieces)
+        assert np.frombuffer(placed, "<u4").tolist() == [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
+    assert max(map(len, whole.values())) <= 4 * 64
+
+
 def test_sum_of_squares_comes_close_to_the_least_number_of_sequences():
     sizes = np.random.default_rng(1).integers(1, 1000, 5000)
     bins, _ = packing.sum_of_squares(sizes, 2048)
     assert bins.max() + 1 <= 1.01 * sizes.sum() / 2048 + 1
 
 
-def test_near_duplicates_equal_brute_force(docs, empty):
-    found = minhash.near_duplicates(docs, 2).collect()
+def linked_groups(texts: dict) -> tuple[dict, dict]:
+    """Word pairs of each document, and the smallest doc_id that its links reach, by comparing all pairs."""
     sets = {}
-    for row in docs.where("doc_id IS NOT NULL").collect():
-        words = re.findall(r"[^\x20\x09-\x0D]+", lowered(row.text))
-        sets[row.doc_id] = {*zip(words, words[1:])} or ({tuple(words)} if words else set())
+    for doc, text in texts.items():
+        words = re.findall(r"[^\x20\x09-\x0D]+", lowered(text))
+        sets[doc] = {*zip(words, words[1:])} or ({tuple(words)} if words else set())
     least = {k: k for k in sets}
     for _ in sets:
         for a, b in combinations(sets, 2):
             if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
                 least[a] = least[b] = min(least[a], least[b])
+    return sets, least
+
+
+def test_near_duplicates_equal_brute_force(docs, empty):
+    found = minhash.near_duplicates(docs, 2).collect()
+    sets, least = linked_groups({r.doc_id: r.text for r in docs.where("doc_id IS NOT NULL").collect()})
     assert len(found) == docs.count()
     for row in found:
         if row.doc_id is None:
@@ -135,6 +170,20 @@ def test_a_chain_of_near_copies_is_one_group(spark):
     assert {r.component_id for r in rows} == {0}
 
 
+@pytest.mark.parametrize("bridge", [False, True])
+def test_related_groups_join_only_through_links(spark, bridge):
+    """Three groups of near copies whose originals share about 0.7 of their pairs; a bridge lies between two of them."""
+    pick, base = random.Random(6), [f"w{k}" for k in range(240)]
+    change = lambda words, at, name: [f"{name}{k}" if at <= k < at + 40 else w for k, w in enumerate(words)]
+    originals = [base, change(base, 0, "a"), change(base, 90, "b")]
+    texts = [" ".join(f"x{pick.random()}" if k == spot else w for k, w in enumerate(words)) for words in originals for spot in pick.sample(range(240), 12)]
+    texts += [" ".join(change(base, 0, "a")[:20] + base[20:])] * bridge
+    _, least = linked_groups(dict(enumerate(texts)))
+    found = minhash.near_duplicates(spark.createDataFrame([*enumerate(texts)], "doc_id BIGINT, text STRING"), 2).collect()
+    assert {r.doc_id: r.component_id for r in found} == least
+    assert len({*least.values()}) == 3 - bridge
+
+
 def test_contamination_equals_brute_force(spark, docs, empty):
     items = spark.createDataFrame(
         [(10, " ".join(BASE)), (2, "Mit, License"), (3, None), (4, "?"), (None, "one"), (5, " ".join(BASE[3:18])), (5, "one")], "item_id BIGINT, text STRING"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -54,6 +55,20 @@ def test_main_text_keeps_own_blocks_beside_an_article_and_on_copied_pages(spark)
     ]
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<div class='content has-sidebar'><article>Own</article></div>", "Own"),
+    ("<div id='header-and-footer'>Menu<article>Own <b>text</b></article>More</div>", "Own text"),
+    ("<article class='post promotion-policy'>Own</article>", "Own"),
+    ("<article>Own<div class='sidebar'>Beside</div></article><article class='comment'>Reply</article>", "Own"),
+    ("<article>Own</article><div class='widget-area'><article>Teaser</article></div>", "Own"),
+    ("<ol class='comment-list'><li><article>Reply</article></ol><p>Own", "Own"),
+    ("<article>One <svg/>two <svg><text>drawn</text></svg>three</article>", "One two three"),
+    ("<article>If <math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x=2</annotation></math> holds</article>", "If x=2 holds"),
+])
+def test_an_article_survives_what_wraps_it(page, text):
+    assert "\n".join(t for kind, t in pages.text_blocks(page) if kind != "furniture") == text
+
+
 def test_archive_returns_original_records(spark):
     long = "<p>é</p>" * 40
     rows = [(3, "u3", long, None), (1, "u1", long, "x"), (2, "u2", "short", None), (4, "u4", "short", None), (5, None, None, None), (6, "a\r\nb", long, None)]
@@ -64,6 +79,9 @@ def test_archive_returns_original_records(spark):
     for page, _, html, _ in rows:
         assert bytes(records[page].payload).decode() == (html or "")
     assert bytes(records[1].record).endswith(long.encode() + b"\r\n\r\n") and bytes(records[3].record).endswith(b"Content-Length: 0\r\n\r\n\r\n\r\n")
+    for record in records.values():
+        assert len(re.findall(r"^WARC-Date: \d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\r$", record.header, re.M)) == 1
+        assert ("WARC-Type: revisit" in record.header) == (f"WARC-Profile: {archive.SAME_PAYLOAD}\r\n" in record.header)
     found = {r.page_id: r for r in archive.archived_pages(table).collect()}
     assert {k: (r.record_type, r.refers_to) for k, r in found.items()} == {
         1: ("response", None), 3: ("revisit", 1), 6: ("revisit", 1), 2: ("response", None), 4: ("response", None), 5: ("response", None),
