@@ -32,8 +32,8 @@ def without_test_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the remaining documents into sequences of 2048 tokens."""
-    return packed_documents(docs, tokenizer_file("byte_bpe_50k.json"))
+    """Pack the remaining documents into sequences of 2048 tokens: every piece with its place and token ids."""
+    return packed_documents(docs, tokenizer_file("byte_bpe_50k.json"), keep_ids=True)
 
 
 STAGES = [
