@@ -274,8 +274,10 @@ def retarget_return_gap(
     targets with all of their orders.
     """
     targets = retargeting_targets(stg_campaigns, stg_campaign_interactions)
+    # Only targeted customers' orders take part in the lookup.
+    orders = stg_orders.select("customer_id", "order_datetime").join(targets.select("customer_id"), "customer_id", "left_semi")
     found = nearest_events(
-        targets, stg_orders, "customer_id", "first_touch", "order_datetime", ["campaign_id", "customer_id"]
+        targets, orders, "customer_id", "first_touch", "order_datetime", ["campaign_id", "customer_id"]
     )
     return found.select(
         "campaign_id",

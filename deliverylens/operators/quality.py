@@ -112,31 +112,27 @@ RELATIONS: list[tuple[str, str, str, str]] = [
 ]
 
 
-def orphan_rows(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
-    """Child rows whose non-NULL ``column`` matches no parent key (anti-join)."""
-    keys = parent.select(F.col(parent_column).alias(column)).where(F.col(column).isNotNull())
-    return child.where(F.col(column).isNotNull()).join(keys, column, "left_anti")
+def orphan_keys(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
+    """Values of ``column`` that match no parent key, NULL among them, with their number of rows: orphan_key, child_rows.
 
+    The child is reduced to one row per key value before it meets the parent,
+    so a hot key costs a single row.
+    """
+    per_key = child.groupBy(F.col(column).alias("orphan_key")).agg(F.count(F.lit(1)).alias("child_rows"))
+    return per_key.join(parent.select(F.col(parent_column).alias("orphan_key")), "orphan_key", "left_anti")
 
-def orphan_summary(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
-    """NULL rows, orphan rows and distinct orphan keys of one relation, as one row.
 
-    The child is reduced to one row per key value (with its row count) before
-    it meets the parent's distinct keys, so the join moves distinct keys rather
-    than every row, and a hot key costs a single row.
-    """
-    per_key = child.groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
-    keys = (
-        parent.select(F.col(parent_column).alias(column))
-        .where(F.col(column).isNotNull())
-        .distinct()
-        .withColumn("_known", F.lit(True))
-    )
-    orphan = F.col(column).isNotNull() & F.col("_known").isNull()
-    return per_key.join(keys, column, "left").agg(
-        F.coalesce(F.sum(F.when(F.col(column).isNull(), F.col("_n"))), F.lit(0)).cast("long").alias("null_rows"),
-        F.coalesce(F.sum(F.when(orphan, F.col("_n"))), F.lit(0)).cast("long").alias("orphan_rows"),
-        count_where(orphan).alias("orphan_keys"),
+def orphan_rows(child: DataFrame, column: str, orphans: DataFrame) -> DataFrame:
+    """Child rows whose non-NULL ``column`` is one of the ``orphans`` (orphan_key)."""
+    return child.join(orphans.select(F.col("orphan_key").alias(column)), column, "left_semi").select(*child.columns)
+
+
+def orphan_counts(orphans: DataFrame) -> DataFrame:
+    """NULL rows, orphan rows and distinct orphan keys per ``relation`` of ``orphans`` (relation, orphan_key, child_rows)."""
+    null = F.col("orphan_key").isNull()
+    rows_where = lambda condition: F.sum(F.when(condition, F.col("child_rows")).otherwise(0)).cast("long")
+    return orphans.groupBy("relation").agg(
+        rows_where(null).alias("null_rows"), rows_where(~null).alias("orphan_rows"), F.count("orphan_key").alias("orphan_keys")
     )
 
 
@@ -183,29 +179,28 @@ def rows_passing_time_rules(source: str, df: DataFrame) -> DataFrame:
 COPY_CHUNK = 100_000
 
 
-def split_copies(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """Split a source whose rows sharing ``key`` are exact copies.
+def one_of_each(df: DataFrame, key: str) -> DataFrame:
+    """One row per value of ``key``, NULL counting as one value, of rows that are exact copies where they share it."""
+    return df.groupBy(key).agg(F.any_value(F.struct(*df.columns)).alias("_row")).select("_row.*")
+
 
-    Returns ``(kept, copies)``: one row per key value (NULL counting as one
-    value) and every extra copy.  Rows are grouped once by key, partially
-    aggregated map-side, keeping one row and the copy count.  The extra copies
-    are regenerated from that row in chunks of at most ``COPY_CHUNK`` rows,
-    and the chunks are spread over tasks, so a key with a huge number of
-    copies neither builds a large array nor lands in one task.
+def extra_copies(kept: DataFrame, df: DataFrame, key: str) -> DataFrame:
+    """The rows of ``df`` beyond those in ``kept``, which holds one row of each ``key``.
+
+    Only the keys of ``df`` are read and counted; the copies are regenerated
+    from the kept row, in chunks of at most ``COPY_CHUNK`` rows that are spread
+    over tasks.  A key with a huge number of copies thus neither builds a large
+    array nor lands in one task.
     """
-    columns = df.columns
-    grouped = df.groupBy(key).agg(F.any_value(F.struct(*columns)).alias("_row"), F.count(F.lit(1)).alias("_n"))
-    kept = grouped.select("_row.*")
-    extra = F.col("_n") - 1
-    chunks = grouped.where(F.col("_n") > 1).select(
-        "_row",
-        extra.alias("_extra"),
-        F.explode(F.sequence(F.lit(0).cast("long"), F.floor((extra - 1) / COPY_CHUNK).cast("long"))).alias("_chunk"),
+    repeated = df.groupBy(F.col(key).alias("_key")).agg((F.count(F.lit(1)) - 1).alias("_extra")).where("_extra > 0")
+    chunks = kept.join(repeated, F.col(key).eqNullSafe(F.col("_key"))).select(
+        F.struct(*kept.columns).alias("_row"),
+        "_extra",
+        F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_extra") - 1) / COPY_CHUNK).cast("long"))).alias("_chunk"),
     )
     size = F.least(F.lit(COPY_CHUNK).cast("long"), F.col("_extra") - F.col("_chunk") * COPY_CHUNK)
-    copies = (
+    return (
         chunks.repartition("_chunk", "_row")
         .select("_row", F.explode(F.sequence(F.lit(1).cast("long"), size)).alias("_i"))
         .select("_row.*")
     )
-    return kept, copies

@@ -7,19 +7,11 @@ move fixed-size summaries through the shuffle, whatever the group size.
 
 from __future__ import annotations
 
-import sys
-from functools import partial
-
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import minutes_between, month_start
 
-# The Pandas functions below run in Python workers; shipping this module's
-# functions by value lets workers run them without the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # log2 of the number of hashes a theta sketch keeps: counts are exact until it
 # is full and have a relative error of about 0.8% beyond.
 REACH_LG_K = 14
@@ -73,84 +65,19 @@ def approx_delivery_time_quantiles(order_transactions: DataFrame) -> DataFrame:
 
 
 HEAVY_SHARE = 0.01
-# Counters kept per month and input partition.  A merged estimate exceeds the
-# true count by at most rows / (HEAVY_COUNTERS + 1), i.e. below 0.1% of a month.
-HEAVY_COUNTERS = 1000
-_SUMMARY_SCHEMA = "month TIMESTAMP_NTZ, customer_id BIGINT, n BIGINT, threshold BIGINT, is_total BOOLEAN"
 
 
-def _partition_top_counts(batches, counters: int = HEAVY_COUNTERS):
-    """Per-partition summary: the ``counters`` largest customer counts per month.
+def heavy_hitter_customers(campaign_interactions: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
+    """Customers holding at least ``share`` of a month's ad interactions, such as bots and shared accounts.
 
-    Also emits, per month, the largest count left out (the threshold): any
-    customer not kept in this partition has at most that many rows here.
-    Memory is bounded by the partition's distinct (month, customer) pairs.
-    """
-    import pandas as pd
-
-    counts = None
-    for pdf in batches:
-        c = pdf.groupby(["month", "customer_id"], dropna=False).size()
-        counts = c if counts is None else counts.add(c, fill_value=0)
-    if counts is None or counts.empty:
-        return
-    counts = counts.astype("int64").rename("n").reset_index()
-    for month, group in counts.groupby("month", dropna=False, sort=False):
-        top = group.nlargest(counters + 1, "n")
-        threshold = int(top["n"].iloc[counters]) if len(top) > counters else 0
-        kept = top.head(counters)
-        yield pd.DataFrame(
-            {
-                "month": kept["month"],
-                "customer_id": kept["customer_id"].astype("Int64"),
-                "n": kept["n"],
-                "threshold": threshold,
-                "is_total": False,
-            }
-        )
-        yield pd.DataFrame(
-            {"month": [month], "customer_id": [None], "n": [int(group["n"].sum())], "threshold": [threshold], "is_total": [True]}
-        ).astype({"customer_id": "Int64"})
-
-
-def heavy_hitter_customers(
-    campaign_interactions: DataFrame, share: float = HEAVY_SHARE, counters: int = HEAVY_COUNTERS
-) -> DataFrame:
-    """Customers holding at least ``share`` of a month's ad interactions (approximate).
-
-    Each input partition summarises itself into at most ``counters``
-    counts per month plus a threshold (a mergeable top-k summary), so the
-    shuffle carries a bounded number of rows per partition instead of every
-    distinct (month, customer) pair.  Merging adds, for each candidate, its
-    kept counts plus the thresholds of partitions that did not keep it: the
-    estimate never falls below the true count and exceeds it by at most the
-    sum of thresholds, which is below ``1 / (counters + 1)`` of the month's
-    rows.  Every customer with at least ``share`` of a month is
-    reported; with the default settings none below half of ``share`` is.
+    Rows are counted per (month, customer) before the shuffle, which carries
+    one number per pair and task, and the months' totals are sums of these
+    counts.  So ``approx_interactions`` is the exact count.
     """
-    i = campaign_interactions.select(month_start(F.col("interaction_datetime")).alias("month"), "customer_id")
-    summaries = i.mapInPandas(partial(_partition_top_counts, counters=counters), _SUMMARY_SCHEMA)
-    totals = summaries.where(F.col("is_total")).groupBy("month").agg(
-        F.sum("n").alias("month_rows"), F.sum("threshold").alias("_all_thresholds")
-    )
-    candidates = summaries.where(~F.col("is_total")).groupBy("month", "customer_id").agg(
-        F.sum("n").alias("_kept"), F.sum("threshold").alias("_kept_thresholds")
-    )
-    estimate = F.col("_kept") + F.col("_all_thresholds") - F.col("_kept_thresholds")
-    return (
-        candidates.join(totals, "month")
-        .select("month", "customer_id", estimate.alias("approx_interactions"), "month_rows")
-        .where(F.col("approx_interactions") >= F.col("month_rows") * F.lit(share))
-    )
-
-
-def exact_heavy_hitters(campaign_interactions: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
-    """Exact counterpart of :func:`heavy_hitter_customers`, shuffling every (month, customer) pair."""
-    i = campaign_interactions
-    per_customer = i.groupBy(month_start(i.interaction_datetime).alias("month"), "customer_id").agg(
+    per_customer = campaign_interactions.groupBy(month_start(F.col("interaction_datetime")).alias("month"), "customer_id").agg(
         F.count(F.lit(1)).alias("approx_interactions")
     )
-    totals = i.groupBy(month_start(i.interaction_datetime).alias("month")).agg(F.count(F.lit(1)).alias("month_rows"))
+    totals = per_customer.groupBy("month").agg(F.sum("approx_interactions").alias("month_rows"))
     return (
         per_customer.join(totals, "month")
         .where(F.col("approx_interactions") >= F.col("month_rows") * F.lit(share))

@@ -269,27 +269,20 @@ def agent_workload(support_tickets: DataFrame) -> DataFrame:
 def escalated_ticket_backlog(support_ticket_status_logs: DataFrame) -> DataFrame:
     """Escalated tickets still unresolved at the end of each day.
 
-    A ticket joins the backlog on the day of its first ``escalated`` log and
-    leaves it on the day of its last ``resolved`` log after that escalation.
-    Tickets are turned into +1/-1 events per day, summed per day (one row per
-    calendar day, however many tickets), and accumulated over the days in
-    order; days without events carry the backlog forward.
+    A ticket joins the backlog when it is escalated and leaves it at the next
+    ``resolved`` log; escalated once more after that, it joins again.  Repeated
+    logs change nothing, and at equal times the escalation comes first.
+    Entries and exits are summed per day (one row per calendar day, however
+    many tickets), and accumulated over the days in order; days without events
+    carry the backlog forward.
     """
-    logs = support_ticket_status_logs
-    ts, st = logs.status_datetime, logs.status
-    per_ticket = logs.groupBy("ticket_id").agg(
-        F.min(F.when(st == "escalated", ts)).alias("escalated_at"),
-        F.max(F.when(st == "resolved", ts)).alias("resolved_at"),
-    ).where(F.col("escalated_at").isNotNull())
-    left = F.when(F.col("resolved_at") >= F.col("escalated_at"), F.col("resolved_at").cast("date"))
-    events = per_ticket.select(
-        F.explode(
-            F.array(
-                F.struct(F.col("escalated_at").cast("date").alias("day"), F.lit(1).alias("escalated"), F.lit(0).alias("resolved")),
-                F.struct(left.alias("day"), F.lit(0).alias("escalated"), F.lit(1).alias("resolved")),
-            )
-        ).alias("e")
-    ).select("e.*").where(F.col("day").isNotNull())
+    status, before = F.col("status"), F.lag("status").over(Window.partitionBy("ticket_id").orderBy("status_datetime", "status"))
+    turns = (
+        support_ticket_status_logs.where(status.isin("escalated", "resolved") & F.col("ticket_id").isNotNull() & F.col("status_datetime").isNotNull())
+        .select(F.col("status_datetime").cast("date").alias("day"), "status", F.coalesce(before, F.lit("resolved")).alias("before"))
+        .where(status != F.col("before"))
+    )
+    events = turns.select("day", (status == "escalated").cast("int").alias("escalated"), (status == "resolved").cast("int").alias("resolved"))
     daily = events.groupBy("day").agg(
         F.sum("escalated").cast("long").alias("newly_escalated"),
         F.sum("resolved").cast("long").alias("resolved"),

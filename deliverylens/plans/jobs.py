@@ -12,6 +12,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -253,11 +255,11 @@ def source_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     (every removed copy) and returns the row counts per source.
     """
     sources = Sources(spark, source_dir)
-    tables = {}
-    for name, key in EVENT_SOURCE_KEYS.items():
-        kept, copies = quality.split_copies(sources.table(name), key)
-        tables[f"dedup_{name}"], tables[f"quarantine_copies_{name}"] = kept, copies
-    commits = store_for(spark, source_dir).write_all(tables)
+    store = store_for(spark, source_dir)
+    commits = store.write_all({f"dedup_{n}": quality.one_of_each(sources.table(n), key) for n, key in EVENT_SOURCE_KEYS.items()})
+    kept = {n: store.read_commit(commits[f"dedup_{n}"]) for n in EVENT_SOURCE_KEYS}
+    copies = {f"quarantine_copies_{n}": quality.extra_copies(kept[n], sources.table(n), key) for n, key in EVENT_SOURCE_KEYS.items()}
+    commits |= store.write_all(copies)
     rows = []
     for name in EVENT_SOURCE_KEYS:
         rows_out, removed = commits[f"dedup_{name}"].row_count, commits[f"quarantine_copies_{name}"].row_count
@@ -268,30 +270,28 @@ def source_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
 def orphan_key_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Referential integrity of the 15 references between sources.
 
-    Orphan rows of each relation are written to
-    ``quarantine_orphans_<child>_<column>``; the result has one row per relation
+    The keys without a parent are found once and written to ``orphan_keys``.
+    From them come the orphan rows of each relation, written to
+    ``quarantine_orphans_<child>_<column>``, and the result: one row per relation
     with its NULL rows, orphan rows and distinct orphan keys.
     """
-    sources = Sources(spark, source_dir)
-    quarantine, parts = {}, []
-    for child, column, parent, parent_column in quality.RELATIONS:
-        c, p = sources.table(child), sources.table(parent)
-        quarantine[f"quarantine_orphans_{child}_{column}"] = quality.orphan_rows(c, column, p, parent_column)
-        parts.append(
-            quality.orphan_summary(c, column, p, parent_column).select(
-                F.lit(child).alias("child_table"),
-                F.lit(column).alias("child_column"),
-                F.lit(parent).alias("parent_table"),
-                "null_rows",
-                "orphan_rows",
-                "orphan_keys",
-            )
-        )
-    store_for(spark, source_dir).write_all(quarantine)
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    sources, store = Sources(spark, source_dir), store_for(spark, source_dir)
+    keys = [
+        quality.orphan_keys(sources.table(child), column, sources.table(parent), parent_column).select(F.lit(k).alias("relation"), "*")
+        for k, (child, column, parent, parent_column) in enumerate(quality.RELATIONS)
+    ]
+    orphans = store.replace(reduce(DataFrame.unionByName, keys), "orphan_keys")
+    store.write_all({
+        f"quarantine_orphans_{child}_{column}": quality.orphan_rows(sources.table(child), column, orphans.where(F.col("relation") == k))
+        for k, (child, column, _, _) in enumerate(quality.RELATIONS)
+    })
+    relations = [(k, child, column, parent) for k, (child, column, parent, _) in enumerate(quality.RELATIONS)]
+    return (
+        spark.createDataFrame(relations, "relation INT, child_table STRING, child_column STRING, parent_table STRING")
+        .join(quality.orphan_counts(orphans), "relation", "left")
+        .drop("relation")
+        .fillna(0, ["null_rows", "orphan_rows", "orphan_keys"])
+    )
 
 
 def time_order_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from ..operators.merge import merge_rows, one_row_per_key
+from ..operators.merge import one_row_per_key
 from ..sources import TableStore
 
 
@@ -12,7 +12,8 @@ def merge_batch(store: TableStore, name: str, batch: DataFrame, keys: list[str],
     """Upsert ``batch`` into table ``name`` and return the merged table read back.
 
     New keys are inserted, keys already stored are replaced by the batch's
-    row, and every other stored row is kept as it is.  Of several rows of a
+    row, and every other stored row is kept as it is: data folders without a
+    replaced row aren't written again.  Of several rows of a
     key in the batch, that with the largest ``version`` column counts.  The merged table is committed as a new
     version, so readers never see a half-merged table; if the table does not
     exist yet the batch becomes its first version.
@@ -21,5 +22,5 @@ def merge_batch(store: TableStore, name: str, batch: DataFrame, keys: list[str],
     current = store.current(name)
     if current is None:
         return store.replace(updates, name)
-    merged = merge_rows(store.read_commit(current), updates, keys)
-    return store.replace(merged, name)
+    updates = updates.to(store.read_commit(current).schema)
+    return store.read_commit(store.change(current, updates.select(*keys), updates))

@@ -36,11 +36,12 @@ def test_nearest_events_matches_brute_force(spark):
     assert got == _brute(probes, events)
 
 
-def test_split_copies_regenerates_every_extra_copy_in_chunks(spark, monkeypatch):
+def test_extra_copies_regenerates_every_extra_copy_in_chunks(spark, monkeypatch):
     monkeypatch.setattr(quality, "COPY_CHUNK", 7)
     rows = [(1, "a")] * 30 + [(2, "b")] * 2 + [(3, "c")] + [(None, "n")] * 3
     df = spark.createDataFrame(rows, "k BIGINT, v STRING")
-    kept, copies = quality.split_copies(df, "k")
+    kept = quality.one_of_each(df, "k")
+    copies = quality.extra_copies(kept, df, "k")
     assert sorted(kept.collect(), key=repr) == sorted({r for r in rows}, key=repr)
     counts = {r.k: r["count"] for r in copies.groupBy("k").count().collect()}
     assert counts == {1: 29, 2: 1, None: 2}

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import functions as F
 
 from deliverylens.functions import minutes_between, month_start
@@ -55,23 +57,11 @@ def test_quantiles_rank_within_one_percent(spark, sf001):
             assert min(abs(k - q * n) for k in ranks) <= max(0.01 * n, 1)
 
 
-def test_heavy_hitters_report_every_customer_over_one_percent(spark, sf001):
-    i = read_source(spark, sf001, "campaign_interactions").repartition(8)
-    exact = {(r.month, r.customer_id): r for r in sketches.exact_heavy_hitters(i).collect()}
-    got = {(r.month, r.customer_id): r for r in sketches.heavy_hitter_customers(i).collect()}
-    assert set(exact) <= set(got)
-    for r in got.values():
-        assert r.approx_interactions * 200 >= r.month_rows
-
-
-def test_heavy_hitter_estimates_bound_the_true_counts(spark, sf001):
-    # Few counters per partition, so many customers are dropped and thresholds are large.
-    i = read_source(spark, sf001, "campaign_interactions").repartition(8)
-    true = {
-        (r.month, r.customer_id): r.approx_interactions for r in sketches.exact_heavy_hitters(i, share=0.0).collect()
-    }
-    got = sketches.heavy_hitter_customers(i, share=0.0, counters=5).collect()
-    assert got
-    for r in got:
-        t = true[(r.month, r.customer_id)]
-        assert t <= r.approx_interactions <= t + r.month_rows / 6
+def test_heavy_hitters_equal_a_plain_count(spark, sf001):
+    i = read_source(spark, sf001, "campaign_interactions")
+    pairs = Counter((r.interaction_datetime.strftime("%Y-%m"), r.customer_id) for r in i.select("interaction_datetime", "customer_id").collect())
+    months = Counter()
+    for (month, _), n in pairs.items():
+        months[month] += n
+    got = {(r.month.strftime("%Y-%m"), r.customer_id): (r.approx_interactions, r.month_rows) for r in sketches.heavy_hitter_customers(i).collect()}
+    assert got and got == {key: (n, months[key[0]]) for key, n in pairs.items() if n >= months[key[0]] * 0.01}
