@@ -174,3 +174,32 @@ def test_conversations_read_back_from_their_ids(spark):
         assert row.turns_sha256 == hashlib.sha256("".join(f"{r}\n{t}\n" for r, t in said).encode()).hexdigest()
         assert row.loss_sha256 == hashlib.sha256(loss.encode()).hexdigest()
     assert chat.formatted_conversations(table.limit(0), tokenizer_file("byte_bpe_50k.json")).count() == 0
+
+
+def test_repeated_places_equal_comparing_all_pages(spark):
+    """Random words from a small vocabulary, a notice on many pages, copied pages and batches much shorter than the notice's neighbours."""
+    rng, size = np.random.default_rng(5), pages.RUN_WORDS
+    notice = [f"n{k}" for k in range(12)]
+    texts = [[f"w{k}" for k in rng.integers(0, 2, rng.integers(0, 60))] + notice * (n % 3 > 0) for n in range(60)]
+    texts += texts[:5]
+    rows = [(n, f"http://{'ab'[n % 5 == 0]}.example/{n}", f"<div>{' '.join(words)}</div>", None) for n, words in enumerate(texts)]
+    parsed = (
+        pages._parsed(spark.createDataFrame(rows, PAGES))
+        .selectExpr("page_id AS page_key", "*", "xxhash64(texts) AS content", "substring(url, 8, 1) AS host", "true AS open")
+    )
+    where: dict[tuple, set] = {}
+    for n, words in enumerate(texts):
+        for at in range(len(words) - size + 1):
+            where.setdefault((n % 5 == 0, *words[at : at + size]), set()).add((n, at))
+    expected: dict[int, set] = {}
+    for found in where.values():
+        if len({tuple(texts[n]) for n, _ in found}) > 1:
+            for n, at in found:
+                expected.setdefault(n, set()).add(at)
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    for rows_a_batch in (before, "7"):
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows_a_batch)
+        try:
+            assert {r.page_key: set(r.places) for r in pages.repeated_places(parsed).collect()} == expected
+        finally:
+            spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
