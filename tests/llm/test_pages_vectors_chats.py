@@ -203,3 +203,19 @@ def test_repeated_places_equal_comparing_all_pages(spark):
             assert {r.page_key: set(r.places) for r in pages.repeated_places(parsed).collect()} == expected
         finally:
             spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+
+
+def test_a_long_conversation_over_many_tasks_keeps_its_order(spark):
+    """Two conversations made up for the test, one of them with a null id, are each cut over several tasks."""
+    table = spark.range(1200).selectExpr("IF(id % 3 = 0, NULL, 5L) AS conv_id", "CAST(id AS INT) AS turn", "IF(id % 2 = 0, 'user', 'assistant') AS role", "CAST(id AS STRING) AS text")
+    path = tokenizer_file("byte_bpe_50k.json")
+    reader = chat._tokenizer(path)
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        turns = chat.format_conversations(table, path).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+    said = {(r.conv_id, r.place): chat.read_turn(np.frombuffer(r.ids, "<u4"), np.frombuffer(r.mask, np.int8), reader)[1] for r in turns}
+    expected = {None: [k for k in range(1200) if k % 3 == 0], 5: [k for k in range(1200) if k % 3]}
+    assert said == {(conv, place): str(k) for conv, ids in expected.items() for place, k in enumerate(ids)}
