@@ -5,16 +5,17 @@ Models are fitted on Spark over all rows; only their parameters reach the driver
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import FeatureHasher, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import day_index, r2, r4
+from ..sources.tables import new_version, warehouse_root
 from .partials import CUSTOMER_ORDERS
 
 RECOMMENDED, SEGMENTS = 10, 5
@@ -26,6 +27,16 @@ def _dealt(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(partitions, keys[0]).sortWithinPartitions(*keys).checkpoint()
 
 
+def _stored(model: PipelineModel, spark: SparkSession, name: str) -> PipelineModel:
+    """The model written to the warehouse and read back.
+
+    A model just fitted still holds its training summary and through it the
+    session, which can't be sent to tasks once the session has observed a write.
+    """
+    model.save(path := f"{warehouse_root(spark)}/_models/{name}/{new_version()}")
+    return PipelineModel.load(path)
+
+
 def _each_order_once(orders: DataFrame) -> DataFrame:
     return orders.dropDuplicates(["order_id"])
 
@@ -120,7 +131,8 @@ def late_delivery_chances(
     if kinds < 2:  # nothing to tell apart
         return after.withColumns({"late_chance": r4(plain), "plain_rate": r4(plain)}).select(*result)
     hashed = FeatureHasher(inputCols=KNOWN_AT_ORDER, outputCol="features", numFeatures=4096)
-    model = Pipeline(stages=[hashed, LogisticRegression(labelCol="late", regParam=CAUTION / n)]).fit(fitted)
+    fit = Pipeline(stages=[hashed, LogisticRegression(labelCol="late", regParam=CAUTION / n)]).fit(fitted)
+    model = _stored(fit, rows.sparkSession, "late_delivery")
     # The share of the model's departures from the plain rate that recent orders bore out.
     apart = vector_to_array("probability")[1] - plain
     borne_out = model.transform(recent).agg(F.try_divide(F.sum(apart * (F.col("late") - plain)), F.sum(apart * apart))).first()[0]

@@ -5,6 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
+
 from deliverylens.operators.learned import chance_quality, customer_segments, late_delivery_chances, restaurant_recommendations
 from deliverylens.sources import Sources
 
@@ -48,6 +51,14 @@ def test_late_chances_beat_the_plain_rate_on_later_orders(spark):
     assert late_delivery_chances(*(empty(spark, n) for n in ("order_transactions", "restaurants_master", "drivers_master"))).count() == 0
 
 
+def test_late_chances_in_a_session_that_has_observed_a_write(spark, tmp_path):
+    spark.range(3).observe(seen := Observation("seen"), F.count(F.lit(1)).alias("rows")).write.parquet(str(tmp_path / "rows"))
+    assert seen.get["rows"] == 3
+    orders = [{"order_id": k, "order_datetime": ts("2024-01-01 00:00:00") + dt.timedelta(hours=k), "is_late_delivery": k % 3 == 0} for k in range(240)]
+    inputs = [table(spark, "order_transactions", orders), empty(spark, "restaurants_master"), empty(spark, "drivers_master")]
+    assert late_delivery_chances(*inputs).count() == len(late_delivery_chances(*inputs).collect()) == 48
+
+
 def test_segments_separate_plain_groups_and_ignore_partitioning(spark, odd):
     orders = [{"order_id": 100 * c + k, "customer_id": c, "order_datetime": ts("2024-06-01 10:00:00"), "order_status": "completed", "total_amount": money(50)}
               for c in range(20) for k in range(30 if c < 10 else 1)]
