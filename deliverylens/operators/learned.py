@@ -5,6 +5,10 @@ Models are fitted on Spark over all rows; only their parameters reach the driver
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -41,6 +45,72 @@ def _each_order_once(orders: DataFrame) -> DataFrame:
     return orders.dropDuplicates(["order_id"])
 
 
+#: Groups of IDs that ALS deals the factors of customers and restaurants to.
+BLOCKS = 10
+#: Customers and restaurants multiplied at a time, and restaurants that are sent to all tasks in one pass.
+CUSTOMERS, RESTAURANTS, PASS = 512, 8192, 500_000
+
+
+def _numbered(rows: DataFrame, key: str) -> DataFrame:
+    """A number below 2**31 for each ID of up to 200 million: ``key`` and number.
+
+    Numbers keep the order and the block of the IDs, which decide where ALS starts.
+    """
+    placed = rows.select(key).dropna().distinct().orderBy(key).rdd.zipWithIndex().map(lambda r: (r[0][0], r[1]))
+    return placed.toDF(f"{key} BIGINT, place BIGINT").select(key, (F.col("place") * BLOCKS + F.pmod(key, F.lit(BLOCKS))).cast("int").alias("number"))
+
+
+def _favourites(wants: np.ndarray, owner: np.ndarray, tried: np.ndarray, factors: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``most`` rows of ``factors`` with the highest products with each row of ``wants``, as pairs of row numbers.
+
+    The pairs (``owner``, ``tried``) are left out.
+    """
+    everyone = np.arange(len(wants))
+    rows, places, scores = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.float32)
+    least = np.full(len(wants), -np.inf, np.float32)
+    for at in range(0, len(factors), RESTAURANTS):
+        found = wants @ factors[at : at + RESTAURANTS].T
+        here = (tried >= at) & (tried < at + RESTAURANTS)
+        found[owner[here], tried[here] - at] = -np.inf
+        if at == 0 and found.shape[1] > most:
+            least = np.partition(found, -most, 1)[:, -most]
+        row, place = np.nonzero(found >= least[:, None])
+        rows, places, scores = np.concatenate([rows, row]), np.concatenate([places, place + at]), np.concatenate([scores, found[row, place]])
+        order = np.lexsort((places, -scores, rows))
+        order = order[np.arange(len(order)) - np.searchsorted(rows[order], everyone)[rows[order]] < most]
+        order = order[scores[order] > -np.inf]
+        rows, places, scores = rows[order], places[order], scores[order]
+        full = np.bincount(rows, minlength=len(wants)) == most
+        least = np.full(len(wants), -np.inf, np.float32)
+        least[full] = scores[np.searchsorted(rows, everyone[full], "right") - 1]
+    return rows, places
+
+
+def _best_untried(customers: DataFrame, restaurants: pa.Table, top: int) -> DataFrame:
+    """The ``top`` of ``restaurants`` (restaurant_id, features) for each of ``customers`` (customer_id, features, tried)."""
+    matrix = lambda column: column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
+    sold = restaurants.sort_by("restaurant_id").combine_chunks().to_batches()[0]
+    shared = customers.sparkSession.sparkContext.broadcast((sold.column(0).to_numpy(), matrix(sold.column(1))))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, factors = shared.value
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            names, wants, lists = batch.column(0).to_numpy(), matrix(batch.column(1)), batch.column(2)
+            owner, known = np.repeat(np.arange(len(names)), lists.value_lengths().to_numpy()), lists.flatten().to_numpy()
+            tried = np.searchsorted(ids, known).clip(max=len(ids) - 1)
+            owner, tried = owner[ids[tried] == known], tried[ids[tried] == known]
+            for at in range(0, len(names), CUSTOMERS):
+                part = (owner >= at) & (owner < at + CUSTOMERS)
+                # A few more than asked for, as equal scores may differ in the last bit.
+                rows, places = _favourites(wants[at : at + CUSTOMERS], owner[part] - at, tried[part], factors, top + 3)
+                scores = (wants[at + rows].astype(np.float64) * factors[places]).sum(1)
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (names[at + rows], ids[places], scores)], ["customer_id", "restaurant_id", "score"])
+
+    return customers.select("customer_id", "features", "tried").mapInArrow(search, "customer_id BIGINT, restaurant_id BIGINT, score DOUBLE")
+
+
 def restaurant_recommendations(
     order_transactions: DataFrame, restaurants_master: DataFrame, top: int = RECOMMENDED, rank: int = 16, seed: int = 7
 ) -> DataFrame:
@@ -51,35 +121,47 @@ def restaurant_recommendations(
     without a customer, and of restaurants unknown to the master, are left out.
     One row per customer and recommended restaurant: customer_id, rank (from 1),
     restaurant_id, restaurant_name, score.  A customer who has tried nearly all
-    restaurants gets fewer rows.  IDs must be below 2**31.
+    restaurants gets fewer rows.
+
+    Every customer is compared with every active restaurant; a task keeps only the
+    best ones of a few hundred customers at a time.
     """
     restaurants = restaurants_master.select("restaurant_id", F.col("name").alias("restaurant_name"), "active_status")
+    active = restaurants.where("active_status = 'active'")
+    buyers, kitchens = _numbered(order_transactions, "customer_id"), _numbered(restaurants, "restaurant_id")
     tried = _dealt(
         _each_order_once(order_transactions.where(F.col("customer_id").isNotNull()))
         .join(restaurants, "restaurant_id", "left_semi")
         .groupBy("customer_id", "restaurant_id")
-        .agg(F.log1p(F.count(F.lit(1))).alias("liking")),
+        .agg(F.log1p(F.count(F.lit(1))).alias("liking"))
+        .join(buyers.withColumnRenamed("number", "customer"), "customer_id")
+        .join(kitchens.withColumnRenamed("number", "restaurant"), "restaurant_id"),
         "customer_id",
         "restaurant_id",
     )
+    nothing = tried.limit(0).select("customer_id", F.lit(0).alias("rank"), "restaurant_id", F.lit("").alias("restaurant_name"), F.lit(0.0).alias("score"))
     if tried.isEmpty():
-        return tried.select("customer_id", F.lit(0).alias("rank"), "restaurant_id", F.lit("").alias("restaurant_name"), F.lit(0.0).alias("score"))
+        return nothing
     model = ALS(
-        userCol="customer_id", itemCol="restaurant_id", ratingCol="liking", implicitPrefs=True, alpha=10.0, rank=rank, seed=seed, coldStartStrategy="drop"
+        userCol="customer", itemCol="restaurant", ratingCol="liking", implicitPrefs=True, alpha=10.0, rank=rank, seed=seed,
+        numUserBlocks=BLOCKS, numItemBlocks=BLOCKS,
     ).fit(tried)
-    # Of n + top + (inactive) best restaurants, at least top are new to a customer who tried n.  Customers are
-    # grouped by the power of 2 above n, so that only those who tried many get long lists.
-    left_out = restaurants.where("active_status != 'active'").count()
-    sizes = tried.groupBy("customer_id").agg(F.ceil(F.log2(F.count(F.lit(1)))).cast("int").alias("size")).checkpoint()
-    lists = None
-    for (size,) in sizes.select("size").distinct().orderBy("size").collect():
-        best = model.recommendForUserSubset(sizes.where(F.col("size") == size), top + 2**size + left_out)
-        lists = best if lists is None else lists.union(best)
-    found = lists.select("customer_id", F.explode("recommendations").alias("r")).select("customer_id", "r.restaurant_id", F.col("r.rating").cast("double").alias("score"))
-    new = found.join(tried, ["customer_id", "restaurant_id"], "left_anti").join(restaurants.where("active_status = 'active'"), "restaurant_id")
+    known = tried.groupBy("customer_id", F.col("customer").alias("id")).agg(F.collect_list("restaurant_id").alias("tried"))
+    customers = _dealt(known.join(model.userFactors, "id"), "customer_id")
+    names = tried.select("restaurant_id", F.col("restaurant").alias("id")).distinct().join(active, "restaurant_id", "left_semi")
+    sold = names.join(model.itemFactors, "id").select("restaurant_id", "features").checkpoint()
+    passes = -(-sold.count() // PASS)
+    new = None
+    for n in range(passes):
+        chosen = sold.where(F.pmod(F.xxhash64("restaurant_id"), F.lit(passes)) == n).toArrow()
+        if chosen.num_rows:
+            best = _best_untried(customers, chosen, top)
+            new = best if new is None else new.union(best)
+    if new is None:
+        return nothing
     place = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "restaurant_id"))
-    ranked = new.withColumn("rank", place).where(F.col("rank") <= top)
-    return ranked.select(F.col("customer_id").cast("long").alias("customer_id"), "rank", F.col("restaurant_id").cast("long").alias("restaurant_id"), "restaurant_name", "score")
+    ranked = new.join(active, "restaurant_id").withColumn("rank", place).where(F.col("rank") <= top)
+    return ranked.select("customer_id", "rank", "restaurant_id", "restaurant_name", "score")
 
 
 #: Weight, in orders, of the belief that a feature makes no difference.

@@ -5,10 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import numpy as np
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from deliverylens.operators.learned import chance_quality, customer_segments, late_delivery_chances, restaurant_recommendations
+from deliverylens.operators.learned import _favourites, chance_quality, customer_segments, late_delivery_chances, restaurant_recommendations
 from deliverylens.sources import Sources
 
 from .rows import empty, money, table, ts
@@ -35,6 +36,28 @@ def test_recommendations_follow_taste_and_beat_popularity(spark):
     assert restaurant_recommendations(empty(spark, "order_transactions"), empty(spark, "restaurants_master")).count() == 0
 
 
+def test_recommendations_take_ids_of_any_size(spark):
+    def lists(more: int) -> list[tuple]:
+        orders = [{"order_id": 10 * c + k, "customer_id": more + c, "restaurant_id": more + (3 * c + k * k) % 30} for c in range(40) for k in range(6)]
+        restaurants = [{"restaurant_id": more + r, "name": f"r{r}", "active_status": "closed" if r % 3 == 0 else "active"} for r in range(30)]
+        found = restaurant_recommendations(table(spark, "order_transactions", orders), table(spark, "restaurants_master", restaurants), top=3).collect()
+        return sorted((r.customer_id - more, r.rank, r.restaurant_id - more, r.restaurant_name) for r in found)
+
+    assert len(small := lists(0)) == 120
+    assert lists(10**12) == small
+
+
+def test_favourites_over_several_blocks_equal_a_full_sort():
+    draw = np.random.default_rng(5)
+    wants, factors = draw.normal(size=(7, 4)).astype("f4"), draw.normal(size=(20_000, 4)).astype("f4")
+    owner, tried = np.repeat(np.arange(7), 3000), draw.integers(0, 20_000, 21_000)
+    owner, tried = np.append(owner, np.full(20_000, 6)), np.append(tried, np.arange(20_000))  # the last one has tried all
+    products = wants @ factors.T
+    products[owner, tried] = -np.inf
+    rows, places = _favourites(wants, owner, tried, factors, 5)
+    assert [sorted(places[rows == r]) for r in range(7)] == [sorted(np.argsort(-products[r])[:5]) for r in range(6)] + [[]]
+
+
 def test_late_chances_beat_the_plain_rate_on_later_orders(spark):
     """Evening orders of one zone are usually late."""
     pick, orders = random.Random(1), []
