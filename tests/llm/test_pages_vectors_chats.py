@@ -138,6 +138,22 @@ def test_nearest_meets_neighbours_across_many_blocks(spark, tmp_path, monkeypatc
     assert np.mean(met) >= 0.9
 
 
+def test_vectors_without_structure_are_searched_along_a_curve(spark, tmp_path, monkeypatch):
+    """The comparisons of queries with all rows stay those of the probes."""
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 100)
+    monkeypatch.setattr(neighbours, "PROBES", 20)
+    compared, plain = [], neighbours._compared_with_all
+    monkeypatch.setattr(neighbours, "_compared_with_all", lambda rows, asked, most: compared.append(asked.num_rows) or plain(rows, asked, most))
+    vectors = np.random.default_rng(8).normal(size=(6_000, 64)).astype(np.float32)
+    found = neighbours.nearest_of_fiftieth(spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id BIGINT, embedding ARRAY<FLOAT>")).collect()
+    assert sum(compared) == 20
+    unit = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
+    scores = unit[::50] @ unit.T
+    scores[np.arange(120), np.arange(0, 6_000, 50)] = -9
+    best = {(50 * q, int(v)) for q, row in enumerate(np.argsort(-scores)[:, :5]) for v in row}
+    assert len(found) == 600 and len(best & {(r.query_id, r.vec_id) for r in found}) >= 540
+
+
 def test_borders_of_a_curve_differ_where_many_vectors_share_a_place():
     sample = np.random.default_rng(6).normal(size=(3_000, 8))
     sample[:2_000] = sample[0] + sample[:2_000] * 1e-9
