@@ -74,14 +74,13 @@ def unfinished_run(store: TableStore) -> tuple[str, bool] | None:
 
 def _run_models(
     spark: SparkSession,
-    source_dir: str,
+    sources: Sources,
     store: TableStore,
     run_id: str,
     gate: bool,
     done: dict[str, tuple[str, int]],
 ) -> DataFrame:
     """Build every model of the run not in ``done`` and return the status table."""
-    sources = Sources(spark, source_dir)
     versions: dict[str, str] = {name: v for name, (v, _) in done.items()}
     counts: dict[str, int] = {name: n for name, (_, n) in done.items()}
     schemas = {}
@@ -121,17 +120,20 @@ def _run_models(
 
 
 def warehouse_refresh(
-    spark: SparkSession, source_dir: str, warehouse: str, gate: bool = True, run_id: str | None = None
+    spark: SparkSession, source_dir: str | Sources, warehouse: str, gate: bool = True, run_id: str | None = None
 ) -> DataFrame:
     """Full refresh of all 25 tables; returns one status row per table.
 
     With ``gate`` on, a failing key check stops the build after staging and
     the downstream tables are reported as ``skipped`` with no row count.
+    ``source_dir`` may also be :class:`Sources` that give only some of the
+    rows, so that these need no copy of their own.
     """
+    sources = source_dir if isinstance(source_dir, Sources) else Sources(spark, source_dir)
     store = TableStore(spark, warehouse)
     run_id = run_id or new_version()
     _mark_run(store, run_id, "started", gate)
-    status = _run_models(spark, source_dir, store, run_id, gate, {})
+    status = _run_models(spark, sources, store, run_id, gate, {})
     _mark_run(store, run_id, "finished", gate)
     return status
 
@@ -151,7 +153,7 @@ def resume_warehouse_refresh(spark: SparkSession, source_dir: str, warehouse: st
     run_id = pending[0]
     commits = store.commits([m.name for m in MODELS]).where(F.col("run_id") == run_id).collect()
     done = {c.table_name: (c.version, int(c.row_count)) for c in commits if c.table_name in MODEL_BY_NAME}
-    status = _run_models(spark, source_dir, store, run_id, gate, done)
+    status = _run_models(spark, Sources(spark, source_dir), store, run_id, gate, done)
     _mark_run(store, run_id, "finished", gate)
     return status
 

@@ -61,6 +61,19 @@ def test_one_batch_gives_the_tables_of_a_full_refresh(spark, odd, cut):
     assert store.current("stg_orders").parts[:-1] == staged.parts
 
 
+def test_a_refresh_stores_the_rows_that_its_sources_give(spark, odd):
+    class Before(Sources):
+        def table(self, name):
+            rows = super().table(name)
+            return rows.where(~after(name, "2024-09-10 07:00:00")) if name in TIMES else rows
+
+    store = TableStore(spark, tempfile.mkdtemp(prefix="deliverylens-test-batch-"))
+    warehouse_refresh(spark, Before(spark, odd), store.root, gate=False)
+    models = LazyModels(Before(spark, odd))
+    for model in MODELS:
+        assert rows_of(store.read(model.name)) == rows_of(models[model.name]), model.name
+
+
 def test_batches_add_up_and_a_repeated_one_counts_once(spark, odd):
     """Tickets arrive before their orders, and logs after them."""
     first, second = "2024-05-01 00:00:00", "2024-09-10 07:00:00"
